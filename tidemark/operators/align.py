@@ -48,3 +48,14 @@ def align_asof(current: DataFrame, series_ids, keys=KEYS) -> DataFrame:
     """Complete wide table: every series carried forward to each grid date, leading rows dropped."""
     ids = list(series_ids)
     return complete_cases(forward_fill(align_outer(current, ids, keys), ids, keys), ids)
+
+
+def spread_by_key(df: DataFrame, keys=KEYS) -> DataFrame:
+    """Hash-partition by the timeline keys into the session's shuffle-partition count.
+
+    Window work is CPU-bound and its input is small after reduction, so adaptive
+    execution would merge the partitions by bytes and run every timeline in one task.
+    An explicit partition count keeps one timeline per task slot.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)

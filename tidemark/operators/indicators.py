@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.align import align_asof, timeline
+from tidemark.operators.align import align_asof, spread_by_key, timeline
 from tidemark.operators.rolling import lag_diff, pct_change, rolling_pct_rank, rolling_zscore
 
 NET_LIQUIDITY_INPUTS = ("WALCL", "RRPONTSYD", "WTREGEN")
@@ -132,10 +132,10 @@ def liquidity_features(net: DataFrame, cba: DataFrame) -> DataFrame:
     Differences ``_d1``/``_w1`` come from each panel's own grid before the join; the
     percentage changes and rolling frames use the joined grid.  Warm-up rows stay.
     """
-    joined = join_panels(
+    joined = spread_by_key(join_panels(
         net.select("panel", "date", "net_liquidity_usa_millions", "net_liquidity_usa_millions_d1", "net_liquidity_usa_millions_w1"),
         cba.select("panel", "date", "global_cb_assets_usd_millions", "global_cb_assets_usd_d1", "global_cb_assets_usd_w1", "usd_per_eur", "jpy_per_usd"),
-    )
+    ))
     win = timeline()
     netliq = F.col("net_liquidity_usa_millions")
     gcb = F.col("global_cb_assets_usd_millions")

@@ -41,10 +41,15 @@ def rolling_std(x: Column, w: int, win: Window) -> Column:
 
 
 def rolling_zscore(x: Column, w: int, win: Window) -> Column:
-    """(x - mean) / population std over the trailing w rows; NULL for a constant frame."""
+    """(x - mean) / population std over the trailing w rows; NULL for a constant frame.
+
+    Sliding frames re-aggregate the whole frame for every row, so the guard uses the
+    standard deviation itself: its central-moment update is exactly 0 when every value
+    of the frame is equal, which makes ``std > 0`` the same test as ``max > min``.
+    """
     f = frame(win, w)
-    spread = F.max(x).over(f) > F.min(x).over(f)
-    return F.when(_full(x, win, w) & spread, (x - F.avg(x).over(f)) / F.stddev_pop(x).over(f))
+    std = F.stddev_pop(x).over(f)
+    return F.when(_full(x, win, w) & (std > 0), (x - F.avg(x).over(f)) / std)
 
 
 def rolling_pct_rank(x: Column, w: int, win: Window) -> Column:
@@ -56,4 +61,6 @@ def rolling_pct_rank(x: Column, w: int, win: Window) -> Column:
     values = F.collect_list(x).over(frame(win, w))
     below = F.size(F.filter(values, lambda v: v < x))
     equal = F.size(F.filter(values, lambda v: v == x))
-    return F.when(_full(x, win, w), (below + (equal + F.lit(1.0)) / 2.0) / F.lit(float(w)))
+    # collect_list skips NULLs, so a full array means w rows and no NULL.
+    full = x.isNotNull() & (F.size(values) == F.lit(w))
+    return F.when(full, (below + (equal + F.lit(1.0)) / 2.0) / F.lit(float(w)))
