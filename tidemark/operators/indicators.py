@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.align import align_asof, spread_by_key, timeline
-from tidemark.operators.rolling import lag_diff, pct_change, rolling_pct_rank, rolling_zscore
+from tidemark.operators.frame_stats import FrameStat, add_frame_stats
+from tidemark.operators.rolling import lag_diff, pct_change
 
 NET_LIQUIDITY_INPUTS = ("WALCL", "RRPONTSYD", "WTREGEN")
 CENTRAL_BANK_INPUTS = ("WALCL", "ECBASSETSW", "JPNASSETS", "DEXUSEU", "DEXJPUS")
@@ -131,6 +132,8 @@ def liquidity_features(net: DataFrame, cba: DataFrame) -> DataFrame:
 
     Differences ``_d1``/``_w1`` come from each panel's own grid before the join; the
     percentage changes and rolling frames use the joined grid.  Warm-up rows stay.
+    Percentage changes are JVM window lags; the twelve trailing-frame statistics are
+    computed per panel in one vectorised pass (``frame_stats``).
     """
     joined = spread_by_key(join_panels(
         net.select("panel", "date", "net_liquidity_usa_millions", "net_liquidity_usa_millions_d1", "net_liquidity_usa_millions_w1"),
@@ -139,24 +142,24 @@ def liquidity_features(net: DataFrame, cba: DataFrame) -> DataFrame:
     win = timeline()
     netliq = F.col("net_liquidity_usa_millions")
     gcb = F.col("global_cb_assets_usd_millions")
-    netliq_d1 = F.col("net_liquidity_usa_millions_d1")
-    gcb_d1 = F.col("global_cb_assets_usd_d1")
-    derived = [
+    changes = joined.select(
+        "panel", "date", *FEATURE_COLUMNS,
         pct_change(netliq, DAY_LAG, win).alias("netliq_d1_pct"),
         pct_change(netliq, WEEK_LAG, win).alias("netliq_w1_pct"),
         pct_change(gcb, DAY_LAG, win).alias("gcb_d1_pct"),
         pct_change(gcb, WEEK_LAG, win).alias("gcb_w1_pct"),
-    ]
+    )
+    specs = []
     for w in WINDOWS:
-        derived += [
-            rolling_zscore(netliq, w, win).alias(f"netliq_z{w}"),
-            rolling_zscore(gcb, w, win).alias(f"gcb_z{w}"),
-            rolling_zscore(netliq_d1, w, win).alias(f"netliq_d1_z{w}"),
-            rolling_zscore(gcb_d1, w, win).alias(f"gcb_d1_z{w}"),
+        specs += [
+            FrameStat(f"netliq_z{w}", "net_liquidity_usa_millions", w, "z"),
+            FrameStat(f"gcb_z{w}", "global_cb_assets_usd_millions", w, "z"),
+            FrameStat(f"netliq_d1_z{w}", "net_liquidity_usa_millions_d1", w, "z"),
+            FrameStat(f"gcb_d1_z{w}", "global_cb_assets_usd_d1", w, "z"),
         ]
     for w in WINDOWS:
-        derived += [
-            rolling_pct_rank(netliq, w, win).alias(f"netliq_pct{w}"),
-            rolling_pct_rank(gcb, w, win).alias(f"gcb_pct{w}"),
+        specs += [
+            FrameStat(f"netliq_pct{w}", "net_liquidity_usa_millions", w, "pct"),
+            FrameStat(f"gcb_pct{w}", "global_cb_assets_usd_millions", w, "pct"),
         ]
-    return joined.select("panel", "date", *FEATURE_COLUMNS, *derived)
+    return add_frame_stats(changes, ["panel"], specs)
