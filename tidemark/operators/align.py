@@ -50,12 +50,15 @@ def align_asof(current: DataFrame, series_ids, keys=KEYS) -> DataFrame:
     return complete_cases(forward_fill(align_outer(current, ids, keys), ids, keys), ids)
 
 
-def spread_by_key(df: DataFrame, keys=KEYS) -> DataFrame:
-    """Hash-partition by the timeline keys into the session's shuffle-partition count.
-
-    Window work is CPU-bound and its input is small after reduction, so adaptive
-    execution would merge the partitions by bytes and run every timeline in one task.
-    An explicit partition count keeps one timeline per task slot.
+def spread_by_key(df: DataFrame, keys=KEYS, per_core: int = 1) -> DataFrame:
+    """Hash-partition by the timeline keys into an explicit number of partitions.
+
+    Per-timeline work (windows, model fits) is CPU-bound while its input is small after
+    reduction, so adaptive execution would merge the partitions by bytes and run every
+    timeline in one task.  An explicit partition count (at least the shuffle-partition
+    setting, and ``per_core`` partitions per task slot) keeps the timelines spread over
+    every core; later groupings on the same keys reuse this partitioning.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * per_core)
     return df.repartition(n, *keys)

@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidemark.operators.align import spread_by_key
+
 # Workers need not have this package installed: ship this module inside the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -84,4 +86,4 @@ def add_frame_stats(df: DataFrame, keys, specs, order_col: str = "date") -> Data
             pdf[s.name] = trailing(values[s.column], s.w, s.stat)
         return pdf[columns + [s.name for s in specs]]
 
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(df, list(keys)).groupBy(*keys).applyInPandas(run, schema)

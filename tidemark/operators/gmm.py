@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from tidemark.operators import model_math as M
+from tidemark.operators.align import spread_by_key
 from tidemark.operators.regimes import GMM_FEATURES, N_STATES, scaled_name
 
 # Python workers need not have this package installed: ship the kernels and the
@@ -68,7 +69,7 @@ def fit(rows: DataFrame, seed: int = SEED, max_iter: int = MAX_ITER, tol: float
         return _component_rows(pdf["panel"].iloc[0], params,
                                {"n_iter": int(n_iter), "converged": bool(converged), "avg_log_likelihood": float(ll)})
 
-    return rows.select("panel", "date", *SCALED).groupBy("panel").applyInPandas(run, COMPONENT_SCHEMA)
+    return spread_by_key(rows.select("panel", "date", *SCALED), ["panel"]).groupBy("panel").applyInPandas(run, COMPONENT_SCHEMA)
 
 
 def fit_and_assign(rows: DataFrame, seed: int = SEED, max_iter: int = MAX_ITER, tol: float = TOL, reg_covar: float = REG_COVAR) -> DataFrame:
@@ -83,7 +84,7 @@ def fit_and_assign(rows: DataFrame, seed: int = SEED, max_iter: int = MAX_ITER,
         return pd.DataFrame({"panel": pdf["panel"], "date": pdf["date"], "component": resp.argmax(1).astype("int32"),
                              "p0": resp[:, 0], "p1": resp[:, 1], "p2": resp[:, 2]})
 
-    return rows.select("panel", "date", *SCALED).groupBy("panel").applyInPandas(run, ASSIGN_SCHEMA)
+    return spread_by_key(rows.select("panel", "date", *SCALED), ["panel"]).groupBy("panel").applyInPandas(run, ASSIGN_SCHEMA)
 
 
 def em_fixed_start(rows: DataFrame, steps: int = 20, reg_covar: float = REG_COVAR) -> DataFrame:
@@ -101,7 +102,7 @@ def em_fixed_start(rows: DataFrame, steps: int = 20, reg_covar: float = REG_COVA
         ll, _ = M.gmm_e_step(X, params)
         return _component_rows(pdf["panel"].iloc[0], params, {"avg_log_likelihood": float(ll)})
 
-    return rows.select("panel", "date", *SCALED).groupBy("panel").applyInPandas(run, FIXED_STEPS_SCHEMA)
+    return spread_by_key(rows.select("panel", "date", *SCALED), ["panel"]).groupBy("panel").applyInPandas(run, FIXED_STEPS_SCHEMA)
 
 
 def assign_fixed(rows: DataFrame) -> DataFrame:

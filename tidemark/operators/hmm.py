@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from tidemark.operators import model_math as M
+from tidemark.operators.align import spread_by_key
 from tidemark.operators.regimes import HMM_FEATURES, N_STATES, scaled_name
 
 # Python workers need not have this package installed: ship the kernels and the
@@ -95,7 +96,7 @@ def infer_fixed(sequences: DataFrame, model=FIXED_MODEL) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _infer_frame(pdf, model)
 
-    return sequences.select(*cols).groupBy("panel").applyInPandas(run, INFER_SCHEMA)
+    return spread_by_key(sequences.select(*cols), ["panel"]).groupBy("panel").applyInPandas(run, INFER_SCHEMA)
 
 
 def infer_with(sequences: DataFrame, params: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def infer_with(sequences: DataFrame, params: DataFrame) -> DataFrame:
         return _infer_frame(pdf, model)
 
     p = params.select("panel", "start_prob", "transmat", "means", "variances")
-    return sequences.select(*cols).groupBy("panel").cogroup(p.groupBy("panel")).applyInPandas(run, INFER_SCHEMA)
+    seq = spread_by_key(sequences.select(*cols), ["panel"])
+    return seq.groupBy("panel").cogroup(p.groupBy("panel")).applyInPandas(run, INFER_SCHEMA)
 
 
 def _as_lists(a: np.ndarray):
@@ -150,7 +152,8 @@ def fit_restarts(sequences: DataFrame, seeds=SEEDS, max_iter: int = MAX_ITER, to
     with_seeds = sequences.select("panel", "date", *SCALED).withColumn(
         "seed", F.explode(F.array(*[F.lit(int(s)) for s in seeds]))
     )
-    return with_seeds.groupBy("panel", "seed").applyInPandas(run, FIT_SCHEMA)
+    spread = spread_by_key(with_seeds, ["panel", "seed"], per_core=4)
+    return spread.groupBy("panel", "seed").applyInPandas(run, FIT_SCHEMA)
 
 
 def best_restart(fits: DataFrame) -> DataFrame:
@@ -187,4 +190,5 @@ def baum_welch_fixed_start(sequences: DataFrame, steps: int = 10, model=FIXED_MO
             "means": _as_lists(means), "variances": _as_lists(variances), "log_likelihood": float(stats[0]),
         }])
 
-    return sequences.select("panel", "date", *SCALED).groupBy("panel").applyInPandas(run, PARAMS_SCHEMA)
+    seq = spread_by_key(sequences.select("panel", "date", *SCALED), ["panel"])
+    return seq.groupBy("panel").applyInPandas(run, PARAMS_SCHEMA)

@@ -66,25 +66,49 @@ def _prefix_products(mats: np.ndarray, newest_left: bool) -> tuple[np.ndarray, n
 
     Returns (products, log_scales): the true product i equals products[i] *
     exp(log_scales[i]).  With ``newest_left`` False the running product is m0 m1 ... mi,
-    otherwise mi ... m1 m0.  Doubling scan: ceil(log2 n) batched products.
+    otherwise mi ... m1 m0.
+
+    Two-level scan: the stack is cut into about sqrt(n) blocks; running products inside
+    every block advance together (one batched product per position), then each block is
+    prefixed by the product of the blocks before it.  About 2 sqrt(n) small NumPy calls
+    replace n sequential steps.
     """
-    prods = mats.copy()
-    logs = np.zeros(len(prods))
-    shift = 1
-    n = len(prods)
-    while shift < n:
-        if newest_left:
-            p = np.matmul(prods[shift:], prods[:-shift])
-        else:
-            p = np.matmul(prods[:-shift], prods[shift:])
-        scale = p.max(axis=(1, 2))
+    n, k, _ = mats.shape
+    size = max(1, int(np.ceil(np.sqrt(n))))
+    blocks = -(-n // size)
+    padded = np.broadcast_to(np.eye(k), (blocks * size, k, k)).copy()
+    padded[:n] = mats
+    grid = padded.reshape(blocks, size, k, k)
+    prods = np.empty_like(grid)
+    logs = np.zeros((blocks, size))
+    acc = grid[:, 0].copy()
+    acc_log = np.zeros(blocks)
+    prods[:, 0] = acc
+    for j in range(1, size):
+        acc = np.matmul(grid[:, j], acc) if newest_left else np.matmul(acc, grid[:, j])
+        scale = acc.reshape(blocks, k * k).max(axis=1)
         scale = np.where(scale > 0, scale, 1.0)
-        p /= scale[:, None, None]
-        new_logs = logs[:-shift] + logs[shift:] + np.log(scale)
-        prods[shift:] = p
-        logs[shift:] = new_logs
-        shift *= 2
-    return prods, logs
+        acc /= scale[:, None, None]
+        acc_log = acc_log + np.log(scale)
+        prods[:, j] = acc
+        logs[:, j] = acc_log
+    carry = np.empty((blocks, k, k))
+    carry_log = np.zeros(blocks)
+    running, running_log = np.eye(k), 0.0
+    for b in range(blocks):
+        carry[b], carry_log[b] = running, running_log
+        total = prods[b, -1]
+        running = np.matmul(total, running) if newest_left else np.matmul(running, total)
+        scale = running.max()
+        scale = scale if scale > 0 else 1.0
+        running = running / scale
+        running_log += np.log(scale) + logs[b, -1]
+    full = np.matmul(prods, carry[:, None]) if newest_left else np.matmul(carry[:, None], prods)
+    scale = full.reshape(blocks, size, k * k).max(axis=2)
+    scale = np.where(scale > 0, scale, 1.0)
+    full /= scale[:, :, None, None]
+    full_logs = logs + carry_log[:, None] + np.log(scale)
+    return full.reshape(blocks * size, k, k)[:n], full_logs.reshape(-1)[:n]
 
 
 def _normalise_rows(a: np.ndarray) -> np.ndarray:
@@ -109,7 +133,7 @@ def forward_backward(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndar
         return loglik, _normalise_rows(alpha0[None, :]), np.zeros((K, K))
 
     steps = transmat[None, :, :] * b[1:, None, :]          # M_t = A diag(b_t), t = 1..T-1
-    s = steps.max(axis=(1, 2))
+    s = steps.reshape(T - 1, K * K).max(axis=1)
     s = np.where(s > 0, s, 1.0)
     steps = steps / s[:, None, None]
     loglik += float(np.log(s).sum())
@@ -126,10 +150,11 @@ def forward_backward(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndar
     beta = np.vstack([beta_head, np.ones((1, K)) / K])
 
     gamma = _normalise_rows(alpha * beta)
-    pair = alpha[:-1, :, None] * transmat[None, :, :] * (b[1:] * beta[1:])[:, None, :]
-    tot = pair.sum(axis=(1, 2), keepdims=True)
-    pair = pair / np.where(tot > 0, tot, 1.0)
-    return loglik, gamma, pair.sum(axis=0)
+    # Expected transitions: sum_t alpha_t(i) A_ij c_t(j) / z_t with c_t = b_{t+1} beta_{t+1}.
+    c = b[1:] * beta[1:]
+    z = ((alpha[:-1] @ transmat) * c).sum(axis=1)
+    weights = alpha[:-1] / np.where(z > 0, z, 1.0)[:, None]
+    return loglik, gamma, transmat * (weights.T @ c)
 
 
 def log_likelihood(X, startprob, transmat, means, variances) -> float:
