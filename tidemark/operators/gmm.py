@@ -87,6 +87,26 @@ def fit_and_assign(rows: DataFrame, seed: int = SEED, max_iter: int = MAX_ITER,
     return spread_by_key(rows.select("panel", "date", *SCALED), ["panel"]).groupBy("panel").applyInPandas(run, ASSIGN_SCHEMA)
 
 
+def assign_with(rows: DataFrame, params: DataFrame) -> DataFrame:
+    """Membership probabilities of every row under stored per-panel parameters (one row per component)."""
+
+    def run(pdf: pd.DataFrame, prm: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or prm.empty:
+            return pd.DataFrame(columns=["panel", "date", "component", "p0", "p1", "p2"])
+        pdf, X = _matrix(pdf)
+        prm = prm.sort_values("component")
+        weights = prm["weight"].to_numpy(dtype=float)
+        means = np.stack([np.asarray(m, dtype=float) for m in prm["mean"]])
+        covs = np.stack([np.stack([np.asarray(r, dtype=float) for r in c]) for c in prm["covariance"]])
+        _, resp = M.gmm_e_step(X, (weights, means, covs))
+        return pd.DataFrame({"panel": pdf["panel"], "date": pdf["date"], "component": resp.argmax(1).astype("int32"),
+                             "p0": resp[:, 0], "p1": resp[:, 1], "p2": resp[:, 2]})
+
+    seq = spread_by_key(rows.select("panel", "date", *SCALED), ["panel"])
+    p = params.select("panel", "component", "weight", "mean", "covariance")
+    return seq.groupBy("panel").cogroup(p.groupBy("panel")).applyInPandas(run, ASSIGN_SCHEMA)
+
+
 def em_fixed_start(rows: DataFrame, steps: int = 20, reg_covar: float = REG_COVAR) -> DataFrame:
     """Exactly ``steps`` EM steps per panel (>= 3 rows) from the fixed start."""
 

@@ -10,6 +10,11 @@ from tidemark.functions.periods import utc_date
 MONTHS = list(range(1, 13))
 
 
+def sort_by_time(df: DataFrame, keys=("panel",)) -> DataFrame:
+    """Rows in ascending date order per key, for written output (windows order themselves)."""
+    return df.orderBy(*keys, "date")
+
+
 def latest_rows(df: DataFrame, value_col: str, n: int = 5, keys=("panel",)) -> DataFrame:
     """The n most recent rows per key with recency 1 for the latest date.
 

@@ -30,6 +30,11 @@ ARRIVAL = ["batch_id", "position"]
 CORE_SERIES = ("WALCL", "RRPONTSYD", "WTREGEN", "ECBASSETSW", "JPNASSETS", "DEXJPUS", "DEXUSEU")
 
 
+def union_by_name(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Bag union matched by column name; columns absent on one side become NULL."""
+    return old.unionByName(new, allowMissingColumns=True)
+
+
 def clean_observations(obs: DataFrame) -> DataFrame:
     """Rows with a date and a finite value; every column and every repeat kept."""
     return obs.filter(F.col("date").isNotNull() & is_finite(F.col("value")))

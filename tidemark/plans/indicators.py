@@ -65,3 +65,23 @@ def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def year_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     season = reports.monthly_seasonality(net_liquidity(spark, tables_dir), "net_liquidity_usa_millions")
     return reports.year_month_matrix(season)
+
+
+def run_indicators(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+    """Write the indicator tables (Parquet and CSV, in date order) and the unit report.
+
+    The feature table is built from the written net-liquidity and central-bank tables,
+    which cuts the lineage back to the raw history.
+    """
+    from tidemark.sources import sinks
+
+    root = out_dir.rstrip("/")
+    current, multipliers = _inputs(spark, tables_dir)
+    sinks.write_table(metadata.unrecognised_units(multipliers), f"{root}/unrecognised_units")
+    sinks.write_table(reports.sort_by_time(indicators.net_liquidity_raw(current)), f"{root}/net_liquidity_usa")
+    sinks.write_table(reports.sort_by_time(indicators.net_liquidity(current, multipliers)), f"{root}/net_liquidity_usa_fixed")
+    sinks.write_table(reports.sort_by_time(indicators.central_bank_assets(current)), f"{root}/global_cb_assets_usd")
+    net = spark.read.parquet(f"{root}/net_liquidity_usa_fixed")
+    cba = spark.read.parquet(f"{root}/global_cb_assets_usd")
+    sinks.write_table(reports.sort_by_time(indicators.liquidity_features(net, cba)), f"{root}/gli_master")
+    return {"features": f"{root}/gli_master"}

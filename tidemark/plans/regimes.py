@@ -145,9 +145,11 @@ def gmm_em_fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gmm.em_fixed_start(gmm_rows_from(liquidity_features(spark, tables_dir)))
 
 
-def regimes_gmm_from(features: DataFrame) -> DataFrame:
+def regimes_gmm_from(features: DataFrame, params: DataFrame | None = None) -> DataFrame:
+    """Rows labelled by each panel's mixture; ``params`` are stored fits (fitted here when absent)."""
     rows = gmm_rows_from(features)
-    assigned = gmm.fit_and_assign(rows).withColumnRenamed("component", "state")
+    fitted = params if params is not None else gmm.fit(rows)
+    assigned = gmm.assign_with(rows, fitted).withColumnRenamed("component", "state")
     labelled = assigned.join(rows.select("panel", "date", *regimes.RANKING_FEATURES), ["panel", "date"])
     order = regimes.state_order(labelled)
     return regimes.apply_order(labelled, order, ["p0", "p1", "p2"], "regime_p").select(
@@ -157,3 +159,42 @@ def regimes_gmm_from(features: DataFrame) -> DataFrame:
 
 def regimes_gmm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regimes_gmm_from(liquidity_features(spark, tables_dir))
+
+
+def regimes_hmm_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regime-ordered, smoothed transition matrix of each panel's best fitted model."""
+    seq = _sequences(spark, tables_dir)
+    _, matrix = regimes_hmm_from(seq, hmm.fit_restarts(seq))
+    return matrix
+
+
+def run_regimes_gmm(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+    """Fit, persist the parameters per panel, then label rows from the stored fit.
+
+    Writes ``gmm_params`` (Parquet) and ``liquidity_regimes`` (Parquet and CSV).  Labels
+    come from the written parameters, so a recomputed task cannot use another fit.
+    """
+    from tidemark.operators.reports import sort_by_time
+    from tidemark.sources import sinks
+
+    root = out_dir.rstrip("/")
+    features = liquidity_features(spark, tables_dir)
+    sinks.write_table(gmm.fit(gmm_rows_from(features)), f"{root}/gmm_params", csv=False)
+    params = spark.read.parquet(f"{root}/gmm_params")
+    sinks.write_table(sort_by_time(regimes_gmm_from(features, params)), f"{root}/liquidity_regimes")
+    return {"params": f"{root}/gmm_params", "regimes": f"{root}/liquidity_regimes"}
+
+
+def run_regimes_hmm(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
+    """Fit every restart, persist the fits, label rows and write the transition matrix."""
+    from tidemark.operators.reports import sort_by_time
+    from tidemark.sources import sinks
+
+    root = out_dir.rstrip("/")
+    seq = _sequences(spark, tables_dir)
+    sinks.write_table(hmm.fit_restarts(seq), f"{root}/hmm_fits", csv=False)
+    fits = spark.read.parquet(f"{root}/hmm_fits")
+    labelled, matrix = regimes_hmm_from(seq, fits)
+    sinks.write_table(sort_by_time(labelled), f"{root}/liquidity_regimes_hmm")
+    sinks.write_table(matrix.orderBy("panel", "from_regime", "to_regime"), f"{root}/liquidity_regimes_hmm_transition")
+    return {"fits": f"{root}/hmm_fits", "regimes": f"{root}/liquidity_regimes_hmm"}

@@ -78,8 +78,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema (columns are pruned at the scan)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one stored table, fail if it lacks a declared column, cast to the declared types.
+
+    Only the file footers are read to check the columns; casts to the stored type are
+    no-ops, so the scan still prunes columns and receives pushed-down filters.
+    """
+    schema = SCHEMAS[name]
+    df = require_columns(spark.read.parquet(table_path(tables_dir, name)), schema.fieldNames(), name)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
