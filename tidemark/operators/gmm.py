@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 
 from tidemark.operators import model_math as M
 from tidemark.operators.align import spread_by_key
-from tidemark.operators.regimes import GMM_FEATURES, N_STATES, scaled_name
+from tidemark.operators.regimes import GMM_FEATURES, N_STATES, argmax_state, scaled_name
 
 # Python workers need not have this package installed: ship the kernels and the
 # grouped functions inside the task by pickling these modules by value.
@@ -143,6 +143,4 @@ def assign_fixed(rows: DataFrame) -> DataFrame:
     total = ex[0] + ex[1] + ex[2]
     probs = [(e / total).alias(f"p{k}") for k, e in enumerate(ex)]
     out = rows.select("panel", "date", *probs)
-    from tidemark.operators.regimes import argmax_state
-
     return out.select("panel", "date", argmax_state(["p0", "p1", "p2"]).alias("component"), "p0", "p1", "p2")

@@ -14,7 +14,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
@@ -121,45 +121,53 @@ def _as_lists(a: np.ndarray):
 
 
 def fit_restarts(sequences: DataFrame, seeds=SEEDS, max_iter: int = MAX_ITER, tol: float = TOL,
-                 min_covar: float = MIN_COVAR, eps: float = TRANSITION_EPS) -> DataFrame:
+                 min_covar: float = MIN_COVAR, eps: float = TRANSITION_EPS, seeds_per_task: int = 5) -> DataFrame:
     """Baum-Welch fits per (panel, seed).
 
+    Restarts of a panel are advanced together in groups of ``seeds_per_task`` (one
+    batched recursion serves them all), and the groups run as independent tasks.
     ``status`` is 'ok', 'too_few_rows' (fewer rows than states) or 'failed'.  ``score``
     is the log-likelihood of the sequence under the fit with each transition row
     smoothed as (p + eps) / sum(p + eps), which is how restarts are compared.
     """
+    seeds = [int(s) for s in seeds]
+
+    def blank(panel, seed, status):
+        return {"panel": panel, "seed": seed, "status": status, "start_prob": None, "transmat": None,
+                "means": None, "variances": None, "n_iter": None, "log_likelihood": None, "score": None}
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        panel, seed = pdf["panel"].iloc[0], int(pdf["seed"].iloc[0])
+        panel, group = pdf["panel"].iloc[0], int(pdf["seed_group"].iloc[0])
+        seed_list = seeds[group * seeds_per_task:(group + 1) * seeds_per_task]
         pdf, X = _sequence(pdf)
-        row = {"panel": panel, "seed": seed, "status": "ok", "start_prob": None, "transmat": None,
-               "means": None, "variances": None, "n_iter": None, "log_likelihood": None, "score": None}
         if len(X) < N_STATES:
-            row["status"] = "too_few_rows"
-            return pd.DataFrame([row])
+            return pd.DataFrame([blank(panel, seed, "too_few_rows") for seed in seed_list])
         try:
-            (start, trans, means, variances), ll, n_iter = M.hmm_fit(X, seed, N_STATES, max_iter, tol, min_covar)
-            smoothed = M.smooth_rows(trans, eps)
-            score = M.log_likelihood(X, start, smoothed, means, variances)
-            if not np.isfinite(ll):
-                raise FloatingPointError("non-finite log-likelihood")
-            row.update(start_prob=list(map(float, start)), transmat=_as_lists(trans), means=_as_lists(means),
-                       variances=_as_lists(variances), n_iter=int(n_iter), log_likelihood=float(ll), score=float(score))
+            results = M.hmm_fit_restarts(X, seed_list, N_STATES, max_iter, tol, min_covar)
         except (np.linalg.LinAlgError, FloatingPointError, ValueError):
-            row["status"] = "failed"
-        return pd.DataFrame([row])
-
-    with_seeds = sequences.select("panel", "date", *SCALED).withColumn(
-        "seed", F.explode(F.array(*[F.lit(int(s)) for s in seeds]))
+            return pd.DataFrame([blank(panel, seed, "failed") for seed in seed_list])
+        rows = []
+        for seed, ((start, trans, means, variances), ll, n_iter) in zip(seed_list, results):
+            row = blank(panel, seed, "ok")
+            if not np.isfinite(ll):
+                row["status"] = "failed"
+            else:
+                score = M.log_likelihood(X, start, M.smooth_rows(trans, eps), means, variances)
+                row.update(start_prob=list(map(float, start)), transmat=_as_lists(trans), means=_as_lists(means),
+                           variances=_as_lists(variances), n_iter=int(n_iter), log_likelihood=float(ll), score=float(score))
+            rows.append(row)
+        return pd.DataFrame(rows)
+
+    n_groups = -(-len(seeds) // seeds_per_task)
+    with_groups = sequences.select("panel", "date", *SCALED).withColumn(
+        "seed_group", F.explode(F.array(*[F.lit(g) for g in range(n_groups)]))
     )
-    spread = spread_by_key(with_seeds, ["panel", "seed"], per_core=4)
-    return spread.groupBy("panel", "seed").applyInPandas(run, FIT_SCHEMA)
+    spread = spread_by_key(with_groups, ["panel", "seed_group"], per_core=4)
+    return spread.groupBy("panel", "seed_group").applyInPandas(run, FIT_SCHEMA)
 
 
 def best_restart(fits: DataFrame) -> DataFrame:
     """Per panel, the restart with the highest smoothed score; lowest seed on ties; NaN never wins."""
-    from pyspark.sql import Window
-
     ok = fits.filter((F.col("status") == "ok") & F.col("score").isNotNull() & ~F.isnan("score"))
     rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.col("score").desc(), F.col("seed")))
     return ok.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")

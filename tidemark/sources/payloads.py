@@ -63,16 +63,26 @@ def _usable(dialect_sources) -> Column:
 # ---------------------------------------------------------------- FRED
 
 def fred_rows(doc: Column) -> Column:
-    """array<struct<element, date, value>> of the usable observations of a FRED reply."""
-    obs = F.try_variant_get(doc, "$.observations", "array<variant>")
-    rows = F.transform(
-        obs,
-        lambda o, i: F.struct(
-            i.alias("element"),
-            iso_day(F.try_variant_get(o, "$.date", "string")).alias("date"),
-            decimal_from_text(_scalar_text(F.try_variant_get(o, "$.value", "variant"))).alias("value"),
+    """array<struct<element, date, value>> of the usable observations of a FRED reply.
+
+    The observation list is cast to structs in one native VARIANT cast; only when that
+    cast fails (an element that is not an object) are elements read one by one.
+    """
+
+    def row(i, date_text, value_text):
+        return F.struct(i.alias("element"), iso_day(date_text).alias("date"), decimal_from_text(value_text).alias("value"))
+
+    typed = F.try_variant_get(doc, "$.observations", "array<struct<date:string,value:string>>")
+    fast = F.transform(typed, lambda o, i: row(i, o["date"], o["value"]))
+    loose = F.transform(
+        F.try_variant_get(doc, "$.observations", "array<variant>"),
+        lambda o, i: row(
+            i,
+            F.try_variant_get(o, "$.date", "string"),
+            _scalar_text(F.try_variant_get(o, "$.value", "variant")),
         ),
     )
+    rows = F.coalesce(fast, loose)
     return F.filter(rows, lambda r: r["date"].isNotNull() & r["value"].isNotNull())
 
 

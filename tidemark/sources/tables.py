@@ -85,7 +85,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     df = require_columns(spark.read.parquet(table_path(tables_dir, name)), schema.fieldNames(), name)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return ensure_parallelism(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]))
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a table that scans into fewer partitions than there are task slots.
+
+    A table stored as one large file is read by one task, which would then run every
+    row-level step (JSON decoding, partial aggregation) alone.  Tables stored as many
+    files already scan in parallel and are returned unchanged, so this costs nothing at
+    scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots * 2)
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -89,12 +90,11 @@ def stream_store_state(spark: SparkSession, tables_dir: str, store_dir: str) ->
     """Current rows of the given history plus the streamed bronze batches."""
     stored = tables.observations(spark, tables_dir)
     bronze_path = f"{store_dir.rstrip('/')}/bronze"
-    if os.path.isdir(bronze_path) or not bronze_path.startswith("/"):
-        try:
-            appended = spark.read.schema(tables.OBSERVATIONS).parquet(bronze_path).select(*tables.OBSERVATIONS.fieldNames())
-            stored = stored.unionByName(appended)
-        except Exception:  # nothing streamed yet
-            pass
+    try:
+        appended = spark.read.schema(tables.OBSERVATIONS).parquet(bronze_path).select(*tables.OBSERVATIONS.fieldNames())
+        stored = store.union_by_name(stored, appended)
+    except AnalysisException:  # nothing streamed yet
+        pass
     return store.current_observations(stored).select(*ingest.STORE_COLUMNS)
 
 
