@@ -34,3 +34,17 @@ def test_vectorised_equals_window_expressions(spark):
     specs = [FrameStat("m", "x", 5, "mean"), FrameStat("s", "x", 5, "std"), FrameStat("z", "x", 5, "z"), FrameStat("p", "x", 5, "pct")]
     got = add_frame_stats(df, ["k"], specs).toPandas()
     assert not frames_match(got, expected, keys=["k", "date"], rel=1e-9, abs_=1e-12)
+
+
+def test_row_blocks_equal_whole_timelines(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    for key, n in (("a", 230), ("b", 9), ("c", 61)):
+        for i in range(n):
+            value = None if (key == "a" and i % 37 == 5) else float(np.round(rng.normal() * 4))
+            rows.append((key, dt.datetime(2019, 12, 1, tzinfo=UTC) + dt.timedelta(days=i), value))
+    df = spark.createDataFrame(rows, "k string, date timestamp, x double")
+    specs = [FrameStat("z", "x", 20, "z"), FrameStat("p", "x", 20, "pct"), FrameStat("m", "x", 7, "mean")]
+    whole = add_frame_stats(df, ["k"], specs).toPandas()
+    blocked = add_frame_stats(df, ["k"], specs, block_rows=25, bucket="month").toPandas()
+    assert not frames_match(blocked, whole, keys=["k", "date"], rel=1e-12, abs_=1e-12)

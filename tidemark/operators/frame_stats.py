@@ -71,12 +71,31 @@ def trailing(x: np.ndarray, w: int, stat: str) -> np.ndarray:
     return out
 
 
-def add_frame_stats(df: DataFrame, keys, specs, order_col: str = "date") -> DataFrame:
-    """Append one double column per spec, computed per timeline ordered by ``order_col``."""
+def add_frame_stats(df: DataFrame, keys, specs, order_col: str = "date", block_rows: int | None = None,
+                    bucket: str = "year") -> DataFrame:
+    """Append one double column per spec, computed per timeline ordered by ``order_col``.
+
+    With ``block_rows`` set, a timeline is processed in blocks of that many rows (see
+    ``row_blocks``) so that no task holds a whole timeline; without it, a task holds
+    one timeline.
+    """
     specs = list(specs)
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(s.name, T.DoubleType()) for s in specs])
-    columns = df.columns
-
+    keys = list(keys)
+    out_cols = df.columns + [s.name for s in specs]
+    if block_rows is None:
+        schema = T.StructType(list(df.schema.fields) + [T.StructField(s.name, T.DoubleType()) for s in specs])
+        return spread_by_key(df, keys).groupBy(*keys).applyInPandas(_stats_runner(specs, order_col, out_cols, None), schema)
+    context = max(s.w for s in specs) - 1
+    blocked = row_blocks(df, keys, order_col, block_rows, context, bucket)
+    schema = T.StructType(
+        list(blocked.schema.fields) + [T.StructField(s.name, T.DoubleType()) for s in specs]
+    )
+    runner = _stats_runner(specs, "_row", blocked.columns + [s.name for s in specs], "_context")
+    done = spread_by_key(blocked, keys + ["_block"]).groupBy(*keys, "_block").applyInPandas(runner, schema)
+    return done.select(*out_cols)
+
+
+def _stats_runner(specs, order_col, out_cols, context_col):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_col, kind="mergesort").reset_index(drop=True)
         values = {}
@@ -84,6 +103,39 @@ def add_frame_stats(df: DataFrame, keys, specs, order_col: str = "date") -> Data
             if s.column not in values:
                 values[s.column] = pdf[s.column].to_numpy(dtype=float, na_value=np.nan)
             pdf[s.name] = trailing(values[s.column], s.w, s.stat)
-        return pdf[columns + [s.name for s in specs]]
-
-    return spread_by_key(df, list(keys)).groupBy(*keys).applyInPandas(run, schema)
+        if context_col is not None:
+            pdf = pdf[~pdf[context_col].astype(bool)]
+        return pdf[out_cols]
+
+    return run
+
+
+def row_blocks(df: DataFrame, keys, order_col: str, block_rows: int, context: int, bucket: str = "year") -> DataFrame:
+    """Cut each timeline into blocks of ``block_rows`` rows plus ``context`` rows of the previous block.
+
+    Rows are numbered without a timeline-wide window: rows are counted per time bucket
+    (an aggregation), bucket offsets are summed over the small per-bucket summary, and
+    each row's number is its bucket offset plus its rank inside the bucket.  Context
+    rows are copies flagged ``_context`` so that a block can evaluate frames that reach
+    back into the previous block; the columns ``_row`` and ``_block`` are added.
+    """
+    if block_rows <= context:
+        raise ValueError("block_rows must exceed the frame context")
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    keys = list(keys)
+    b = F.date_trunc(bucket, F.col(order_col)).alias("_bucket")
+    with_bucket = df.select("*", b)
+    counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order_col)) - 1
+    numbered = with_bucket.join(offsets, keys + ["_bucket"]).select(
+        *df.columns, (F.col("_offset") + rank).alias("_row")
+    )
+    own = numbered.select("*", F.floor(F.col("_row") / block_rows).alias("_block"), F.lit(False).alias("_context"))
+    tail = numbered.filter(F.col("_row") % block_rows >= block_rows - context).select(
+        "*", (F.floor(F.col("_row") / block_rows) + 1).alias("_block"), F.lit(True).alias("_context")
+    )
+    return own.unionByName(tail)

@@ -61,54 +61,78 @@ def diag_log_emissions(X: np.ndarray, means: np.ndarray, variances: np.ndarray)
     return -0.5 * (diff2 / variances[None] + np.log(variances)[None] + LOG_2PI).sum(-1)
 
 
-def _prefix_products(mats: np.ndarray, newest_left: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Inclusive running products of a stack of square matrices, kept max-normalised.
-
-    Returns (products, log_scales): the true product i equals products[i] *
-    exp(log_scales[i]).  With ``newest_left`` False the running product is m0 m1 ... mi,
-    otherwise mi ... m1 m0.
-
-    Two-level scan: the stack is cut into about sqrt(n) blocks; running products inside
-    every block advance together (one batched product per position), then each block is
-    prefixed by the product of the blocks before it.  About 2 sqrt(n) small NumPy calls
-    replace n sequential steps.
+def _scan_products(mats: np.ndarray, newest_left: bool, block: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Inclusive running products of stacks of square matrices, kept max-normalised.
+
+    ``mats`` has shape (..., n, k, k); leading axes are independent problems.  Returns
+    (products, log_scales): the true product i equals products[i] * exp(log_scales[i]).
+    With ``newest_left`` False the running product is m0 m1 ... mi, otherwise
+    mi ... m1 m0.
+
+    Running products inside blocks of ``block`` matrices advance together (one batched
+    product per position); block totals are combined by a doubling scan (log2 of the
+    block count steps); a last batched product prefixes every block with the product of
+    the blocks before it.  About block + log2(n / block) NumPy rounds replace n
+    sequential steps.
     """
-    n, k, _ = mats.shape
-    size = max(1, int(np.ceil(np.sqrt(n))))
+    *lead, n, k, _ = mats.shape
+    size = max(1, min(block, n))
     blocks = -(-n // size)
-    padded = np.broadcast_to(np.eye(k), (blocks * size, k, k)).copy()
-    padded[:n] = mats
-    grid = padded.reshape(blocks, size, k, k)
+    padded = np.broadcast_to(np.eye(k), (*lead, blocks * size, k, k)).copy()
+    padded[..., :n, :, :] = mats
+    grid = padded.reshape(*lead, blocks, size, k, k)
     prods = np.empty_like(grid)
-    logs = np.zeros((blocks, size))
-    acc = grid[:, 0].copy()
-    acc_log = np.zeros(blocks)
-    prods[:, 0] = acc
+    logs = np.zeros((*lead, blocks, size))
+    acc = grid[..., 0, :, :].copy()
+    acc_log = np.zeros((*lead, blocks))
+    prods[..., 0, :, :] = acc
     for j in range(1, size):
-        acc = np.matmul(grid[:, j], acc) if newest_left else np.matmul(acc, grid[:, j])
-        scale = acc.reshape(blocks, k * k).max(axis=1)
+        acc = np.matmul(grid[..., j, :, :], acc) if newest_left else np.matmul(acc, grid[..., j, :, :])
+        scale = acc.reshape(*lead, blocks, k * k).max(axis=-1)
         scale = np.where(scale > 0, scale, 1.0)
-        acc /= scale[:, None, None]
+        acc /= scale[..., None, None]
         acc_log = acc_log + np.log(scale)
-        prods[:, j] = acc
-        logs[:, j] = acc_log
-    carry = np.empty((blocks, k, k))
-    carry_log = np.zeros(blocks)
-    running, running_log = np.eye(k), 0.0
-    for b in range(blocks):
-        carry[b], carry_log[b] = running, running_log
-        total = prods[b, -1]
-        running = np.matmul(total, running) if newest_left else np.matmul(running, total)
-        scale = running.max()
-        scale = scale if scale > 0 else 1.0
-        running = running / scale
-        running_log += np.log(scale) + logs[b, -1]
-    full = np.matmul(prods, carry[:, None]) if newest_left else np.matmul(carry[:, None], prods)
-    scale = full.reshape(blocks, size, k * k).max(axis=2)
+        prods[..., j, :, :] = acc
+        logs[..., j] = acc_log
+
+    totals = prods[..., -1, :, :].copy()
+    totals_log = logs[..., -1].copy()
+    shift = 1
+    while shift < blocks:
+        if newest_left:
+            p = np.matmul(totals[..., shift:, :, :], totals[..., :-shift, :, :])
+        else:
+            p = np.matmul(totals[..., :-shift, :, :], totals[..., shift:, :, :])
+        scale = p.reshape(*lead, blocks - shift, k * k).max(axis=-1)
+        scale = np.where(scale > 0, scale, 1.0)
+        p /= scale[..., None, None]
+        new_log = totals_log[..., :-shift] + totals_log[..., shift:] + np.log(scale)
+        totals[..., shift:, :, :] = p
+        totals_log[..., shift:] = new_log
+        shift *= 2
+
+    carry = np.empty((*lead, blocks, k, k))
+    carry[..., 0, :, :] = np.eye(k)
+    carry[..., 1:, :, :] = totals[..., :-1, :, :]
+    carry_log = np.zeros((*lead, blocks))
+    carry_log[..., 1:] = totals_log[..., :-1]
+    if newest_left:
+        full = np.matmul(prods, carry[..., None, :, :])
+    else:
+        full = np.matmul(carry[..., None, :, :], prods)
+    scale = full.reshape(*lead, blocks, size, k * k).max(axis=-1)
     scale = np.where(scale > 0, scale, 1.0)
-    full /= scale[:, :, None, None]
-    full_logs = logs + carry_log[:, None] + np.log(scale)
-    return full.reshape(blocks * size, k, k)[:n], full_logs.reshape(-1)[:n]
+    full /= scale[..., None, None]
+    full_logs = logs + carry_log[..., None] + np.log(scale)
+    return (
+        full.reshape(*lead, blocks * size, k, k)[..., :n, :, :],
+        full_logs.reshape(*lead, blocks * size)[..., :n],
+    )
+
+
+def _prefix_products(mats: np.ndarray, newest_left: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Running products of one stack (n, k, k); see ``_scan_products``."""
+    return _scan_products(mats, newest_left)
 
 
 def _normalise_rows(a: np.ndarray) -> np.ndarray:
@@ -297,44 +321,8 @@ def gmm_fit(X, seed: int, n_components: int = 3, max_iter: int = 100, tol: float
 
 
 def _batched_prefix_products(mats: np.ndarray, newest_left: bool) -> tuple[np.ndarray, np.ndarray]:
-    """``_prefix_products`` over a leading batch axis: mats (S, n, k, k)."""
-    s_, n, k, _ = mats.shape
-    size = max(1, int(np.ceil(np.sqrt(n))))
-    blocks = -(-n // size)
-    padded = np.broadcast_to(np.eye(k), (s_, blocks * size, k, k)).copy()
-    padded[:, :n] = mats
-    grid = padded.reshape(s_, blocks, size, k, k)
-    prods = np.empty_like(grid)
-    logs = np.zeros((s_, blocks, size))
-    acc = grid[:, :, 0].copy()
-    acc_log = np.zeros((s_, blocks))
-    prods[:, :, 0] = acc
-    for j in range(1, size):
-        acc = np.matmul(grid[:, :, j], acc) if newest_left else np.matmul(acc, grid[:, :, j])
-        scale = acc.reshape(s_, blocks, k * k).max(axis=2)
-        scale = np.where(scale > 0, scale, 1.0)
-        acc /= scale[..., None, None]
-        acc_log = acc_log + np.log(scale)
-        prods[:, :, j] = acc
-        logs[:, :, j] = acc_log
-    carry = np.empty((s_, blocks, k, k))
-    carry_log = np.zeros((s_, blocks))
-    running = np.broadcast_to(np.eye(k), (s_, k, k)).copy()
-    running_log = np.zeros(s_)
-    for b in range(blocks):
-        carry[:, b], carry_log[:, b] = running, running_log
-        total = prods[:, b, -1]
-        running = np.matmul(total, running) if newest_left else np.matmul(running, total)
-        scale = running.reshape(s_, k * k).max(axis=1)
-        scale = np.where(scale > 0, scale, 1.0)
-        running = running / scale[:, None, None]
-        running_log = running_log + np.log(scale) + logs[:, b, -1]
-    full = np.matmul(prods, carry[:, :, None]) if newest_left else np.matmul(carry[:, :, None], prods)
-    scale = full.reshape(s_, blocks, size, k * k).max(axis=3)
-    scale = np.where(scale > 0, scale, 1.0)
-    full /= scale[..., None, None]
-    full_logs = logs + carry_log[:, :, None] + np.log(scale)
-    return full.reshape(s_, blocks * size, k, k)[:, :n], full_logs.reshape(s_, -1)[:, :n]
+    """Running products of S stacks (S, n, k, k); see ``_scan_products``."""
+    return _scan_products(mats, newest_left)
 
 
 def batched_forward_backward(log_b: np.ndarray, start: np.ndarray, trans: np.ndarray):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import gmm, hmm, model_math, regimes
 from tidemark.operators.regimes import GMM_FEATURES, HMM_FEATURES, scaled_name
 from tidemark.plans.indicators import liquidity_features
+from tidemark.session import cut_lineage
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -26,11 +27,11 @@ def gmm_rows_from(features: DataFrame) -> DataFrame:
 
 
 def _sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hmm_sequences_from(liquidity_features(spark, tables_dir))
+    return cut_lineage(hmm_sequences_from(liquidity_features(spark, tables_dir)))
 
 
 def _fixed_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hmm.infer_fixed(_sequences(spark, tables_dir))
+    return cut_lineage(hmm.infer_fixed(_sequences(spark, tables_dir)))
 
 
 def ordered_from(inferred: DataFrame) -> DataFrame:
@@ -117,8 +118,8 @@ def hmm_best_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regimes_hmm_from(sequences: DataFrame, fits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(labelled rows, regime-ordered transition matrix) from the restarts of each panel."""
-    params = hmm.smoothed_params(hmm.best_restart(fits))
-    inferred = hmm.infer_with(sequences, params)
+    params = cut_lineage(hmm.smoothed_params(hmm.best_restart(fits)))
+    inferred = cut_lineage(hmm.infer_with(sequences, params))
     order = regimes.state_order(inferred)
     labelled = regimes.apply_order(inferred, order, ["p0", "p1", "p2"], "p_regime_").select(
         "panel", "date", "regime", "p_regime_0", "p_regime_1", "p_regime_2", *HMM_FEATURES
@@ -137,6 +138,7 @@ def gmm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gmm.fit(gmm_rows_from(liquidity_features(spark, tables_dir)))
 
 
+
 def gmm_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gmm.assign_fixed(gmm_rows_from(liquidity_features(spark, tables_dir)))
 
@@ -147,10 +149,10 @@ def gmm_em_fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regimes_gmm_from(features: DataFrame, params: DataFrame | None = None) -> DataFrame:
     """Rows labelled by each panel's mixture; ``params`` are stored fits (fitted here when absent)."""
-    rows = gmm_rows_from(features)
-    fitted = params if params is not None else gmm.fit(rows)
+    rows = cut_lineage(gmm_rows_from(features))
+    fitted = params if params is not None else cut_lineage(gmm.fit(rows))
     assigned = gmm.assign_with(rows, fitted).withColumnRenamed("component", "state")
-    labelled = assigned.join(rows.select("panel", "date", *regimes.RANKING_FEATURES), ["panel", "date"])
+    labelled = cut_lineage(assigned.join(rows.select("panel", "date", *regimes.RANKING_FEATURES), ["panel", "date"]))
     order = regimes.state_order(labelled)
     return regimes.apply_order(labelled, order, ["p0", "p1", "p2"], "regime_p").select(
         "panel", "date", "regime", "regime_p0", "regime_p1", "regime_p2"

@@ -47,3 +47,14 @@ def work_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-work-"))
         return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame that several branches read, in the shared checkpoint folder.
+
+    A reliable checkpoint survives lost executors (the data is in the shared folder,
+    not on the executor), and later branches read it instead of recomputing fits or
+    feature windows.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
