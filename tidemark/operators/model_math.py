@@ -56,9 +56,15 @@ def kmeans(X: np.ndarray, k: int, seed: int, max_iter: int = 100) -> tuple[np.nd
 # ---------------------------------------------------------------- HMM
 
 def diag_log_emissions(X: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
-    """log N(x_t; mean_k, diag(var_k)) as a (T, K) array."""
-    diff2 = (X[:, None, :] - means[None]) ** 2
-    return -0.5 * (diff2 / variances[None] + np.log(variances)[None] + LOG_2PI).sum(-1)
+    """log N(x_t; mean_k, diag(var_k)) as a (T, K) array.
+
+    Expanded as X^2 (1/var)^T - 2 X (mean/var)^T + const: two small matrix products
+    instead of a (T, K, D) temporary.
+    """
+    inv = 1.0 / variances
+    const = (means**2 * inv).sum(axis=-1) + np.log(variances).sum(axis=-1) + variances.shape[-1] * LOG_2PI
+    quad = (X**2) @ np.swapaxes(inv, -1, -2) - 2.0 * X @ np.swapaxes(means * inv, -1, -2)
+    return -0.5 * (quad + const[..., None, :])
 
 
 def _scan_products(mats: np.ndarray, newest_left: bool, block: int = 16) -> tuple[np.ndarray, np.ndarray]:
@@ -360,9 +366,7 @@ def batched_forward_backward(log_b: np.ndarray, start: np.ndarray, trans: np.nda
 
 def _batched_e_step(X, params):
     start, trans, means, variances = params
-    diff2 = (X[None, :, None, :] - means[:, None]) ** 2
-    log_b = -0.5 * (diff2 / variances[:, None] + np.log(variances)[:, None] + LOG_2PI).sum(-1)
-    return batched_forward_backward(log_b, start, trans)
+    return batched_forward_backward(diag_log_emissions(X, means, variances), start, trans)
 
 
 def _batched_m_step(X, params, stats, min_covar):
