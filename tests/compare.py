@@ -38,6 +38,15 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _plain(v):
+    """Hashable, comparable form of a cell: arrays become tuples, missing becomes None."""
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_plain(e) for e in v)
+    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+        return None
+    return v
+
+
 def _sort(df: pd.DataFrame, keys) -> pd.DataFrame:
     return df.sort_values(list(keys), kind="mergesort", na_position="first").reset_index(drop=True)
 
@@ -51,7 +60,7 @@ def frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys=None, rel: f
     if len(a) != len(e):
         problems.append(f"row count {len(a)} vs {len(e)}")
         return problems
-    keys = list(keys or a.columns)
+    keys = list(keys or [c for c in a.columns if not a[c].map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any()])
     a, e = _sort(a, keys), _sort(e, keys)
     for c in a.columns:
         x, y = a[c], e[c]
@@ -64,8 +73,8 @@ def frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys=None, rel: f
                 i = int(np.argmin(close))
                 problems.append(f"{c}: {int((~close).sum())} values differ, first at row {i}: {xv[i]} vs {yv[i]} ({a.iloc[i][keys].to_dict()})")
         else:
-            xs = x.astype(object).where(x.notna(), None)
-            ys = y.astype(object).where(y.notna(), None)
+            xs = x.map(_plain).astype(object)
+            ys = y.map(_plain).astype(object)
             diff = [i for i, (p, q) in enumerate(zip(xs, ys)) if not (p == q or (p is None and q is None))]
             if diff:
                 i = diff[0]

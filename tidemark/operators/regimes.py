@@ -172,3 +172,12 @@ def path_posterior_disagreement(inferred: DataFrame, keys=KEYS) -> DataFrame:
         F.get(probs, F.col("state")).alias("p_path"),
         F.get(probs, F.col("best_state")).alias("p_best"),
     )
+
+
+def regime_durations(spells: DataFrame, keys=KEYS) -> DataFrame:
+    """Per key and regime: number of spells and their mean and longest length in rows."""
+    return spells.groupBy(*keys, "regime").agg(
+        F.count(F.lit(1)).alias("n_spells"),
+        F.avg("n_rows").alias("mean_rows"),
+        F.max("n_rows").alias("max_rows"),
+    )

@@ -200,3 +200,8 @@ def run_regimes_hmm(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     sinks.write_table(sort_by_time(labelled), f"{root}/liquidity_regimes_hmm")
     sinks.write_table(matrix.orderBy("panel", "from_regime", "to_regime"), f"{root}/liquidity_regimes_hmm_transition")
     return {"fits": f"{root}/hmm_fits", "regimes": f"{root}/liquidity_regimes_hmm"}
+
+
+def regime_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each regime of the fixed-model labelling lasts, per panel."""
+    return regimes.regime_durations(regimes.regime_spells(_ordered(spark, tables_dir)))

@@ -50,3 +50,24 @@ def unit_multipliers(units: DataFrame) -> DataFrame:
 def unrecognised_units(multipliers: DataFrame) -> DataFrame:
     """Series whose units text was not understood and is used unscaled."""
     return multipliers.filter(~F.col("unit_recognized"))
+
+
+def unit_changes(meta: DataFrame) -> DataFrame:
+    """Series whose usable metadata replies report different units over time.
+
+    ``n_spellings`` counts distinct unit texts, ``n_factors`` distinct factors to millions;
+    a series with more than one factor was rescaled differently depending on which reply
+    was latest, which is worth a look before trusting its history.
+    """
+    doc = F.try_parse_json(F.col("body"))
+    usable = meta.filter((F.col("status") == 200) & doc.isNotNull()).select(
+        *SERIES, "fetched_at", F.try_variant_get(doc, "$.seriess[0].units", "string").alias("units")
+    ).filter(F.col("units").isNotNull())
+    with_factor = usable.withColumn("multiplier", unit_multiplier(F.col("units")))
+    summary = with_factor.groupBy(*SERIES).agg(
+        F.countDistinct("units").alias("n_spellings"),
+        F.countDistinct("multiplier").alias("n_factors"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    return summary.filter(F.col("n_spellings") > 1)

@@ -323,3 +323,23 @@ def parse_periods(payloads: DataFrame) -> DataFrame:
         .distinct()
         .select("label", period_start(F.col("label")).alias("period_start"))
     )
+
+
+def payload_duplicates(payloads: DataFrame) -> DataFrame:
+    """Replies landed more than once with identical content, per (panel, provider, dataset, key).
+
+    Content is compared by a 64-bit hash of the body; ``payload_ids`` lists every copy in
+    landing order and ``first_landed_at`` / ``last_landed_at`` bound them.  A copy decodes
+    to the same rows, so it never changes the store, but it inflates delivered counts.
+    """
+    keyed = payloads.filter(F.col("body").isNotNull()).select(
+        "payload_id", "panel", provider(F.col("source")).alias("source"), "dataset", "series_key", "landed_at",
+        F.xxhash64("body").alias("body_hash"),
+    )
+    groups = keyed.groupBy("panel", "source", "dataset", "series_key", "body_hash").agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.transform(F.array_sort(F.collect_list(F.struct("landed_at", "payload_id"))), lambda e: e["payload_id"]).alias("payload_ids"),
+    )
+    return groups.filter(F.col("n_copies") > 1).drop("body_hash")
