@@ -72,19 +72,21 @@ def trailing(x: np.ndarray, w: int, stat: str) -> np.ndarray:
 
 
 def add_frame_stats(df: DataFrame, keys, specs, order_col: str = "date", block_rows: int | None = None,
-                    bucket: str = "year") -> DataFrame:
+                    bucket: str = "year", prepartitioned: bool = False) -> DataFrame:
     """Append one double column per spec, computed per timeline ordered by ``order_col``.
 
     With ``block_rows`` set, a timeline is processed in blocks of that many rows (see
     ``row_blocks``) so that no task holds a whole timeline; without it, a task holds
-    one timeline.
+    one timeline.  ``prepartitioned`` says that ``df`` is already hash-partitioned by
+    ``keys`` (for example by ``spread_by_key``), so no second shuffle is added.
     """
     specs = list(specs)
     keys = list(keys)
     out_cols = df.columns + [s.name for s in specs]
     if block_rows is None:
         schema = T.StructType(list(df.schema.fields) + [T.StructField(s.name, T.DoubleType()) for s in specs])
-        return spread_by_key(df, keys).groupBy(*keys).applyInPandas(_stats_runner(specs, order_col, out_cols, None), schema)
+        source = df if prepartitioned else spread_by_key(df, keys)
+        return source.groupBy(*keys).applyInPandas(_stats_runner(specs, order_col, out_cols, None), schema)
     context = max(s.w for s in specs) - 1
     blocked = row_blocks(df, keys, order_col, block_rows, context, bucket)
     schema = T.StructType(

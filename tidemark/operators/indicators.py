@@ -14,7 +14,7 @@ Every operator is a DataFrame -> DataFrame function over the current observation
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.align import align_asof, spread_by_key, timeline
@@ -139,6 +139,11 @@ def liquidity_features(net: DataFrame, cba: DataFrame) -> DataFrame:
         net.select("panel", "date", "net_liquidity_usa_millions", "net_liquidity_usa_millions_d1", "net_liquidity_usa_millions_w1"),
         cba.select("panel", "date", "global_cb_assets_usd_millions", "global_cb_assets_usd_d1", "global_cb_assets_usd_w1", "usd_per_eur", "jpy_per_usd"),
     ))
+    return _features_on_joined(joined)
+
+
+def _features_on_joined(joined: DataFrame) -> DataFrame:
+    """Percentage changes and trailing-frame statistics over the joined (panel, date) grid."""
     win = timeline()
     netliq = F.col("net_liquidity_usa_millions")
     gcb = F.col("global_cb_assets_usd_millions")
@@ -162,4 +167,79 @@ def liquidity_features(net: DataFrame, cba: DataFrame) -> DataFrame:
             FrameStat(f"netliq_pct{w}", "net_liquidity_usa_millions", w, "pct"),
             FrameStat(f"gcb_pct{w}", "global_cb_assets_usd_millions", w, "pct"),
         ]
-    return add_frame_stats(changes, ["panel"], specs)
+    return add_frame_stats(changes, ["panel"], specs, prepartitioned=True)
+
+
+def _lag_on_grid(value: F.Column, position: str, n: int) -> F.Column:
+    """``value`` n rows earlier on a sub-grid, read through a running count of its rows.
+
+    ``position`` counts the sub-grid rows up to each date, so the sub-grid row n rows
+    earlier is the one whose count is n smaller; a RANGE frame on the count finds it and
+    ``value`` (NULL off the sub-grid) is taken from that row only.
+    """
+    frame = Window.partitionBy("panel").orderBy(position).rangeBetween(-n, -n)
+    return F.first(value, ignorenulls=True).over(frame)
+
+
+def liquidity_features_single_pass(current: DataFrame, multipliers: DataFrame) -> DataFrame:
+    """``liquidity_features`` computed from the current observations in one pass.
+
+    The seven core series are partitioned by panel once, pivoted on the union of their
+    dates and carried forward once; a carried-forward value on a sub-grid date equals the
+    one on the union grid, so both indicators are read off the same rows.  Each keeps its
+    own grid for its differences (rows where one of its inputs was observed and all are
+    present): previous values on that grid come from a running row count and RANGE
+    frames, so there is no second pass, union or join.  The result equals
+    ``liquidity_features(net_liquidity(...), central_bank_assets(...))``.
+    """
+    core = list(dict.fromkeys(NET_LIQUIDITY_INPUTS + CENTRAL_BANK_INPUTS))
+    rows = spread_by_key(current.filter(F.col("series_id").isin(*core)).select("panel", "series_id", "date", "value"))
+    cells = [F.max(F.when(F.col("series_id") == s, F.col("value"))).alias(s) for s in core]
+    wide = rows.groupBy("panel", "date").agg(*cells)
+    wide = wide.select(
+        "*",
+        F.greatest(*[F.col(s).isNotNull() for s in NET_LIQUIDITY_INPUTS]).alias("_net_obs"),
+        F.greatest(*[F.col(s).isNotNull() for s in CENTRAL_BANK_INPUTS]).alias("_cba_obs"),
+    )
+    upto = timeline().rowsBetween(Window.unboundedPreceding, 0)
+    filled = wide.select(
+        "panel", "date", "_net_obs", "_cba_obs", *[F.last(s, ignorenulls=True).over(upto).alias(s) for s in core]
+    )
+    factors = multipliers.filter(F.col("series_id").isin(*NET_LIQUIDITY_INPUTS)).groupBy("panel").agg(
+        *[F.max(F.when(F.col("series_id") == s, F.col("multiplier"))).alias(f"_m_{s}") for s in NET_LIQUIDITY_INPUTS]
+    )
+    scaled = {s: F.col(s) * F.coalesce(F.col(f"_m_{s}"), F.lit(1.0)) for s in NET_LIQUIDITY_INPUTS}
+    present = lambda cols: F.lit(True) if not cols else (F.col(cols[0]).isNotNull() & present(cols[1:]))
+    in_net = F.col("_net_obs") & present(list(NET_LIQUIDITY_INPUTS))
+    in_cba = F.col("_cba_obs") & present(list(CENTRAL_BANK_INPUTS))
+    total = (
+        F.col("WALCL")
+        + convert_currency(F.col("ECBASSETSW"), F.col("DEXUSEU"), True)
+        + convert_currency(F.col("JPNASSETS"), F.col("DEXJPUS"), False, JPY_REPORTING_UNIT)
+    )
+    valued = filled.join(factors, "panel", "left").select(
+        "panel",
+        "date",
+        in_net.alias("_in_net"),
+        in_cba.alias("_in_cba"),
+        F.when(in_net, scaled["WALCL"] - scaled["RRPONTSYD"] - scaled["WTREGEN"]).alias("net_liquidity_usa_millions"),
+        F.when(in_cba, total).alias("global_cb_assets_usd_millions"),
+        F.col("DEXUSEU").alias("usd_per_eur"),
+        F.col("DEXJPUS").alias("jpy_per_usd"),
+    )
+    counted = valued.select(
+        "*",
+        F.sum(F.col("_in_net").cast("int")).over(upto).alias("_net_pos"),
+        F.sum(F.col("_in_cba").cast("int")).over(upto).alias("_cba_pos"),
+    )
+    net = F.col("net_liquidity_usa_millions")
+    gcb = F.col("global_cb_assets_usd_millions")
+    differenced = counted.select(
+        "*",
+        (net - _lag_on_grid(net, "_net_pos", DAY_LAG)).alias("net_liquidity_usa_millions_d1"),
+        (net - _lag_on_grid(net, "_net_pos", WEEK_LAG)).alias("net_liquidity_usa_millions_w1"),
+        (gcb - _lag_on_grid(gcb, "_cba_pos", DAY_LAG)).alias("global_cb_assets_usd_d1"),
+        (gcb - _lag_on_grid(gcb, "_cba_pos", WEEK_LAG)).alias("global_cb_assets_usd_w1"),
+    )
+    joined = differenced.filter(F.col("_in_net") & F.col("_in_cba")).select("panel", "date", *FEATURE_COLUMNS)
+    return _features_on_joined(joined)

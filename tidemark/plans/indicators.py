@@ -19,9 +19,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def features_from(current: DataFrame, multipliers: DataFrame) -> DataFrame:
-    net = indicators.net_liquidity(current, multipliers)
-    cba = indicators.central_bank_assets(current)
-    return indicators.liquidity_features(net, cba)
+    return indicators.liquidity_features_single_pass(current, multipliers)
 
 
 def align_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
