@@ -42,8 +42,11 @@ def _plain(v):
     """Hashable, comparable form of a cell: arrays become tuples, missing becomes None."""
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_plain(e) for e in v)
-    if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
-        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
