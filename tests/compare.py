@@ -76,8 +76,8 @@ def frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys=None, rel: f
                 i = int(np.argmin(close))
                 problems.append(f"{c}: {int((~close).sum())} values differ, first at row {i}: {xv[i]} vs {yv[i]} ({a.iloc[i][keys].to_dict()})")
         else:
-            xs = x.map(_plain).astype(object)
-            ys = y.map(_plain).astype(object)
+            xs = [_plain(v) for v in x.tolist()]
+            ys = [_plain(v) for v in y.tolist()]
             diff = [i for i, (p, q) in enumerate(zip(xs, ys)) if not (p == q or (p is None and q is None))]
             if diff:
                 i = diff[0]
