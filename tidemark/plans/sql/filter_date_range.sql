@@ -35,6 +35,6 @@ SELECT c.panel, c.series_id, c.date, c.value FROM cur c
 WHERE EXISTS (
   SELECT 1 FROM accepted a
   WHERE a.panel = c.panel AND a.series_id = c.series_id
-    AND (a.start_date IS NULL OR c.date >= a.start_date::TIMESTAMPTZ)
-    AND (a.end_date IS NULL OR c.date <= a.end_date::TIMESTAMPTZ)
+    AND (a.start_date IS NULL OR c.date >= timezone('UTC', a.start_date))
+    AND (a.end_date IS NULL OR c.date <= timezone('UTC', a.end_date))
 )

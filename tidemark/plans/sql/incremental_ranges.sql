@@ -41,7 +41,7 @@ WITH catalog AS (
   SELECT panel, series_id, max(date) AS last_date FROM cur GROUP BY ALL
 )
 SELECT c.panel, c.series_id,
-       CASE WHEN m.last_date IS NOT NULL THEN m.last_date + INTERVAL 1 DAY ELSE c.start_date::TIMESTAMPTZ END AS range_start,
-       c.end_date::TIMESTAMPTZ AS range_end
+       CASE WHEN m.last_date IS NOT NULL THEN timezone('UTC', timezone('UTC', m.last_date) + INTERVAL 1 DAY) ELSE c.start_date::TIMESTAMPTZ END AS range_start,
+       timezone('UTC', c.end_date) AS range_end
 FROM catalog c LEFT JOIN marks m USING (panel, series_id)
 WHERE c.reject_reason IS NULL AND c.source = 'FRED'

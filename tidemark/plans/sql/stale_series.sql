@@ -9,5 +9,5 @@ WITH marks AS (
   SELECT panel, series_id, max(date) AS last_date FROM cur GROUP BY ALL
 )
 SELECT panel, series_id, last_date, max(last_date) OVER (PARTITION BY panel) AS panel_last_date,
-       date_diff('day', last_date::DATE, (max(last_date) OVER (PARTITION BY panel))::DATE)::INTEGER AS lag_days
+       date_diff('day', timezone('UTC', last_date)::DATE, timezone('UTC', max(last_date) OVER (PARTITION BY panel))::DATE)::INTEGER AS lag_days
 FROM l
