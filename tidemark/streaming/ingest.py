@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators import ingest, store
+from tidemark.session import cut_lineage
 from tidemark.sources import catalog, payloads, sinks, tables
 
 
@@ -56,22 +57,35 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str, store_dir: str, chec
     batch_base, obs_base = _scalar_bases(stored)
     accepted = catalog.accepted_entries(catalog.validate_catalog(tables.catalog_entries(spark, tables_dir)))
     bronze_path, manifest_path, quarantine_path = f"{root}/bronze", f"{root}/manifest", f"{root}/quarantine"
+    # The stored history reduced once to its current rows (a reliable checkpoint in the
+    # shared folder); micro-batches combine this smaller table with the streamed batches
+    # instead of re-reading the raw history.  Every streamed batch id is larger than every
+    # stored one, so ordering by (batch_id, position) stays correct.
+    base_current = cut_lineage(
+        store.current_observations(stored).select(
+            "panel", "source", "series_id", "date", "value", "batch_id",
+            F.lit(0).cast("long").alias("position"), F.lit(False).alias("is_snapshot"),
+        )
+    )
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         decoded = payloads.decode_all(batch).persist()
         bronze = ingest.bronze_batches(decoded, batch_base, obs_base, snapshot=False)
         sinks.write_partition(bronze.withColumn("batch", F.col("batch_id")), bronze_path, "batch")
         payloads.payload_rejects(batch).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
-        appended = spark.read.schema(tables.OBSERVATIONS).parquet(bronze_path).select(*tables.OBSERVATIONS.fieldNames())
+        appended = spark.read.schema(tables.OBSERVATIONS).parquet(bronze_path).select(
+            "panel", "source", "series_id", "date", "value", "batch_id", "position", "is_snapshot"
+        )
         touched = decoded.select("panel", "series_id").distinct()
-        history = stored.unionByName(appended).join(touched, ["panel", "series_id"], "left_semi")
-        merged = store.current_observations(history)
-        ts = F.lit(None).cast("timestamp")
+        history = base_current.unionByName(appended).join(touched, ["panel", "series_id"], "left_semi")
+        merged = store.keep_last(store.clean_observations(history), store.SERIES_DATE, ["value"])
         entries = accepted.join(
             decoded.select("panel", "source", ingest.entry_series(F.col("source"), F.col("dataset"), F.col("series_key")).alias("series_id")).distinct(),
             ["panel", "source", "series_id"], "left_semi",
         )
-        log = ingest.manifest(entries, decoded, merged, ts, bronze_path).withColumn("ts_utc", F.current_timestamp())
+        log = ingest.manifest(entries, decoded, merged, F.lit(None).cast("timestamp"), bronze_path).withColumn(
+            "ts_utc", F.current_timestamp()
+        )
         log.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{manifest_path}/epoch={epoch_id}")
         decoded.unpersist()
 
