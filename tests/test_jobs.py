@@ -73,3 +73,16 @@ def test_jobs_write_tables(spark, sf0001):
     got = spark.read.parquet(refreshed["features"]).count()
     assert got == refresh.weekly_refresh(spark, sf0001).count()
     assert os.path.isdir(f"{out}/refresh/liquidity_regimes_hmm_transition.csv")
+
+
+def test_hmm_job_writes_fits_labels_and_matrix(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="tidemark-test-hmm-")
+    written = regimes.run_regimes_hmm(spark, sf0001, f"{out}/hmm")
+    fits = spark.read.parquet(written["fits"]).toPandas()
+    assert set(fits["seed"]) == set(range(42, 52))
+    labelled = spark.read.parquet(written["regimes"]).toPandas()
+    assert len(labelled) == regimes.regimes_hmm(spark, sf0001).count()
+    matrix = spark.read.parquet(f"{out}/hmm/liquidity_regimes_hmm_transition").toPandas()
+    assert (matrix.groupby("panel").size() == 9).all()
+    assert np.allclose(matrix.groupby(["panel", "from_regime"])["p"].sum(), 1.0)
+    assert os.path.isdir(f"{out}/hmm/liquidity_regimes_hmm.csv")
