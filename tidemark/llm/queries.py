@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import pivot_index, simhash_dedup, vector_dedup
+from tidemark.llm import mixing, packing, pivot_index, sharding, simhash_dedup, vector_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,19 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash_dedup.near_duplicates(table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight shards of nearly equal bytes for all documents."""
+    found = sharding.shards(table(spark, tables_dir, "documents"), n=8)
+    return found.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the weighted mix of all sources takes from every document."""
+    return mixing.taken_words(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 1024 tokens."""
+    return packing.packed_texts(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
