@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, pivot_index, sharding, simhash_dedup, vector_dedup
+from tidemark.llm import mixing, packing, pivot_index, sharding, simhash_dedup, toxicity, vector_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 1024 tokens."""
     return packing.packed_texts(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; one fifth of the documents is held out of fitting."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = toxicity.score(docs, toxicity.fit(docs, labels.filter(~held_out)))
+    return found.select(F.col("id").alias("doc_id"), "score").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
