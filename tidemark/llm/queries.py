@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, pivot_index, sharding, simhash_dedup, toxicity, vector_dedup
+from tidemark.llm import mixing, packing, passage_dedup, pivot_index, seating_lm, sharding, simhash_dedup, toxicity, vector_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     found = toxicity.score(docs, toxicity.fit(docs, labels.filter(~held_out)))
     return found.select(F.col("id").alias("doc_id"), "score").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; one fifth of the documents is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    found = seating_lm.score_texts(table(spark, tables_dir, "documents"), ~held_out).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document has."""
+    found = passage_dedup.without_repeats(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
