@@ -248,3 +248,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_surroundings, SNIPPETS)
     spans = found.repartition(slots, "gram").sortWithinPartitions("gram").mapInArrow(_compare, "block int, id long, from long, to long")
     return texts.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(_keep, "id long, n_bytes long, removed array<struct<from:bigint,to:bigint>>, kept binary")
+
+
+def with_first_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated passages cut out of the texts; characters cut in two go whole.
+
+    Rows of which nothing but white space is left are dropped, rows that had nothing to cut stay.
+    """
+    found = without_repeats(docs, id_col, text_col).select(F.col("id").alias("_id"), (F.size("removed") > 0).alias("_cut"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_kept"))
+    joined = docs.drop(text_col).join(found, docs[id_col] == found["_id"]).filter(~F.col("_cut") | (F.trim(F.regexp_replace("_kept", r"\s+", " ")) != ""))
+    return joined.select(*(F.col("_kept").alias(c) if c == text_col else docs[c] for c in docs.columns))

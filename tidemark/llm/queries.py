@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import mixing, packing, passage_dedup, pivot_index, seating_lm, sharding, simhash_dedup, toxicity, vector_dedup
@@ -12,6 +12,16 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def fold(id_col: str) -> Column:
+    """One of five folds of the rows, by their id."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5
+
+
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels without the fold that is held out for toxicity."""
+    return table(spark, tables_dir, "labels").filter(fold("doc_id") != 0)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, by cosine."""
     vectors = table(spark, tables_dir, "embeddings")
@@ -48,15 +58,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; one fifth of the documents is held out of fitting."""
-    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    found = toxicity.score(docs, toxicity.fit(docs, labels.filter(~held_out)))
-    return found.select(F.col("id").alias("doc_id"), "score").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    docs = table(spark, tables_dir, "documents")
+    found = toxicity.score(docs, toxicity.fit(docs, training_labels(spark, tables_dir))).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document; one fifth of the documents is held out of training."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    held_out = fold("doc_id") == 1
     found = seating_lm.score_texts(table(spark, tables_dir, "documents"), ~held_out).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

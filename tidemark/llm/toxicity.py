@@ -153,20 +153,41 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return model.first()
 
 
+def _scores(model, column: pa.Array) -> np.ndarray:
+    patterns, weights = np.array(model["patterns"]), np.array(model["weights"])
+    keep = np.zeros(1 << TABLE_BITS, dtype=bool)
+    keep[patterns] = True
+    out = np.full(len(column), model["bias"])
+    for first, last, rows, found, counts in pattern_counts(column, keep):
+        values = unit_values(rows, counts, last - first)
+        out[first:last] += np.bincount(rows, weights[np.searchsorted(patterns, found)] * values, last - first)
+    return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
+
+
 def score(docs: DataFrame, model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns id and score (0 to 1, higher for toxic) for every whole text; null texts are empty."""
+    """Columns id and score (0 to 1, higher for toxic) for every whole text; null texts are empty.
+
+    Without a model, because a class had no labelled text, every score is 0.
+    """
     if model is None:
-        return docs.select(F.col(id_col).alias("id"), F.lit(0.0).alias("score"))
-    patterns, weights, bias = np.array(model["patterns"]), np.array(model["weights"]), model["bias"]
+        return docs.select(F.col(id_col).cast("long").alias("id"), F.lit(0.0).alias("score"))
+    model = model.asDict()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep = np.zeros(1 << TABLE_BITS, dtype=bool)
-        keep[patterns] = True
         for batch in batches:
-            out = np.full(batch.num_rows, bias)
-            for first, last, rows, found, counts in pattern_counts(batch.column(1), keep):
-                values = unit_values(rows, counts, last - first)
-                out[first:last] += np.bincount(rows, weights[np.searchsorted(patterns, found)] * values, last - first)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(out, -30, 30))))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(model, batch.column(1)))], ["id", "score"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(run, "id long, score double")
+
+
+def clean_texts(docs: DataFrame, model, text_col: str = "text", most: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``most``, with all their columns and without a shuffle."""
+    if model is None:
+        return docs
+    model, at = model.asDict(), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model, batch.column(at)) < most))
+
+    return docs.mapInArrow(run, docs.schema)
