@@ -45,7 +45,7 @@ def token_hashes(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
 class Counter:
     """Counts of 64-bit keys, merged when many have come together."""
 
-    def __init__(self, limit: int = 4_000_000):
+    def __init__(self, limit: int = 1_500_000):
         self.limit, self.keys, self.counts, self.held = limit, [], [], 0
 
     def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

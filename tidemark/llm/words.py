@@ -1,7 +1,7 @@
 """Whole texts as byte arrays inside a task: chunks, word spans and word hashes.
 
 A word is a maximal run of bytes other than ASCII white space, with A-Z in lower case.
-Texts are handled a few megabytes at a time, so a task's memory does not depend on how
+Texts are handled about a megabyte at a time, so a task's memory does not depend on how
 many rows an Arrow batch holds; only a single longer text makes a longer chunk.
 """
 
@@ -21,7 +21,7 @@ STEP = 0x9E3779B97F4A7C15
 BYTE_CODE = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
-def text_chunks(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, row after the last, bytes, row offsets) for runs of rows of about ``limit`` bytes.
 
     Null texts are empty.
@@ -68,7 +68,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running sums from which ``span_hashes`` reads the hash of any span."""
-    size = 1 << max(22, int(len(data)).bit_length())
+    size = 1 << max(20, int(len(data)).bit_length())
     up, _ = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODE[data] * up[: len(data)], out=sums[1:])
@@ -77,7 +77,7 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes give equal hashes wherever they stand."""
-    size = 1 << max(22, int(len(sums) - 1).bit_length())
+    size = 1 << max(20, int(len(sums) - 1).bit_length())
     _, down = _powers(size)
     h = (sums[ends] - sums[starts]) * down[starts]
     h ^= h >> np.uint64(32)
