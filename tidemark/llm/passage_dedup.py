@@ -123,7 +123,8 @@ def _surroundings(texts: pa.Table, answers: pa.Table) -> pa.Table:
 
     ``start`` is where the bytes begin in the document; the sampled offset is ``low`` bytes
     further, and the strings it stands for begin in the first ``high`` + 1 bytes.  Copies with
-    a larger id than the block's first are already known to go: their bytes are null.
+    a larger id than the block's first are already known to go: they are joined into spans
+    whose bytes are null.
     """
     texts = texts.sort_by("id")
     ids, block = texts.column("id").to_numpy(), texts.column("block")[0].as_py() if len(texts) else 0
@@ -145,9 +146,18 @@ def _surroundings(texts: pa.Table, answers: pa.Table) -> pa.Table:
         begin = np.array([offsets[0] for _, _, offsets in chunks])[sample["chunk"]]
         doc_start = np.concatenate([offsets[:-1] for _, _, offsets in chunks])[sample["row"]] - begin
         out = {"gram": sample["gram"].view(np.int64), "id": own, "start": sample["low"] - doc_start, "low": sample["at"] - sample["low"], "high": sample["high"] - sample["low"]}
-        first = own == least[same]
-        for chunk, low, high, post in zip(sample["chunk"].tolist(), sample["low"].tolist(), sample["high"].tolist(), first.tolist()):
-            values.append(chunks[chunk][1][low : high + LENGTH].tobytes() if post else None)
+        first = np.flatnonzero(own == least[same])
+        settled = np.flatnonzero(own != least[same])
+        known = {k: v[settled] for k, v in out.items()}
+        end = known["start"] + known["high"] + LENGTH
+        new = np.flatnonzero(np.r_[True, (known["id"][1:] != known["id"][:-1]) | (known["start"][1:] > end[:-1])]) if len(settled) else settled
+        begin, last = known["start"][new], end[np.append(new[1:], len(end)) - 1] if len(new) else end
+        # joined spans need no bucket of their own, so they are dealt out by document
+        known = {"gram": known["id"][new], "id": known["id"][new], "start": begin, "low": np.zeros_like(begin), "high": last - begin - LENGTH}
+        for chunk, low, high in zip(sample["chunk"][first].tolist(), sample["low"][first].tolist(), sample["high"][first].tolist()):
+            values.append(chunks[chunk][1][low : high + LENGTH].tobytes())
+        values += [None] * len(new)
+        out = {k: np.concatenate([v[first].astype(np.int64), known[k].astype(np.int64)]) for k, v in out.items()}
     n = len(values)
     return pa.table({
         "gram": pa.array(out["gram"], pa.int64()), "id": pa.array(out["id"], pa.int64()), "block": pa.array(np.full(n, block, np.int32)), "start": pa.array(out["start"], pa.int64()),
