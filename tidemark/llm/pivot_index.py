@@ -104,7 +104,7 @@ def nearest_vectors(
 
     The pivots are a fixed sample of ``pivots`` rows, whatever the table's size; every row is
     indexed.  Vectors that are null, zero or not finite take no part, nor do rows without an
-    id or with another length than the pivots'.  Equal cosines go to the smaller id.  With
+    id or with another length than most of the sample's.  Equal cosines go to the smaller id.  With
     fewer than k other rows, all are returned.
     """
     spark = vectors.sparkSession
@@ -118,7 +118,8 @@ def nearest_vectors(
     sample = [r["vec"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()]
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dims = len(sample[0])
+    lengths = [len(x) for x in sample]
+    dims = max(sorted(set(lengths)), key=lengths.count)
     chosen = unit_rows(pa.array([x for x in sample if len(x) == dims]))
     n_blocks = -(-rows.count() // block)
     same = F.size("vec") == dims

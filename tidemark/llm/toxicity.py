@@ -106,7 +106,7 @@ def _fit(shares: dict[int, float]):
                     np.add.at(seen[y], patterns[own[first + rows] == y], 1)
         n = np.bincount(labels, minlength=2)
         share = (seen + 0.5) / (n[:, None] + 1)
-        gain = np.where(seen[1] >= LEAST_TEXTS, np.log(share[1] / share[0]) * (share[1] - share[0]), 0)
+        gain = np.where((seen[1] >= LEAST_TEXTS) & (share[1] > 2 * share[0]), np.log(share[1] / share[0]) * (share[1] - share[0]), 0)
         ranked = np.argsort(-gain, kind="stable")[:PATTERNS]
         words = pa.array([*INSULTS])
         lexicon = np.unique(np.concatenate([p for _, _, _, p, _ in pattern_counts(words)]))
