@@ -106,3 +106,33 @@ def test_batch_jobs_write_their_outputs(spark, sf0001):
     # The appended full-load batches reproduce the same store through the current-state rules.
     via_bronze = store.current_observations(ingest_plans.stored_with_bronze(spark, sf0001, f"{run}/full")).select(*ingest.STORE_COLUMNS).toPandas()
     assert not frames_match(via_bronze, got_full, keys=["panel", "series_id", "date"])
+
+
+def _loads(spark, store):
+    return {r["load"]: r["count"] for r in spark.read.parquet(f"{store}/bronze").groupBy("load").count().collect()}
+
+
+def test_loads_keep_each_other_and_a_rerun_changes_nothing(spark, sf0001, tmp_path):
+    store_dir = str(tmp_path / "store")
+    ingest_plans.run_full_ingest(spark, sf0001, store_dir)
+    full = _loads(spark, store_dir)
+    ingest_plans.run_incremental_ingest(spark, sf0001, store_dir)
+    both = _loads(spark, store_dir)
+    assert full and sum(full.values()) > 0 and full.items() < both.items()
+    logs = [spark.read.parquet(f"{store_dir}/{t}").count() for t in ("manifest", "quarantine", "current")]
+    ingest_plans.run_incremental_ingest(spark, sf0001, store_dir)
+    assert _loads(spark, store_dir) == both
+    assert logs == [spark.read.parquet(f"{store_dir}/{t}").count() for t in ("manifest", "quarantine", "current")]
+
+
+def test_stream_keeps_replies_that_landed_at_once(spark, sf0001, tmp_path):
+    # Made-up replies with one landing time, in two files and so in two micro-batches.
+    at = dt.datetime(2030, 1, 1, tzinfo=UTC)
+    body = '{"observations": [{"date": "2029-12-0%d", "value": "7"}]}'
+    for n in (1, 2):
+        row = [(900 + n, "made-up", "FRED", "WALCL", None, None, None, at, 200, body % n)]
+        spark.createDataFrame(row, tables.LANDED_PAYLOADS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in/landed_payloads.parquet"))
+    for name in ("observations", "catalog_entries"):
+        os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"in/{name}.parquet")
+    bronze = streams.run_ingest_stream(spark, str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "progress"), max_files_per_trigger=1)
+    assert sorted(r.date.day for r in spark.read.parquet(bronze).collect()) == [1, 2]

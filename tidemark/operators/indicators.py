@@ -164,8 +164,8 @@ def _features_on_joined(joined: DataFrame) -> DataFrame:
         ]
     for w in WINDOWS:
         specs += [
-            FrameStat(f"netliq_pct{w}", "net_liquidity_usa_millions", w, "pct"),
-            FrameStat(f"gcb_pct{w}", "global_cb_assets_usd_millions", w, "pct"),
+            FrameStat(f"netliq_pct{w}", "net_liquidity_usa_millions", w, "varied_pct"),
+            FrameStat(f"gcb_pct{w}", "global_cb_assets_usd_millions", w, "varied_pct"),
         ]
     return add_frame_stats(changes, ["panel"], specs, prepartitioned=True)
 

@@ -51,24 +51,19 @@ def snapshot_marks(obs: DataFrame) -> DataFrame:
     return obs.filter(F.col("is_snapshot")).groupBy(*SERIES).agg(F.max("batch_id").alias("snapshot_batch"))
 
 
-def live_rows(obs: DataFrame) -> DataFrame:
-    """Valid rows of each series from its latest full load onward."""
-    marks = snapshot_marks(obs)
-    return (
-        clean_observations(obs)
-        .join(marks, SERIES, "left")
-        .filter(F.col("snapshot_batch").isNull() | (F.col("batch_id") >= F.col("snapshot_batch")))
-        .drop("snapshot_batch")
-    )
-
-
 def current_observations(obs: DataFrame) -> DataFrame:
     """Current state: one value per (panel, series_id, date), honouring full loads.
 
     Among rows of the latest full load and later batches, the row with the largest
     (batch_id, position) wins.  The result does not depend on row order or repeats.
+
+    The history is reduced to each date's latest row before it meets the marks: a date is
+    gone exactly if its latest row is older than the full load, and a series that was
+    delivered again and again never crosses the network whole.
     """
-    won = keep_last(live_rows(obs), SERIES_DATE, ["source", "value", "batch_id"])
+    won = keep_last(clean_observations(obs), SERIES_DATE, ["source", "value", "batch_id"])
+    won = won.join(snapshot_marks(obs), SERIES, "left")
+    won = won.filter(F.col("snapshot_batch").isNull() | (F.col("batch_id") >= F.col("snapshot_batch")))
     return won.select("panel", "series_id", "source", "date", "value", "batch_id")
 
 

@@ -95,10 +95,10 @@ WITH feat AS (
     CASE WHEN count(global_cb_assets_usd_millions) OVER w252 = 252 AND max(global_cb_assets_usd_millions) OVER w252 > min(global_cb_assets_usd_millions) OVER w252 THEN (global_cb_assets_usd_millions - avg(global_cb_assets_usd_millions) OVER w252) / stddev_pop(global_cb_assets_usd_millions) OVER w252 END AS gcb_z252,
     CASE WHEN count(net_liquidity_usa_millions_d1) OVER w252 = 252 AND max(net_liquidity_usa_millions_d1) OVER w252 > min(net_liquidity_usa_millions_d1) OVER w252 THEN (net_liquidity_usa_millions_d1 - avg(net_liquidity_usa_millions_d1) OVER w252) / stddev_pop(net_liquidity_usa_millions_d1) OVER w252 END AS netliq_d1_z252,
     CASE WHEN count(global_cb_assets_usd_d1) OVER w252 = 252 AND max(global_cb_assets_usd_d1) OVER w252 > min(global_cb_assets_usd_d1) OVER w252 THEN (global_cb_assets_usd_d1 - avg(global_cb_assets_usd_d1) OVER w252) / stddev_pop(global_cb_assets_usd_d1) OVER w252 END AS gcb_d1_z252,
-    CASE WHEN count(net_liquidity_usa_millions) OVER w90 = 90 THEN (len(list_filter(list(net_liquidity_usa_millions) OVER w90, lambda x: x < net_liquidity_usa_millions)) + (len(list_filter(list(net_liquidity_usa_millions) OVER w90, lambda x: x = net_liquidity_usa_millions)) + 1) / 2.0) / 90 END AS netliq_pct90,
-    CASE WHEN count(global_cb_assets_usd_millions) OVER w90 = 90 THEN (len(list_filter(list(global_cb_assets_usd_millions) OVER w90, lambda x: x < global_cb_assets_usd_millions)) + (len(list_filter(list(global_cb_assets_usd_millions) OVER w90, lambda x: x = global_cb_assets_usd_millions)) + 1) / 2.0) / 90 END AS gcb_pct90,
-    CASE WHEN count(net_liquidity_usa_millions) OVER w252 = 252 THEN (len(list_filter(list(net_liquidity_usa_millions) OVER w252, lambda x: x < net_liquidity_usa_millions)) + (len(list_filter(list(net_liquidity_usa_millions) OVER w252, lambda x: x = net_liquidity_usa_millions)) + 1) / 2.0) / 252 END AS netliq_pct252,
-    CASE WHEN count(global_cb_assets_usd_millions) OVER w252 = 252 THEN (len(list_filter(list(global_cb_assets_usd_millions) OVER w252, lambda x: x < global_cb_assets_usd_millions)) + (len(list_filter(list(global_cb_assets_usd_millions) OVER w252, lambda x: x = global_cb_assets_usd_millions)) + 1) / 2.0) / 252 END AS gcb_pct252
+    CASE WHEN count(net_liquidity_usa_millions) OVER w90 = 90 AND max(net_liquidity_usa_millions) OVER w90 > min(net_liquidity_usa_millions) OVER w90 THEN (len(list_filter(list(net_liquidity_usa_millions) OVER w90, lambda x: x < net_liquidity_usa_millions)) + (len(list_filter(list(net_liquidity_usa_millions) OVER w90, lambda x: x = net_liquidity_usa_millions)) + 1) / 2.0) / 90 END AS netliq_pct90,
+    CASE WHEN count(global_cb_assets_usd_millions) OVER w90 = 90 AND max(global_cb_assets_usd_millions) OVER w90 > min(global_cb_assets_usd_millions) OVER w90 THEN (len(list_filter(list(global_cb_assets_usd_millions) OVER w90, lambda x: x < global_cb_assets_usd_millions)) + (len(list_filter(list(global_cb_assets_usd_millions) OVER w90, lambda x: x = global_cb_assets_usd_millions)) + 1) / 2.0) / 90 END AS gcb_pct90,
+    CASE WHEN count(net_liquidity_usa_millions) OVER w252 = 252 AND max(net_liquidity_usa_millions) OVER w252 > min(net_liquidity_usa_millions) OVER w252 THEN (len(list_filter(list(net_liquidity_usa_millions) OVER w252, lambda x: x < net_liquidity_usa_millions)) + (len(list_filter(list(net_liquidity_usa_millions) OVER w252, lambda x: x = net_liquidity_usa_millions)) + 1) / 2.0) / 252 END AS netliq_pct252,
+    CASE WHEN count(global_cb_assets_usd_millions) OVER w252 = 252 AND max(global_cb_assets_usd_millions) OVER w252 > min(global_cb_assets_usd_millions) OVER w252 THEN (len(list_filter(list(global_cb_assets_usd_millions) OVER w252, lambda x: x < global_cb_assets_usd_millions)) + (len(list_filter(list(global_cb_assets_usd_millions) OVER w252, lambda x: x = global_cb_assets_usd_millions)) + 1) / 2.0) / 252 END AS gcb_pct252
   FROM j
   WINDOW w AS (PARTITION BY panel ORDER BY date),
          w90 AS (PARTITION BY panel ORDER BY date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW),

@@ -24,6 +24,7 @@ def local_session(cores: int = 8, app: str = "tidemark", shuffle_partitions: int
         .config("spark.driver.memory", os.environ.get("TIDEMARK_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
+    spark.conf.set("tidemark.scan.partitions", str(2 * cores))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

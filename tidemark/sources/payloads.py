@@ -298,10 +298,10 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
     """Replies that decode to nothing, each with the first reason that applies."""
     p = with_parsed_body(payloads)
     n = decoded_count(F.col("doc"), F.col("provider"), F.col("status"))
-    is_object = F.col("doc").isNotNull() & F.ltrim(F.col("body")).startswith("{")
+    is_object = F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{")
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
-        .when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), F.lit("no_body"))
+        .when(F.col("body").isNull() | ~F.col("body").rlike(r"\S"), F.lit("no_body"))
         .when(~is_object, F.lit("bad_json"))
         .when(~F.coalesce(F.col("provider").isin(*SUPPORTED_SOURCES), F.lit(False)), F.lit("unsupported_source"))
         .otherwise(F.lit("no_rows"))
@@ -328,13 +328,13 @@ def parse_periods(payloads: DataFrame) -> DataFrame:
 def payload_duplicates(payloads: DataFrame) -> DataFrame:
     """Replies landed more than once with identical content, per (panel, provider, dataset, key).
 
-    Content is compared by a 64-bit hash of the body; ``payload_ids`` lists every copy in
+    Content is compared by the body's SHA-256; ``payload_ids`` lists every copy in
     landing order and ``first_landed_at`` / ``last_landed_at`` bound them.  A copy decodes
     to the same rows, so it never changes the store, but it inflates delivered counts.
     """
     keyed = payloads.filter(F.col("body").isNotNull()).select(
         "payload_id", "panel", provider(F.col("source")).alias("source"), "dataset", "series_key", "landed_at",
-        F.xxhash64("body").alias("body_hash"),
+        F.sha2("body", 256).alias("body_hash"),
     )
     groups = keyed.groupBy("panel", "source", "dataset", "series_key", "body_hash").agg(
         F.count(F.lit(1)).alias("n_copies"),

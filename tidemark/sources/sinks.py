@@ -24,12 +24,7 @@ def append_rows(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_partition(df: DataFrame, path: str, partition_col: str) -> str:
-    """Write the given partitions of ``path`` and replace only those (a retry rewrites its own batch)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def write_load(df: DataFrame, path: str, load: str) -> str:
+    """Write the rows of one load to a folder of its own under ``path``; other loads stay as they are."""
+    df.write.mode("overwrite").parquet(f"{path}/load={load}")
     return path

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+SCAN_PARTITIONS = "tidemark.scan.partitions"
+
 OBSERVATIONS = T.StructType(
     [
         T.StructField("obs_id", T.LongType()),
@@ -89,17 +91,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spread a table that scans into fewer partitions than there are task slots.
+    """Spread the rows over ``tidemark.scan.partitions`` tasks, if the session sets that.
 
-    A table stored as one large file is read by one task, which would then run every
-    row-level step (JSON decoding, partial aggregation) alone.  Tables stored as many
-    files already scan in parallel and are returned unchanged, so this costs nothing at
-    scale.
+    It is meant for tables stored as one file, which a single task would read and decode.
+    ``local_session`` sets it; without it tables are used as they scan, whatever their size.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots * 2)
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,11 +122,3 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
     if missing:
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
     return df
-
-
-def scan_series(spark: SparkSession, path: str, series_ids=None) -> DataFrame:
-    """Read a stored series table and check that it has ``date`` and ``value``."""
-    df = require_columns(spark.read.parquet(path), ["date", "value"], path)
-    if series_ids is not None and "series_id" in df.columns:
-        df = df.filter(df["series_id"].isin(list(series_ids)))
-    return df

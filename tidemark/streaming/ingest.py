@@ -1,9 +1,9 @@
 """Structured Streaming over landed replies and stored batches.
 
-* ``run_ingest_stream`` decodes each new reply, appends it as its own bronze batch,
+* ``run_ingest_stream`` decodes each new reply, appends it to the micro-batch's bronze folder,
   quarantines replies that decode to nothing and logs manifest rows, micro-batch by
-  micro-batch.  Every write is keyed by what it contains (reply batch folders, epoch
-  folders) and overwrites only itself, so replaying a micro-batch after a restart
+  micro-batch.  Every write is keyed by what it contains (one folder per stream and
+  micro-batch) and overwrites only itself, so replaying a micro-batch after a restart
   rewrites identical files.  The stream keeps its progress in a checkpoint folder and
   resumes from it.  No event-time watermark is used: revisions of old dates are data.
 * ``run_stream_high_water_mark`` maintains the latest valid date and the number of
@@ -17,6 +17,7 @@ by watching its folder with a file-name filter.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,10 +69,12 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str, store_dir: str, chec
         )
     )
 
+    stream = f"stream-{zlib.crc32(checkpoint_dir.rstrip('/').encode()):08x}"
+
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         decoded = payloads.decode_all(batch).persist()
         bronze = ingest.bronze_batches(decoded, batch_base, obs_base, snapshot=False)
-        sinks.write_partition(bronze.withColumn("batch", F.col("batch_id")), bronze_path, "batch")
+        sinks.write_load(bronze, bronze_path, f"{stream}-{epoch_id}")
         payloads.payload_rejects(batch).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
         appended = spark.read.schema(tables.OBSERVATIONS).parquet(bronze_path).select(
             "panel", "source", "series_id", "date", "value", "batch_id", "position", "is_snapshot"
@@ -134,9 +137,12 @@ def run_stream_high_water_mark(spark: SparkSession, observations_path: str, out_
 
 def run_stream_manifest(spark: SparkSession, payloads_path: str, out_path: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None) -> str:
-    """Arrival statistics per (panel, provider, dataset), maintained as replies land."""
+    """Arrival statistics per (panel, provider, dataset), maintained as replies land.
+
+    A reply lands once and the checkpoint covers replays, so the state is one row per group.
+    """
     landed = stream_source(spark, payloads_path, tables.LANDED_PAYLOADS, max_files_per_trigger)
-    parsed = payloads.with_parsed_body(landed).dropDuplicates(["payload_id"])
+    parsed = payloads.with_parsed_body(landed)
     n_rows = payloads.decoded_count(F.col("doc"), F.col("provider"), F.col("status"))
     stats = parsed.select(
         "panel", F.col("provider").alias("source"), "dataset", "landed_at",
