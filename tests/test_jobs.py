@@ -86,3 +86,14 @@ def test_hmm_job_writes_fits_labels_and_matrix(spark, sf0001):
     assert (matrix.groupby("panel").size() == 9).all()
     assert np.allclose(matrix.groupby(["panel", "from_regime"])["p"].sum(), 1.0)
     assert os.path.isdir(f"{out}/hmm/liquidity_regimes_hmm.csv")
+
+
+def test_spell_drivers_add_up(spark, sf0001):
+    found = regimes.spell_drivers(spark, sf0001).toPandas()
+    spells = regimes.regime_spells(spark, sf0001).toPandas()
+    assert len(found) == len(spells) > 0
+    assert np.allclose(found["from_assets"] + found["from_reverse_repo"] + found["from_treasury"], found["net_change"])
+    net = indicators.net_liquidity(spark, sf0001).toPandas().set_index(["panel", "date"])["net_liquidity_usa_millions"]
+    for panel, own in spells.groupby("panel"):
+        whole = net[panel, own["spell_end"].max()] - net[panel, own["spell_start"].min()]
+        assert np.isclose(found.loc[found["panel"] == panel, "net_change"].sum(), whole)

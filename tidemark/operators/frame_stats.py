@@ -60,12 +60,10 @@ def trailing(x: np.ndarray, w: int, stat: str) -> np.ndarray:
         std = f.std(axis=1)
         spread = f.max(axis=1) > f.min(axis=1)
         val = np.where(spread, (c - f.mean(axis=1)) / np.where(spread, std, 1.0), np.nan)
-    elif stat in ("pct", "varied_pct"):  # the second has no rank in a constant frame
+    elif stat == "pct":
         below = (f < c[:, None]).sum(axis=1)
         equal = (f == c[:, None]).sum(axis=1)
         val = (below + (equal + 1) / 2.0) / w
-        if stat == "varied_pct":
-            val = np.where(equal < w, val, np.nan)
     else:
         raise ValueError(f"unknown statistic {stat!r}")
     idx = np.nonzero(full)[0] + (w - 1)

@@ -181,3 +181,18 @@ def regime_durations(spells: DataFrame, keys=KEYS) -> DataFrame:
         F.avg("n_rows").alias("mean_rows"),
         F.max("n_rows").alias("max_rows"),
     )
+
+
+def spell_drivers(spells: DataFrame, net: DataFrame) -> DataFrame:
+    """What moved net liquidity in each spell, from the end of the panel's spell before it.
+
+    ``net`` has the rescaled inputs per date.  A panel's first spell is measured from its own
+    start, so the changes of all spells add up to the change over the whole history.
+    """
+    before = F.lag("spell_end").over(Window.partitionBy("panel").orderBy("spell_start"))
+    parts = {"from_assets": F.col("WALCL"), "from_reverse_repo": -F.col("RRPONTSYD"), "from_treasury": -F.col("WTREGEN"), "net_change": F.col("net_liquidity_usa_millions")}
+    levels = net.select("panel", "date", F.struct(*[c.alias(name) for name, c in parts.items()]).alias("level"))
+    base = levels.select("panel", F.col("date").alias("base_date"), F.col("level").alias("base"))
+    end = levels.select("panel", F.col("date").alias("spell_end"), F.col("level").alias("last"))
+    moved = spells.withColumn("base_date", F.coalesce(before, "spell_start")).join(base, ["panel", "base_date"]).join(end, ["panel", "spell_end"])
+    return moved.select("panel", "spell_start", "spell_end", "regime", *[(F.col(f"last.{c}") - F.col(f"base.{c}")).alias(c) for c in parts])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import gmm, hmm, model_math, regimes
 from tidemark.operators.regimes import GMM_FEATURES, HMM_FEATURES, scaled_name
-from tidemark.plans.indicators import liquidity_features
+from tidemark.plans.indicators import liquidity_features, net_liquidity
 from tidemark.session import cut_lineage
 
 
@@ -96,6 +96,10 @@ def regime_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regimes.regime_spells(_ordered(spark, tables_dir))
 
 
+def spell_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regimes.spell_drivers(regime_spells(spark, tables_dir), net_liquidity(spark, tables_dir))
+
+
 def regime_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regimes.regime_breadth(_ordered(spark, tables_dir))
 
