@@ -210,10 +210,11 @@ def pack(cut: DataFrame, length: int = LENGTH) -> DataFrame:
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     while n := left.count():
         sets = -(-n // SET_PIECES)
+        tasks = min(slots, sets * ISLANDS)  # a late level has few sets
         state = left.groupBy(F.pmod(F.xxhash64("id", "piece", "start", F.lit(level)), F.lit(sets)).alias("set")).agg(F.sort_array(F.collect_list(F.struct("id", "piece", "start", "length"))).alias("items"))
         state = state.select("set", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), "items", F.expr("cast(array() as array<array<bigint>>)").alias("guests"))
         for epoch in range(EPOCHS):
-            state = state.repartition(slots, "set", "island").mapInPandas(_epoch(length, epoch), f"set long, island int, items {item}, best array<bigint>")
+            state = state.repartition(tasks).mapInPandas(_epoch(length, epoch), f"set long, island int, items {item}, best array<bigint>")
             state = cut_lineage(state)
             if epoch < EPOCHS - 1:
                 moved = state.select("set", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.col("best").alias("guest"))
@@ -221,7 +222,7 @@ def pack(cut: DataFrame, length: int = LENGTH) -> DataFrame:
         used = F.array_max("best")
         best = state.groupBy("set").agg(F.min_by(F.struct("items", "best"), F.struct(used, "island")).alias("b")).select("set", F.explode(F.arrays_zip("b.items", "b.best")).alias("x"))
         packed = best.select("x.items.*", (F.lit(level << 56) + F.col("set") * (1 << 16) + F.col("x.best")).alias("sequence_id"))
-        packed = cut_lineage(packed)
+        packed = cut_lineage(packed.coalesce(tasks))
         sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("filled"), F.sort_array(F.collect_list(F.struct("id", "piece", "start", "length"))).alias("items"))
         last = sets == 1
         done = sequences if last else sequences.filter(F.col("filled") > length - LOOSE)
@@ -230,7 +231,7 @@ def pack(cut: DataFrame, length: int = LENGTH) -> DataFrame:
         placed.append(done)
         if last:
             break
-        left, level = cut_lineage(sequences.filter(F.col("filled") <= length - LOOSE).select(F.explode("items").alias("i")).select("i.*")), level + 1
+        left, level = cut_lineage(sequences.filter(F.col("filled") <= length - LOOSE).select(F.explode("items").alias("i")).select("i.*").coalesce(tasks)), level + 1
     out = placed[0]
     for more in placed[1:]:
         out = out.unionAll(more)
