@@ -145,6 +145,13 @@ def test_packing_ids_and_places(docs, texts, none):
     assert packing.packed_texts(none, folder).count() == 0
 
 
+def test_packing_ends_when_nothing_fits_together(docs):
+    n = 2 * packing.SET_PIECES + 100
+    cut = docs.sparkSession.range(n).selectExpr("id", "0L piece", "0L start", "600L length")
+    rows = packing.pack(cut).collect()
+    assert len(rows) == len({r.sequence_id for r in rows}) == n and {r.offset for r in rows} == {0}
+
+
 def test_shards_are_even_and_keep_copies_together(docs, none):
     rows = sharding.shards(docs, n=3).collect()
     sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(3)]

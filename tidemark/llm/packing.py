@@ -4,7 +4,9 @@ Pieces are dealt into sets of a few thousand.  Several islands evolve packings o
 A crossover takes well-filled sequences whole from one parent into the other, removes the
 sequences there that hold the same pieces, and puts the pieces this displaces where they
 fit best.  Between epochs the best packing of each island migrates to the next one.  The
-loosely filled sequences of all sets then form the next, much smaller level.
+loosely filled sequences of all sets then form the next, much smaller level.  The last
+level is the one that fits into a single set, or that leaves most of its pieces loose:
+then sizes do not match, and dealing them anew would not help.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ END_ID = 2
 SET_PIECES = 4096
 ISLANDS, EPOCHS, POPULATION, CROSSOVERS = 2, 2, 4, 12
 LOOSE = 8  # free tokens from which a sequence is packed again in the next level
+SHRINK = 0.75  # a level that leaves a larger share of its pieces loose is the last
 CACHED_WORDS = 400_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_GAP = re.compile(r" (?=\S)")
@@ -208,7 +211,8 @@ def pack(cut: DataFrame, length: int = LENGTH) -> DataFrame:
     placed, left, level = [full], cut.filter(F.col("length") < length).select("id", "piece", "start", "length"), 0
     item = "array<struct<id:bigint,piece:bigint,start:bigint,length:bigint>>"
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    while n := left.count():
+    n = left.count()
+    while n:
         sets = -(-n // SET_PIECES)
         tasks = min(slots, sets * ISLANDS)  # a late level has few sets
         state = left.groupBy(F.pmod(F.xxhash64("id", "piece", "start", F.lit(level)), F.lit(sets)).alias("set")).agg(F.sort_array(F.collect_list(F.struct("id", "piece", "start", "length"))).alias("items"))
@@ -224,14 +228,17 @@ def pack(cut: DataFrame, length: int = LENGTH) -> DataFrame:
         packed = best.select("x.items.*", (F.lit(level << 56) + F.col("set") * (1 << 16) + F.col("x.best")).alias("sequence_id"))
         packed = cut_lineage(packed.coalesce(tasks))
         sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("filled"), F.sort_array(F.collect_list(F.struct("id", "piece", "start", "length"))).alias("items"))
-        last = sets == 1
+        if sets > 1:
+            left = cut_lineage(sequences.filter(F.col("filled") <= length - LOOSE).select(F.explode("items").alias("i")).select("i.*").coalesce(tasks))
+            loose = left.count()
+        last = sets == 1 or loose > SHRINK * n
         done = sequences if last else sequences.filter(F.col("filled") > length - LOOSE)
         done = done.select("sequence_id", F.posexplode("items").alias("n", "i"), "items").select(
             "i.id", "i.piece", "i.start", "sequence_id", F.aggregate(F.slice("items", 1, F.col("n")), F.lit(0).cast("long"), lambda total, x: total + x["length"]).alias("offset"))
         placed.append(done)
         if last:
             break
-        left, level = cut_lineage(sequences.filter(F.col("filled") <= length - LOOSE).select(F.explode("items").alias("i")).select("i.*").coalesce(tasks)), level + 1
+        n, level = loose, level + 1
     out = placed[0]
     for more in placed[1:]:
         out = out.unionAll(more)
