@@ -72,6 +72,7 @@ def shards(
     points = rows.groupBy(*key).agg(F.sum("size").alias("weight"), F.min(F.log2("size") / 32).alias("by_length"), F.min("lang").alias("by_lang"), F.min("source").alias("by_source"))
     points = cut_lineage(points.withColumn("tie", F.shiftrightunsigned(F.xxhash64(*key), 64 - TIE_BITS)).withColumn("cell", F.lit(0).cast("long")))
 
+    # tables of cells have a row for each shard at most, so they are small enough to broadcast
     leaves, spark = {0: (0, n)}, docs.sparkSession
     while any(k > 1 for _, k in leaves.values()):
         spread = [F.max(d) - F.min(d) for d in DIMENSIONS]
@@ -84,14 +85,14 @@ def shards(
         # texts with many copies come first, so that the cut falls among light ones
         light = (F.col("weight") <= leaf / 500).cast("long")
         place = F.least(F.floor(value * 2 ** (KEY_BITS - TIE_BITS - 1)), F.lit(2 ** (KEY_BITS - TIE_BITS - 1) - 1))
-        ranked = points.join(widest, "cell", "left").withColumn("key", F.shiftleft(light, KEY_BITS - 1) + F.shiftleft(place, TIE_BITS) + F.col("tie"))
+        ranked = points.join(F.broadcast(widest), "cell", "left").withColumn("key", F.shiftleft(light, KEY_BITS - 1) + F.shiftleft(place, TIE_BITS) + F.col("tie"))
         ranked = cut_lineage(ranked)
         _cuts(ranked, cells)
         cuts = spark.createDataFrame([(c, x["cut"]) for c, x in cells.items()], "cell long, cut long")
         side = F.coalesce((F.col("key") >= F.col("cut")).cast("long"), F.lit(0))
-        points = ranked.join(cuts, "cell", "left").withColumn("cell", F.col("cell") * 2 + side).drop("key", "cut", "widest")
+        points = ranked.join(F.broadcast(cuts), "cell", "left").withColumn("cell", F.col("cell") * 2 + side).drop("key", "cut", "widest")
         leaves = {2 * c + s: x for c, (first, k) in leaves.items() for s, x in enumerate([(first, max(1, k // 2)), (first + k // 2, k - k // 2)][: 1 + (k > 1)])}
     numbers = spark.createDataFrame([(c, first) for c, (first, _) in leaves.items()], "cell long, shard int")
-    dealt = points.join(numbers, "cell").select(*key, "shard")
+    dealt = points.join(F.broadcast(numbers), "cell").select(*key, "shard")
     dealt = cut_lineage(rows.join(dealt, key).select("id", "size", "text_crc32", "shard"))
     return running_start(dealt, ["shard"], "id", F.lit(1), "slot")
