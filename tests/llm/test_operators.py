@@ -161,6 +161,15 @@ def test_shards_are_even_and_keep_copies_together(docs, none):
     assert sharding.shards(none, n=3).count() == 0
 
 
+def test_shards_hold_all_rows_of_frequent_and_rare_texts(spark):
+    # 600 copies fit in half a shard, 2500 do not
+    copy = "CASE WHEN id < 600 THEN 'often' WHEN id < 3100 THEN 'most' ELSE concat('text ', id) END"
+    rows = sharding.shards(spark.range(7000).selectExpr("id doc_id", f"{copy} text", "'en' lang", "'a' source"), n=4).collect()
+    sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(4)]
+    assert sorted(r.id for r in rows) == list(range(7000)) and max(sizes) < 1.05 * min(sizes)
+    assert len({r.shard for r in rows if r.id < 600}) == 1 < len({r.shard for r in rows if 600 <= r.id < 3100})
+
+
 def test_mix_meets_targets(docs, none):
     assert mixing.targets([10, 10, 1000]) == [30.0, 30.0, 960.0]
     rows = mixing.taken_words(docs, block_words=8).collect()

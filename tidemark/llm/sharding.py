@@ -16,6 +16,7 @@ from tidemark.session import cut_lineage
 
 ROUND_BITS, KEY_BITS, TIE_BITS = 12, 60, 40
 EXACT = 1e-5
+MOST_COPIED = 1000  # a text with more than this part of all rows is joined by broadcast
 DIMENSIONS = ("by_length", "by_lang", "by_source")
 
 
@@ -62,14 +63,18 @@ def shards(
         (F.crc32(F.coalesce(F.col(lang_col).cast("string"), F.lit("")).cast("binary")) / 2**32).alias("lang"), (F.crc32(F.coalesce(F.col(source_col).cast("string"), F.lit("")).cast("binary")) / 2**32).alias("source"),
     )
     rows = cut_lineage(rows)
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total, count = rows.agg(F.sum("size"), F.count("*")).first()
+    total = total or 0
     n = n or max(1, -(-total // target_bytes))
     leaf = max(1.0, total / n)
-    copies = rows.groupBy("hash", "text_crc32").agg(F.sum("size").alias("all"))
-    split = copies.filter(F.col("all") > leaf / 2).select("hash", "text_crc32", F.ceil(F.col("all") / leaf * 16).alias("parts"))
-    rows = rows.join(split, ["hash", "text_crc32"], "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
+    copies = rows.groupBy("hash", "text_crc32").agg(F.sum("size").alias("all"), F.count("*").alias("n"))
+    # texts that hold so much are at most 2 n + MOST_COPIED, so they and their parts are broadcast
+    heavy = F.col("all") > leaf / 2
+    frequent = copies.filter(heavy | (F.col("n") > count / MOST_COPIED)).select("hash", "text_crc32", F.when(heavy, F.ceil(F.col("all") / leaf * 64)).otherwise(1).alias("parts"))
+    rows = rows.join(F.broadcast(frequent), ["hash", "text_crc32"], "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
+    rows = rows.withColumn("frequent", F.col("parts").isNotNull())
     key = ["hash", "text_crc32", "part"]
-    points = rows.groupBy(*key).agg(F.sum("size").alias("weight"), F.min(F.log2("size") / 32).alias("by_length"), F.min("lang").alias("by_lang"), F.min("source").alias("by_source"))
+    points = rows.groupBy(*key).agg(F.sum("size").alias("weight"), F.max("frequent").alias("frequent"), F.min(F.log2("size") / 32).alias("by_length"), F.min("lang").alias("by_lang"), F.min("source").alias("by_source"))
     points = cut_lineage(points.withColumn("tie", F.shiftrightunsigned(F.xxhash64(*key), 64 - TIE_BITS)).withColumn("cell", F.lit(0).cast("long")))
 
     # tables of cells have a row for each shard at most, so they are small enough to broadcast
@@ -82,8 +87,9 @@ def shards(
             break
         widest = spark.createDataFrame([(c, x["widest"]) for c, x in cells.items()], "cell long, widest int")
         value = F.element_at(F.array(*DIMENSIONS), F.col("widest") + 1)
-        # texts with many copies come first, so that the cut falls among light ones
+        # heavy points come first and by falling weight, so that the cut falls at a light one
         light = (F.col("weight") <= leaf / 500).cast("long")
+        value = F.when(light == 1, value).otherwise(1 - F.log2("weight") / 64)
         place = F.least(F.floor(value * 2 ** (KEY_BITS - TIE_BITS - 1)), F.lit(2 ** (KEY_BITS - TIE_BITS - 1) - 1))
         ranked = points.join(F.broadcast(widest), "cell", "left").withColumn("key", F.shiftleft(light, KEY_BITS - 1) + F.shiftleft(place, TIE_BITS) + F.col("tie"))
         ranked = cut_lineage(ranked)
@@ -93,6 +99,8 @@ def shards(
         points = ranked.join(F.broadcast(cuts), "cell", "left").withColumn("cell", F.col("cell") * 2 + side).drop("key", "cut", "widest")
         leaves = {2 * c + s: x for c, (first, k) in leaves.items() for s, x in enumerate([(first, max(1, k // 2)), (first + k // 2, k - k // 2)][: 1 + (k > 1)])}
     numbers = spark.createDataFrame([(c, first) for c, (first, _) in leaves.items()], "cell long, shard int")
-    dealt = points.join(F.broadcast(numbers), "cell").select(*key, "shard")
-    dealt = cut_lineage(rows.join(dealt, key).select("id", "size", "text_crc32", "shard"))
+    places = points.join(F.broadcast(numbers), "cell").select(*key, "shard", "frequent")
+    few = rows.filter("not frequent").join(places.filter("not frequent").drop("frequent"), key)
+    many = rows.filter("frequent").join(F.broadcast(places.filter("frequent").drop("frequent")), key)
+    dealt = cut_lineage(few.unionByName(many).select("id", "size", "text_crc32", "shard"))
     return running_start(dealt, ["shard"], "id", F.lit(1), "slot")
