@@ -74,6 +74,16 @@ def test_passages_match_brute_force(docs, texts, none):
     assert passage_dedup.without_repeats(none).count() == 0
 
 
+def test_short_texts_have_a_cover_sample_of_their_own(spark):
+    for n in range(61):
+        data = np.arange(n, dtype=np.uint8)
+        found = passage_dedup.sampled(data, np.array([0, n]))
+        covered = [s for low, high in zip(found["low"], found["high"]) for s in range(low, high + 1)]
+        assert covered == list(range(n - 49)), n
+    one = spark.createDataFrame([(7, "x" * 32)], "doc_id long, text string")
+    assert [(r.id, bytes(r.kept)) for r in passage_dedup.without_repeats(one).collect()] == [(7, b"x" * 32)]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Made-up vectors: random ones, near and exact copies, and unusable ones."""

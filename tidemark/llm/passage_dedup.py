@@ -45,9 +45,10 @@ def sampled(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     grams, window, reach = low, LENGTH - GRAM + 1, 1
     while reach < window and len(low):
         step = min(reach, window - reach)
-        later = low[step:] < low[: len(low) - step]
-        at = np.where(later, at[step:], at[: len(at) - step])
-        low = np.minimum(low[step:], low[: len(low) - step])
+        end = max(0, len(low) - step)  # nothing is left if all texts together are shorter than a string
+        later = low[step:] < low[:end]
+        at = np.where(later, at[step:], at[:end])
+        low = np.minimum(low[step:], low[:end])
         reach += step
     rows = np.repeat(np.arange(len(offsets) - 1), np.maximum(0, np.diff(offsets) - LENGTH + 1))
     before = np.cumsum(np.maximum(0, np.diff(offsets) - LENGTH + 1)) - np.maximum(0, np.diff(offsets) - LENGTH + 1)
