@@ -130,12 +130,27 @@ def test_language_model_counts_and_probabilities(docs, texts, none):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in set(trained) for w in t), len(trained))
         base = sum(np.log10((trained.count(w) + 0.5) / (len(trained) + 0.5 * (len(set(trained)) + 1))) for w in t)
         assert abs(r.base_score - base) < 1e-6 and r.score < 0
-    model, _ = seating_lm.fit(docs)
-    total = model["own"].sum(axis=1) + model["back"] * model["parent"].sum()
-    assert np.allclose(total[: len(model["common"])], 1, atol=1e-5)
+    model, words, pairs = seating_lm.fit(docs)
+    words, own = {r.word: r for r in words.collect()}, {}
+    for r in pairs.collect():
+        own[r.context] = own.get(r.context, 0) + (r.n - seating_lm.DISCOUNT * r.tables) / (seating_lm.STRENGTH + words[r.context].n)
+    parent = sum(r.p for r in words.values()) + model["unknown"]
+    assert own.keys() == words.keys() and np.allclose([own[w] + r.back * parent for w, r in words.items()], 1, atol=1e-5)
     assert seating_lm.score_texts(none, none["doc_id"] > 0).count() == 0
 
 
+@pytest.mark.parametrize("part_tokens", [seating_lm.PART_TOKENS, 500])
+def test_language_model_learns_pairs_of_rare_words(spark, monkeypatch, part_tokens):
+    # Made-up words: 6000 pairs "a<i> b<i>", each seen three times; the last two texts have equally frequent words.
+    monkeypatch.setattr(seating_lm, "PART_TOKENS", part_tokens)
+    rows = [(i, f"a{i % 6000} b{i % 6000}") for i in range(18000)] + [(18000, "a5999 b5999"), (18001, "a5999 b5998")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.id: r.score for r in seating_lm.score_texts(df, df["doc_id"] < 18000).filter("id >= 18000").collect()}
+    assert found[18000] > found[18001] + 2
+    _, _, pairs = seating_lm.fit(df.filter("doc_id < 18000"))
+    assert pairs.count() == 6000 * 3 and pairs.agg({"n": "sum"}).first()[0] == 18000 * 3
+
+
 def test_packing_ids_and_places(docs, texts, none):
     from tokenizers import Tokenizer
 

@@ -1,11 +1,12 @@
 """Word language model: a hierarchical Pitman-Yor process with sampled seating.
 
 The restaurant of a context (the word before) serves the words that follow it, and all of
-them share one parent restaurant, whose customers are their tables.  The most frequent words
-have restaurants and dishes of their own.  All others share one of each, "a rare word", and a
-further restaurant says which rare word it is; its base gives the same chance to every rare
-word and to one unknown word.  So every token of the training texts is seated, while the
-restaurants' table stays of bounded size and can be sent to all tasks.
+them share one parent restaurant, whose customers are their tables.  Below it every word of
+the training texts and one unknown word have the same chance.  Every pair of words is a dish.
+
+Pairs and words are kept as distributed tables.  The pairs of a very frequent context are
+split by word into parts that are seated apart, each given the tables of the others.  A pair
+that was seen once has one table, so only the others are seated.
 
 Seats are sampled by Gibbs sweeps.  Probabilities are averaged over the later sweeps.
 """
@@ -13,6 +14,7 @@ Seats are sampled by Gibbs sweeps.  Probabilities are averaged over the later sw
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.links import key_runs
 from tidemark.llm.words import LOWER, prefix_sums, span_hashes, text_chunks, word_spans
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, work_root
 
-COMMON_WORDS = 4095
+PART_TOKENS = 1 << 18
 DISCOUNT, STRENGTH = 0.7, 1.0
 SWEEPS, KEPT_SWEEPS, ROUNDS = 8, 4, 3
 BLOCK_TOKENS = 4_000_000
@@ -74,47 +76,70 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(*found)
 
 
-def word_classes(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Number of each token among the sorted common words; their count for a rare word."""
-    if not len(common):
-        return np.zeros(len(tokens), np.int64)
-    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-    return np.where(common[at] == tokens, at, len(common))
+def contexts_of(tokens: np.ndarray) -> np.ndarray:
+    """The token before each one; a text begins after the end of another."""
+    return np.concatenate([[END], tokens[:-1]])
 
 
-def contexts_of(classes: np.ndarray, end: int) -> np.ndarray:
-    """The class before each token; a text begins after the end of another."""
-    return np.concatenate([[end], classes[:-1]])
+def pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    h = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(29))
 
 
-def _count_pairs(common: np.ndarray, end: int):
-    width = len(common) + 1
+def _count_pairs(often: np.ndarray, parts: np.ndarray):
+    """Count pairs; those of the contexts ``often`` (sorted) are split by word, all others have part -1."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter()
-        out = lambda keys, n: pa.RecordBatch.from_arrays([pa.array((keys // width).astype(np.int32)), pa.array((keys % width).astype(np.int32)), pa.array(n)], ["context", "word", "n"])
         for batch in batches:
-            for _, _, tokens, _ in token_hashes(batch.column("text")):
-                classes = word_classes(tokens, common)
-                for found in counter.add(contexts_of(classes, end) * width + classes):
-                    yield out(*found)
-        for found in counter.flush():
-            yield out(*found)
+            held: list[np.ndarray] = []
+            for _, last, tokens, _ in token_hashes(batch.column("text")):
+                held.append(tokens)
+                if last < batch.num_rows and sum(map(len, held)) < 2_000_000:
+                    continue
+                word = np.concatenate(held)
+                held, context = [], contexts_of(word)
+                _, at, n = np.unique(pair_hashes(context, word), return_index=True, return_counts=True)
+                context, word, part = context[at], word[at], np.full(len(at), -1, np.int64)
+                if len(often):
+                    near = np.minimum(np.searchsorted(often, context), len(often) - 1)
+                    split = often[near] == context
+                    part[split] = word[split] % parts[near[split]]
+                yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(part.astype(np.int32)), pa.array(word.view(np.int64)), pa.array(n)], ["context", "part", "word", "n"])
 
     return run
 
 
-def seat(room: np.ndarray, customers: np.ndarray, base: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _rooms(table: pa.Table) -> np.ndarray:
+    """Number of the restaurant, or part of one, of each row of a sorted table."""
+    context, part = table.column("context").to_numpy(), table.column("part").to_numpy()
+    return np.cumsum(np.r_[False, (context[1:] != context[:-1]) | (part[1:] != part[:-1])])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up sorted counts of equal pairs; ``alone`` is how many pairs of the room were seen once."""
+    for table in key_runs(batches, ["context", "part"]):
+        room, word = _rooms(table), table.column("word").to_numpy()
+        first = np.flatnonzero(np.r_[True, (room[1:] != room[:-1]) | (word[1:] != word[:-1])])
+        n, room = np.add.reduceat(table.column("n").to_numpy(), first), room[first]
+        alone = np.bincount(room, n == 1)[room].astype(np.int64)
+        columns = [pa.array(table.column(c).to_numpy()[first]) for c in ("context", "part", "word")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(n), pa.array(alone)], ["context", "part", "word", "n", "alone"])
+
+
+def seat(room: np.ndarray, customers: np.ndarray, base: np.ndarray, rng: np.random.Generator, outside: np.ndarray | int = 0, alike: np.ndarray | int = 1) -> np.ndarray:
     """Average number of tables of each dish over the kept sweeps.
 
-    ``room`` numbers the restaurant of each dish.  In a sweep the customers of a dish leave
+    ``room`` numbers the restaurant of each dish, which has ``outside`` more tables of dishes
+    that are not given; each given dish stands for ``alike`` dishes.  In a sweep the customers of a dish leave
     and take seats again one after another, given the tables that all other dishes had after
     the last sweep: at a table of the dish by its size less the discount, or at a new one by
     the parent's probability of the dish.  Customers come in groups that double in size.
     """
     tables, total = np.minimum(customers, 1).astype(np.float64), np.zeros(len(customers))
     for sweep in range(SWEEPS):
-        others = np.bincount(room, tables)[room] - tables
+        others = outside + np.bincount(room, alike * tables)[room] - tables
         seated, tables = np.minimum(customers, 1), np.minimum(customers, 1).astype(np.float64)
         todo = np.flatnonzero(seated < customers)
         while len(todo):
@@ -128,109 +153,166 @@ def seat(room: np.ndarray, customers: np.ndarray, base: np.ndarray, rng: np.rand
     return total / KEPT_SWEEPS
 
 
-def predictive(customers: np.ndarray, tables: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """Probability of every dish of one restaurant."""
-    back = STRENGTH + DISCOUNT * tables.sum()
-    return (customers - DISCOUNT * tables + back * base) / (STRENGTH + customers.sum())
-
+def _seat_contexts(elsewhere: dict[tuple[int, int], float], turn: int):
+    """Seat all pairs, given the tables that the other parts of a split context had."""
 
-def _seat_contexts(parent: np.ndarray, turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in key_runs(batches, ["context"]):
-            context, word, n = (table.column(c).to_numpy() for c in ("context", "word", "n"))
-            room = np.unique(context, return_inverse=True)[1]
-            tables = seat(room, n, parent[word], np.random.default_rng([turn, int(context[0])]))
-            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(word), pa.array(n), pa.array(tables)], ["context", "word", "n", "tables"])
+        for table in key_runs(batches, ["context", "part"]):
+            room, (n, alone, base) = _rooms(table), (table.column(c).to_numpy() for c in ("n", "alone", "p"))
+            first = np.flatnonzero(np.r_[True, room[1:] != room[:-1]])
+            keys = zip(*(table.column(c).to_numpy()[first].tolist() for c in ("context", "part")))
+            others = np.array([elsewhere.get(k, 0) if k[1] >= 0 else 0 for k in keys])
+            seed = [turn, *(int(table.column(c)[0].as_py()) % (1 << 64) for c in ("context", "part"))]
+            tables = seat(room, n, base, np.random.default_rng(seed), alone + others[room])
+            yield pa.RecordBatch.from_arrays([*(table.column(c).combine_chunks() for c in ("context", "part", "word", "n", "alone")), pa.array(tables)], ["context", "part", "word", "n", "alone", "tables"])
 
     return run
 
 
-def fit(texts: DataFrame, text_col: str = "text") -> tuple[dict, DataFrame]:
-    """Fit on all ``texts``: the model of the common words, and the count of every word (word, n)."""
+def _elsewhere(seated: DataFrame) -> dict[tuple[int, int], float]:
+    """For each part of a split context: the tables in its other parts."""
+    own = {(r["context"], r["part"]): r["tables"] for r in seated.filter("part >= 0").groupBy("context", "part").agg(F.sum("tables").alias("tables")).collect()}
+    total: dict[int, float] = {}
+    for (context, _), tables in own.items():
+        total[context] = total.get(context, 0) + tables
+    return {k: total[k[0]] - tables for k, tables in own.items()}
+
+
+def _parent(served: DataFrame, words: int) -> tuple[DataFrame, float]:
+    """Probability of every word (word, p) in the parent restaurant, and that of the unknown word.
+
+    ``served`` has tables of words in contexts.  Words with equally many are alike there, so
+    up to 16 of them are seated and their mean holds for all.
+    """
+    dishes = cut_lineage(served.groupBy("word").agg(F.round(F.sum("tables")).cast("long").alias("customers")))
+    found = sorted((r["customers"], r["count"]) for r in dishes.groupBy("customers").count().collect())  # fewer rows than the root of twice the tokens
+    customers, alike = np.array(found, np.int64).reshape(-1, 2).T
+    taken, base = np.minimum(alike, 16), 1 / (words + 1)
+    each = np.repeat(np.arange(len(found)), taken)
+    tables = seat(np.zeros(len(each), np.int64), customers[each], np.full(len(each), base), np.random.default_rng(1), alike=(alike / taken)[each])
+    tables = np.bincount(each, tables, len(found)) / taken
+    below, back = STRENGTH + float(customers @ alike), (STRENGTH + DISCOUNT * float(tables @ alike)) * base
+    p = (customers - DISCOUNT * tables + back) / below
+    chances = dishes.sparkSession.createDataFrame(list(zip(customers.tolist(), p.tolist())), "customers long, p double")
+    return dishes.join(F.broadcast(chances), "customers").select("word", "p"), back / below
+
+
+def fit(texts: DataFrame, text_col: str = "text") -> tuple[dict, DataFrame, DataFrame]:
+    """Fit on all ``texts``: totals, words (word, n, p, back) and pairs (context, word, n, tables).
+
+    A word follows a context with probability (n - DISCOUNT * tables) / (STRENGTH + the
+    context's n) + the context's back * the word's p.
+    """
     spark = texts.sparkSession
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.select(F.coalesce(text_col, F.lit("")).alias("text"))
     words = cut_lineage(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    by_count = {r["n"]: r["count"] for r in words.groupBy("n").count().collect()}  # fewer rows than the root of twice the tokens
-    top = words.orderBy(F.desc(F.col("word") == int(END.view(np.int64))), F.desc("n"), "word").limit(COMMON_WORDS).collect()
-    common = np.array([r["word"] for r in top], np.int64).view(np.uint64)
-    order = np.argsort(common)
-    common, counts = common[order], np.array([r["n"] for r in top], np.int64)[order]
-    for n in counts.tolist():
-        by_count[n] -= 1
-    rare_counts = np.array([n for n, k in by_count.items() if k], np.int64)
-    rare_words = np.array([by_count[n] for n in rare_counts.tolist()], np.int64)
-    model = {"common": common, "counts": counts, "tokens": int(counts.sum() + rare_counts @ rare_words), "words": int(len(common) + rare_words.sum()), "end": int(word_classes(np.array([END]), common)[0])}
-
-    width = len(common) + 1
-    pairs = texts.mapInArrow(_count_pairs(common, model["end"]), "context int, word int, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = cut_lineage(pairs.repartition(slots, "context").sortWithinPartitions("context", "word"))
-    uniform, rng = np.full(width, 1 / width), np.random.default_rng(1)
-    parent = (np.append(counts, rare_counts @ rare_words) + 0.5) / (model["tokens"] + 0.5 * width)
+    tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    frequent = words.filter(F.col("n") > PART_TOKENS).collect()
+    often, n = (np.array([r[c] for r in frequent], np.int64) for c in ("word", "n"))
+    order = np.argsort(often.view(np.uint64))
+    parts = (-(-n // PART_TOKENS)).astype(np.uint64)
+
+    counted = texts.mapInArrow(_count_pairs(often.view(np.uint64)[order], parts[order]), "context long, part int, word long, n long")
+    counted = counted.repartition(slots, "context", "part").sortWithinPartitions("context", "part", "word")
+    folder = f"{work_root(spark)}/pairs-{uuid4().hex}"
+    counted.mapInArrow(_add_up, "context long, part int, word long, n long, alone long").write.parquet(folder)
+    pairs = spark.read.parquet(folder).withColumn("tables", F.lit(1.0))
+    once, seated = pairs.filter("n = 1"), pairs.filter("n > 1")
+    once_served = cut_lineage(once.groupBy("word").agg(F.sum("tables").alias("tables")))
+    parent = words.select("word", ((F.col("n") + 0.5) / (tokens + 0.5 * (n_words + 1))).alias("p"))
     for turn in range(ROUNDS):
-        seated = pairs.mapInArrow(_seat_contexts(parent, turn), "context int, word int, n long, tables double")
-        if turn < ROUNDS - 1:
-            tables = np.zeros(width, np.int64)
-            for r in seated.groupBy("word").agg(F.sum("tables").alias("tables")).collect():
-                tables[r["word"]] = round(r["tables"])
-            parent = predictive(tables, seat(np.zeros(width, np.int64), tables, uniform, rng), uniform)
-    found = seated.toArrow()  # at most one row for each pair of common words
-    context, word, n, tables = (found.column(c).to_numpy() for c in ("context", "word", "n", "tables"))
-    below = STRENGTH + np.bincount(context, n, width)
-    own = np.zeros((width, width), np.float32)
-    own[context, word] = (n - DISCOUNT * tables) / below[context]
-    model |= {"parent": parent, "own": own, "back": (STRENGTH + DISCOUNT * np.bincount(context, tables, width)) / below}
-
-    # rare words with equal counts are alike, so one dish is seated for each count
-    unknown = 1 / (rare_words.sum() + 1)
-    each = np.repeat(np.arange(len(rare_counts)), np.minimum(rare_words, 16))
-    mean = np.bincount(each, seat(np.zeros(len(each), np.int64), rare_counts[each], np.full(len(each), unknown), rng), len(rare_counts)) / np.maximum(1, np.bincount(each, minlength=len(rare_counts)))
-    tables = mean * rare_words
-    model |= {"rare_back": (STRENGTH + DISCOUNT * tables.sum()) * unknown, "rare_below": STRENGTH + float(rare_counts @ rare_words), "rare_counts": np.sort(rare_counts), "rare_tables": mean[np.argsort(rare_counts)]}
-    return model, words
-
-
-def _rare_words(common: np.ndarray):
+        elsewhere = _elsewhere(once.unionByName(seated)) if len(often) else {}
+        rooms = seated.drop("tables").join(parent, "word").repartition(slots, "context", "part").sortWithinPartitions("context", "part", "word")
+        seated = cut_lineage(rooms.mapInArrow(_seat_contexts(elsewhere, turn), "context long, part int, word long, n long, alone long, tables double"))
+        parent, unknown = _parent(once_served.unionByName(seated.select("word", "tables")), n_words)
+    pairs = once.unionByName(seated).select("context", "word", "n", "tables")
+    backs = pairs.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
+    back = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
+    words = words.join(parent, "word").join(backs, "word").select("word", "n", "p", back.alias("back"))
+    return {"tokens": tokens, "words": n_words, "unknown": unknown}, cut_lineage(words), pairs
+
+
+def _distinct(texts: pa.Table, keys) -> np.ndarray:
+    """Distinct ``keys`` of all tokens, in order."""
+    found = [np.unique(keys(tokens)) for batch in texts.to_batches() for _, _, tokens, _ in token_hashes(batch.column("text"))]
+    return np.unique(np.concatenate(found))
+
+
+def _text_pairs(tokens: np.ndarray) -> np.ndarray:
+    return pair_hashes(contexts_of(tokens), tokens)
+
+
+def _ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in key_runs(batches, ["block"]):
+        for block in np.unique(table.column("block").to_numpy()):
+            words = _distinct(table.filter(pa.compute.equal(table.column("block"), block)), lambda tokens: tokens)
+            for i in range(0, len(words), 1 << 16):
+                part = words[i : i + (1 << 16)].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), pa.array(part)], ["block", "word"])
+
+
+def _ask_pairs(bits: int):
+    """Post the distinct pairs of a block to their buckets, in order."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, ["block"]):
             for block in np.unique(table.column("block").to_numpy()):
-                found = []
-                for batch in table.filter(pa.compute.equal(table.column("block"), block)).to_batches():
-                    for _, _, tokens, _ in token_hashes(batch.column("text")):
-                        tokens = np.unique(tokens)
-                        found.append(tokens[word_classes(tokens, common) == len(common)])
-                words = np.unique(np.concatenate(found))
-                for i in range(0, len(words), 1 << 16):
-                    part = words[i : i + (1 << 16)].view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), pa.array(part)], ["block", "word"])
+                pairs = _distinct(table.filter(pa.compute.equal(table.column("block"), block)), _text_pairs)
+                cuts = np.searchsorted(pairs >> np.uint64(64 - bits), np.arange((1 << bits) + 1).astype(np.uint64))
+                full = np.flatnonzero(np.diff(cuts))
+                values = [pairs[cuts[b] : cuts[b + 1]].tobytes() for b in full]
+                yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(np.full(len(full), block, np.int32)), pa.array(values, pa.binary())], ["bucket", "block", "pairs"])
 
     return run
 
 
-def _score(shared):
+def _pair_weights(bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, n, tables = (batch.column(c).to_numpy() for c in ("context", "word", "n", "tables"))
+            pairs = pair_hashes(context.view(np.uint64), word.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array((pairs >> np.uint64(64 - bits)).astype(np.int32)), pa.array(pairs.view(np.int64)), pa.array((n - DISCOUNT * tables).astype(np.float32))], ["bucket", "pair", "weight"])
+
+    return run
+
+
+def _answer_pairs(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Customers less discounts of every pair that a block asks for, in the order asked; 0 for a new pair."""
+    pairs, weights = known.column("pair").to_numpy().view(np.uint64), known.column("weight").to_numpy()
+    order = np.argsort(pairs)
+    pairs, weights = np.append(pairs[order], np.uint64(0)), np.append(weights[order], np.float32(0))
+    out = []
+    for x in asked.column("pairs"):
+        wanted = np.frombuffer(x.as_buffer(), np.uint64)
+        at = np.searchsorted(pairs[:-1], wanted)
+        out.append(np.where(pairs[at] == wanted, weights[at], np.float32(0)).tobytes())
+    return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), "weights": pa.array(out, pa.binary())})
+
+
+def _score(model: dict):
     schema = pa.schema([("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        m = shared.value
-        common, rare = m["common"], len(m["common"])
-        words, counts = known.column("word").to_numpy().view(np.uint64), known.column("n").to_numpy()
+        if not len(texts):
+            return schema.empty_table()
+        answers = known.filter(pa.compute.is_valid(known.column("weights"))).sort_by("bucket")
+        known = known.filter(pa.compute.is_null(known.column("weights")))
+        words = known.column("word").to_numpy().view(np.uint64)
         order = np.argsort(words)
-        words, counts = np.append(words[order], np.uint64(0)), np.append(counts[order], 0)
-        below = m["tokens"] + 0.5 * (m["words"] + 1)
+        words, (counts, parent, back) = words[order], (known.column(c).to_numpy()[order] for c in ("n", "p", "back"))
+        pairs, weights = _distinct(texts, _text_pairs), np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in answers.column("weights")])
+        if len(pairs) != len(weights):
+            raise RuntimeError("a block's texts changed between two reads")
+        below = model["tokens"] + 0.5 * (model["words"] + 1)
         out = []
         for batch in texts.to_batches():
             ids = batch.column("id")
             for first, last, tokens, rows in token_hashes(batch.column("text")):
-                classes = word_classes(tokens, common)
-                context = contexts_of(classes, m["end"])
-                seen = np.append(m["counts"], 0)[classes]
-                p = m["own"][context, classes] + m["back"][context] * m["parent"][classes]
-                is_rare = np.flatnonzero(classes == rare)
-                at = np.searchsorted(words[:-1], tokens[is_rare])
-                c = np.where(words[at] == tokens[is_rare], counts[at], 0)
-                seen[is_rare] = c
-                tables = np.append(m["rare_tables"], 0)[np.searchsorted(m["rare_counts"], c)]
-                p[is_rare] *= (np.where(c > 0, c - DISCOUNT * tables, 0) + m["rare_back"]) / m["rare_below"]
+                word, context = np.searchsorted(words, tokens), np.searchsorted(words, contexts_of(tokens))
+                weight = weights[np.searchsorted(pairs, _text_pairs(tokens))]
+                p = weight / (STRENGTH + counts[context]) + back[context] * parent[word]
+                seen = counts[word]
                 total = lambda x: np.bincount(rows, x, last - first)
                 out.append(pa.RecordBatch.from_arrays(
                     [ids.slice(first, last - first), pa.array(total(None)), pa.array(total(seen > 0).astype(np.int64)), pa.array(total(np.log10((seen + 0.5) / below))), pa.array(total(np.log10(p)))], schema=schema))
@@ -246,17 +328,22 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     probability under smoothed word counts) and score (under the model).  Null texts are
     empty and still have their end.  Without training texts all words are unknown.
 
-    Word counts may be larger than any task, so texts are dealt into blocks, each block asks
-    for the counts of its own distinct words, and the answers meet the block's texts again.
+    The tables of words and pairs may be larger than any task, so texts are dealt into blocks,
+    each block asks for its own distinct words and pairs, and the answers meet the block's
+    texts again.
     """
-    model, words = fit(docs.filter(training), text_col)
+    model, words, pairs = fit(docs.filter(training), text_col)
     spark = docs.sparkSession
     blocks = max(1, -(-model["tokens"] // BLOCK_TOKENS))
+    bits = max(6, (model["tokens"] >> 21).bit_length())
     dealt = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("block"))
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = dealt.repartition(max(blocks, slots), "block")  # both uses of the texts share this shuffle
-    asked = dealt.sortWithinPartitions("block").mapInArrow(_rare_words(model["common"]), "block int, word long")
-    known = asked.join(words, "word", "left").select("block", "word", F.coalesce("n", F.lit(0)).alias("n"))
-    shared = spark.sparkContext.broadcast(model)
-    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score(shared), "id long, n_tokens long, n_known long, base_score double, score double")
+    dealt = dealt.repartition(max(blocks, slots), "block")  # all uses of the texts share this shuffle
+    ordered = dealt.sortWithinPartitions("block")
+    asked = ordered.mapInArrow(_ask_words, "block int, word long").join(words, "word", "left")
+    asked = asked.select("block", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("p", F.lit(model["unknown"])).alias("p"), F.coalesce("back", F.lit(1.0)).alias("back"))
+    weights = pairs.mapInArrow(_pair_weights(bits), "bucket int, pair long, weight float")
+    answers = ordered.mapInArrow(_ask_pairs(bits), "bucket int, block int, pairs binary").groupBy("bucket").cogroup(weights.groupBy("bucket")).applyInArrow(_answer_pairs, "block int, bucket int, weights binary")
+    known = asked.unionByName(answers, allowMissingColumns=True)
+    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score(model), "id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("id", "n_tokens", "n_known", F.lit(model["tokens"]).cast("long").alias("train_tokens"), "base_score", "score")
