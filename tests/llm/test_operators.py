@@ -111,6 +111,16 @@ def test_near_duplicate_vectors_match_all_pairs(vectors):
     assert found == {**{i: (near[i].sum(), root[i]) for i in range(300)}, **{i: (0, i) for i in range(300, 306)}}
 
 
+def test_near_duplicates_among_many_similar_vectors(spark):
+    # Made-up vectors of one label with cosines of about 0.9 to each other.
+    x = np.eye(16)[0] + 0.083 * np.random.default_rng(4).standard_normal((3000, 16))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & ~np.eye(3000, dtype=bool)
+    root = local_roots(3000, *np.nonzero(near))
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    assert {r.id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicates(df).collect()} == {i: (near[i].sum(), root[i]) for i in range(3000)}
+
+
 def test_nearest_vectors_recall(vectors):
     rows, df = vectors
     near, df = _cosines(rows), df.filter("vec_id <> 304")

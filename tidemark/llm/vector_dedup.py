@@ -1,10 +1,9 @@
-"""Near-duplicate vectors by sorted passes over random projections.
+"""Near-duplicate vectors by comparing all pairs of a label in blocks.
 
-Each pass gives every vector a string of random projection signs, orders the vectors of a
-label by it, and compares each one with its next neighbours.  Near vectors agree in most
-signs, so some pass brings them together.  Verified pairs of all passes are united into
-components; the links of each vector are then counted exactly inside its component, in
-blocks, so that a very large component is spread over many tasks.
+The vectors of a label are dealt into blocks, and every two blocks meet in a task of their
+own, so no link is missed and a large label is spread over many tasks.  Each task counts the
+links of its vectors and unites them into groups, which are then joined into components.
+The work grows with the square of a label's size.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.links import connected, key_runs, local_roots
 from tidemark.session import cut_lineage
 
-PASSES = 16
-SIGNS = 30
-WINDOW = 48
 BLOCK = 1024
 
 
@@ -38,66 +34,19 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    planes: dict[int, np.ndarray] = {}
-    for whole in batches:
-        for start in range(0, whole.num_rows, 2048):
-            batch = whole.slice(start, 2048)
-            dims = batch.column("dims").to_numpy()
-            for d in np.unique(dims):
-                part = batch.filter(pa.array(dims == d))
-                if d not in planes:
-                    planes[d] = np.random.default_rng(int(d)).standard_normal((int(d), PASSES * SIGNS))
-                signs = (unit_rows(part.column("vec")) @ planes[d] > 0).reshape(-1, PASSES, SIGNS)
-                keys = signs @ (1 << np.arange(SIGNS - 1, -1, -1))
-                for n in range(PASSES):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), n, np.int32)), part.column("label"), part.column("dims"), pa.array(keys[:, n]), part.column("rep"), part.column("vec")],
-                        ["pass", "label", "dims", "key", "rep", "vec"],
-                    )
-
-
-def _neighbours(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            rest = table.slice(max(0, len(table) - WINDOW)).combine_chunks().to_batches()[0]
-            ids, dims = table.column("rep").to_numpy(), table.column("dims").to_numpy()
-            group = np.stack([table.column(c).to_numpy() for c in ("pass", "label", "dims")], axis=1)
-            a, b = [], []
-            for d in np.unique(dims):
-                rows = np.flatnonzero(dims == d)
-                unit = unit_rows(table.column("vec").take(pa.array(rows)).combine_chunks())
-                for step in range(1, min(WINDOW, len(rows) - 1) + 1):
-                    near = np.einsum("ij,ij->i", unit[:-step], unit[step:]) >= least
-                    near &= (group[rows[:-step]] == group[rows[step:]]).all(axis=1)
-                    at = np.flatnonzero(near)
-                    a.append(rows[at])
-                    b.append(rows[at + step])
-            if a and sum(map(len, a)):
-                nodes, at = np.unique(ids[np.concatenate(a + b)], return_inverse=True)
-                root = local_roots(len(nodes), at[: len(at) // 2], at[len(at) // 2 :])
-                joined = np.flatnonzero(root != np.arange(len(nodes)))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(nodes[root[joined]])], ["a", "b"])
-
-    return run
+def _compare(least: float):
+    """Links of each vector within two blocks, and the smallest id that it reaches there."""
 
-
-def _count_links(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in key_runs(batches, ["component_id", "i", "j"]):
-            table = table.combine_chunks()
-            keys = np.stack([table.column(c).to_numpy() for c in ("component_id", "i", "j")], axis=1)
+        for table in key_runs(batches, ["label", "dims", "i", "j"]):
+            keys = np.stack([table.column(c).to_numpy() for c in ("label", "dims", "i", "j")], axis=1)
             own, copies, ids = (table.column(c).to_numpy() for c in ("own", "copies", "rep"))
             cuts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1), True])
-            links = np.zeros(len(table), np.int64)
+            links, roots = np.zeros(len(table), np.int64), ids.copy()
             vectors = table.column("vec").combine_chunks()
             for lo, hi in zip(cuts[:-1], cuts[1:]):
                 unit, block = unit_rows(vectors.slice(lo, hi - lo)), own[lo:hi]
-                _, i, j = keys[lo]
+                _, _, i, j = keys[lo]
                 x, y = np.flatnonzero(block == i), np.flatnonzero(block == j)
                 near = unit[x] @ unit[y].T >= least
                 if i == j:
@@ -105,7 +54,11 @@ def _count_links(least: float):
                 else:
                     links[lo + y] = copies[lo + x] @ near
                 links[lo + x] = near @ copies[lo + y]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["rep", "links"])
+                nodes, at = np.unique(ids[lo:hi], return_inverse=True)
+                a, b = np.nonzero(near)
+                roots[lo:hi] = nodes[local_roots(len(nodes), at[x[a]], at[y[b]])[at]]
+            linked = np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(roots[linked])], ["rep", "links", "root"])
 
     return run
 
@@ -114,26 +67,21 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     """One row per vector: id, n_links (other vectors of its label with cosine >= ``least``), component_id.
 
     Vectors that are null, zero or not finite, and those without a label, link with nothing;
-    vectors of different length never link.  Equal vectors of a label are searched once.
-    A pair may only be missed if no pass brings it, or a chain of links between the two,
-    into one window.
+    vectors of different length never link.  Equal vectors of a label are compared once.
     """
     spark = vectors.sparkSession
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).cast("array<double>").alias("vec"))
     ready = rows.filter(F.col("label").isNotNull() & F.col("id").isNotNull() & usable(F.col("vec")))
     distinct = cut_lineage(ready.groupBy("label", "vec").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first(F.size("vec")).alias("dims")))
-    keyed = distinct.select("label", "dims", "rep", "vec").mapInArrow(_sort_keys, "pass int, label long, dims int, key long, rep long, vec array<double>")
-    ordered = keyed.repartitionByRange(slots, "pass", "label", "dims", "key").sortWithinPartitions("pass", "label", "dims", "key")
-    group = cut_lineage(connected(ordered.mapInArrow(_neighbours(least), "a long, b long")))
-
-    blocks = group.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = distinct.join(group, distinct["rep"] == group["id"]).join(blocks, "component_id")
-    members = members.withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+    blocks = distinct.groupBy("label", "dims").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = distinct.join(blocks, ["label", "dims"]).withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
     pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("component_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "rep", "copies", "vec")
-    pairs = pairs.repartition(slots, "component_id", "i", "j").sortWithinPartitions("component_id", "i", "j")
-    counts = pairs.mapInArrow(_count_links(least), "rep long, links long").groupBy("rep").agg(F.sum("links").alias("links"))
+    pairs = pairs.select("label", "dims", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "rep", "copies", "vec")
+    pairs = pairs.repartition(slots, "label", "dims", "i", "j").sortWithinPartitions("label", "dims", "i", "j")
+    near = cut_lineage(pairs.mapInArrow(_compare(least), "rep long, links long, root long"))
+    group = cut_lineage(connected(near.select(F.col("rep").alias("a"), F.col("root").alias("b"))))
+    counts = near.groupBy("rep").agg(F.sum("links").alias("links"))
 
     found = distinct.join(group, distinct["rep"] == group["id"], "left").join(counts, "rep", "left")
     found = found.select("label", "vec", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "rep").alias("component_id"))
