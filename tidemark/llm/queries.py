@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, passage_dedup, pivot_index, seating_lm, sharding, simhash_dedup, toxicity, vector_dedup
+from tidemark.llm import benchmark_overlap, collocations, merkle_manifest, mixing, packing, passage_dedup, pivot_index, seating_lm, sharding, simhash_dedup, toxicity, vector_dedup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,28 @@ def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = passage_dedup.without_repeats(table(spark, tables_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
     return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle root of all documents and every document's proof, checked on copies whose even half lost its line feeds."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, tables_dir, "documents").select(*fields).withColumn("leaf", merkle_manifest.field_digest(fields))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    docs = docs.withColumn("text", F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    docs = docs.withColumn("claimed", merkle_manifest.field_digest(fields))
+    proved = merkle_manifest.manifest(docs, "leaf", carry=["claimed"])
+    found = proved.withColumn("folded_root", merkle_manifest.folded(F.col("claimed"), F.col("path")))
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(merkle_manifest.siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root", F.expr("folded_root = root").alias("verified"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and those items."""
+    found = benchmark_overlap.benchmark_hits(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    found = found.withColumn("n_hit", n_hit)
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of each language whose words occur together far more often than chance, best first."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
