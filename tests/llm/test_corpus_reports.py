@@ -48,7 +48,7 @@ def plain_collocations(rows, min_count, first, longest=5):
     return {(g, i, p.decode(), -a, x, y, n[g], -s) for g in found for i, (s, a, p, x, y) in enumerate(sorted(found[g])[:first], 1)}
 
 
-@pytest.mark.parametrize("shard_words", [500, 2_000_000])
+@pytest.mark.parametrize("shard_words", [500, 1_000_000])
 def test_collocations_match_plain_counts(docs, made_up, monkeypatch, shard_words):
     monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
     for min_count in (1, 20):

@@ -6,10 +6,11 @@ so a phrase is an interval in both orders, and the words beside the interval's m
 its extensions to the left or to the right, with their counts.  From single words on, phrases
 grow on alternating sides up to the longest length wanted.  Counts are summed across shards.
 
-A phrase can only be frequent if all its words and pairs are.  So the texts are read twice: first
-words and pairs are counted as hashes, then phrases made of frequent pairs only, as texts.  The
-frequent hashes reach the tasks as a bit filter of at most ``FILTER_BITS`` bits.  Beyond about
-a tenth as many frequent pairs it lets more rare phrases through to the final sums; none is lost.
+A phrase can only be frequent if all shorter ones in it are.  So the texts are read three times:
+words and pairs are counted as hashes, then triples made of frequent pairs, and last, as texts,
+phrases made of frequent triples.  The frequent hashes reach the tasks as a bit filter of at most
+``FILTER_BITS`` bits.  Beyond about a tenth as many frequent hashes it lets more rare phrases
+through to the final sums; none is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import LOWER, prefix_sums, span_hashes, text_chunks
 from tidemark.session import cut_lineage
 
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 FILTER_BITS = 1 << 28
 IS_BREAK, IS_BLANK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 IS_BREAK[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
@@ -137,8 +138,11 @@ class PhraseIndex:
     def before(self) -> Side:
         return Side(self.line, self.depth, -1)
 
-    def counts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length from 2: the length, one place where each phrase starts, and its count."""
+    def counts(self, worth=None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 2: the length, one place where each phrase starts, and its count.
+
+        Only phrases for which ``worth(place, length)`` is true are given and grow further.
+        """
         size = np.bincount(self.line)
         low = np.cumsum(size) - size
         size, after, before = size[1:], low[1:], low[1:]
@@ -153,6 +157,8 @@ class PhraseIndex:
             smaller = np.cumsum(count) - count - (np.cumsum(size) - size)[phrase]  # members with smaller codes beside them
             place = side.places[member[at]] - (1 if left else length - 2)
             real = code > 0
+            if worth:
+                real[real] = worth(place[real], length)
             phrase, code, count, smaller, place = phrase[real], code[real], count[real], smaller[real], place[real]
             yield length, place, count
             if length < self.depth:
@@ -166,15 +172,39 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all words and pairs of words, as hashes."""
-    for shard, _ in shards(batches):
-        line, word = line_of(shard.hashes, shard.follows)
-        for _, place, count in PhraseIndex(line, 2).counts():
-            first = word[place]
-            hashes, n = np.unique(shard.hashes, return_counts=True)
-            hashes = np.concatenate([hashes, pair_hashes(shard.hashes[first], shard.hashes[first + 1])])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.concatenate([n, count]))], ["hash", "n"])
+def phrase_hashes(shard: Shard, first: np.ndarray, length: int) -> np.ndarray:
+    hashes = shard.hashes[first]
+    for step in range(1, length):
+        hashes = pair_hashes(hashes, shard.hashes[first + step])
+    return hashes
+
+
+def _count_hashes(length: int, frequent=None):
+    """Counts of phrases of ``length`` words, as hashes; of pairs and single words at first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = lambda hashes, n: pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+        for shard, _ in shards(batches):
+            if frequent is None:
+                yield rows(*np.unique(shard.hashes, return_counts=True))
+            for size, first, count in frequent_phrases(shard, frequent and frequent.value, length):
+                if size == length:
+                    yield rows(phrase_hashes(shard, first, length), count)
+
+    return run
+
+
+def frequent_phrases(shard: Shard, known: HashFilter | None, longest: int, worth=None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, first word and count of the phrases whose pairs are all ``known``."""
+    linked = shard.follows.copy()
+    if known:
+        linked[1:] &= known.has(pair_hashes(shard.hashes[:-1], shard.hashes[1:]))
+    kept = np.flatnonzero(linked | np.append(linked[1:], False))
+    if len(kept):
+        line, word = line_of(shard.hashes[kept], linked[kept])
+        first = kept[word]
+        for length, place, count in PhraseIndex(line, longest).counts(worth and (lambda place, length: worth(first[place], length))):
+            yield length, first[place], count
 
 
 class HashFilter:
@@ -193,7 +223,7 @@ class HashFilter:
 
 
 def _count_phrases(frequent, longest: int):
-    """Counts of frequent words, of phrases made of frequent pairs, and of all words (as the empty phrase)."""
+    """Counts of frequent words, of phrases made of frequent triples, and of all words (as the empty phrase)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
@@ -205,14 +235,10 @@ def _count_phrases(frequent, longest: int):
             _, first, n = np.unique(shard.hashes, return_index=True, return_counts=True)
             often = known.has(shard.hashes[first])
             yield rows(first[often], 1, n[often])
-            linked = shard.follows.copy()
-            linked[1:] &= known.has(pair_hashes(shard.hashes[:-1], shard.hashes[1:]))
-            kept = np.flatnonzero(linked | np.append(linked[1:], False))
-            if not len(kept):
-                continue
-            line, word = line_of(shard.hashes[kept], linked[kept])
-            for length, place, count in PhraseIndex(line, longest).counts():
-                yield rows(kept[word[place]], length, count)
+            triple = np.zeros(len(shard.hashes), dtype=bool)
+            triple[:-2] = known.has(phrase_hashes(shard, np.arange(max(len(triple) - 2, 0)), 3))
+            for length, word, count in frequent_phrases(shard, known, longest, lambda word, length: (length < 3) | triple[word] & triple[word + length - 3]):
+                yield rows(word, length, count)
 
     return run
 
@@ -220,9 +246,12 @@ def _count_phrases(frequent, longest: int):
 def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, longest: int, min_count: int) -> DataFrame:
     """Exact counts (lang, phrase, n) of words and phrases with at least ``min_count``; the empty phrase counts all words."""
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"))
-    hashes = texts.mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent = HashFilter(cut_lineage(hashes.filter(F.col("n") >= min_count).select("hash")), "hash")
-    given = docs.sparkSession.sparkContext.broadcast(frequent)
+    frequent = given = None
+    for length in (2, 3):
+        hashes = texts.mapInArrow(_count_hashes(length, given), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        hashes = cut_lineage(hashes.filter(F.col("n") >= min_count).select("hash"))
+        frequent = hashes if frequent is None else frequent.unionAll(hashes)
+        given = docs.sparkSession.sparkContext.broadcast(HashFilter(frequent, "hash"))
     counts = texts.mapInArrow(_count_phrases(given, longest), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return cut_lineage(counts.filter((F.col("n") >= min_count) | (F.col("phrase") == "")))
 
