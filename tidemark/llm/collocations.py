@@ -222,10 +222,26 @@ class HashFilter:
         return (self.bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
 
 
+def summed(counts: Iterator[pa.RecordBatch], limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Counts of (lang, phrase) from many shards, added up as far as ``limit`` rows go."""
+    held, n_rows = [], 0
+    for batch in counts:
+        held.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= limit:
+            table = pa.Table.from_batches(held).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+            held, n_rows = table.to_batches(), table.num_rows
+            if n_rows >= limit // 2:
+                yield from held
+                held, n_rows = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"]).to_batches()
+
+
 def _count_phrases(frequent, longest: int):
     """Counts of frequent words, of phrases made of frequent triples, and of all words (as the empty phrase)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
         for shard, names in shards(batches):
             lang = lambda word: pa.DictionaryArray.from_arrays(pa.array(shard.lang[word].astype(np.int32)), pa.array(names)).cast(pa.string())
@@ -240,7 +256,7 @@ def _count_phrases(frequent, longest: int):
             for length, word, count in frequent_phrases(shard, known, longest, lambda word, length: (length < 3) | triple[word] & triple[word + length - 3]):
                 yield rows(word, length, count)
 
-    return run
+    return lambda batches: summed(counted(batches))
 
 
 def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, longest: int, min_count: int) -> DataFrame:
