@@ -40,8 +40,14 @@ class FrameStat:
     stat: str
 
 
-def trailing(x: np.ndarray, w: int, stat: str) -> np.ndarray:
-    """One statistic over every trailing frame of ``x`` (NaN marks a missing value)."""
+def trailing(x: np.ndarray, w: int, stat: str, at_once: int = 20_000) -> np.ndarray:
+    """One statistic over every trailing frame of ``x`` (NaN marks a missing value).
+
+    Frames are copied for the arithmetic, ``at_once`` of them at a time.
+    """
+    if len(x) >= at_once + w:
+        parts = [trailing(x[max(at - w + 1, 0) : at + at_once], w, stat, at_once + w)[min(at, w - 1) :] for at in range(0, len(x), at_once)]
+        return np.concatenate(parts)
     out = np.full(len(x), np.nan)
     if len(x) < w:
         return out
@@ -86,18 +92,18 @@ def add_frame_stats(df: DataFrame, keys, specs, order_col: str = "date", block_r
     if block_rows is None:
         schema = T.StructType(list(df.schema.fields) + [T.StructField(s.name, T.DoubleType()) for s in specs])
         source = df if prepartitioned else spread_by_key(df, keys)
-        return source.groupBy(*keys).applyInPandas(_stats_runner(specs, order_col, out_cols, None), schema)
+        return source.groupBy(*keys).applyInPandas(stats_runner(specs, order_col, out_cols, None), schema)
     context = max(s.w for s in specs) - 1
     blocked = row_blocks(df, keys, order_col, block_rows, context, bucket)
     schema = T.StructType(
         list(blocked.schema.fields) + [T.StructField(s.name, T.DoubleType()) for s in specs]
     )
-    runner = _stats_runner(specs, "_row", blocked.columns + [s.name for s in specs], "_context")
+    runner = stats_runner(specs, "_row", blocked.columns + [s.name for s in specs], "_context")
     done = spread_by_key(blocked, keys + ["_block"]).groupBy(*keys, "_block").applyInPandas(runner, schema)
     return done.select(*out_cols)
 
 
-def _stats_runner(specs, order_col, out_cols, context_col):
+def stats_runner(specs, order_col, out_cols, context_col):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_col, kind="mergesort").reset_index(drop=True)
         values = {}

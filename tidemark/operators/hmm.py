@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 
 from tidemark.operators import model_math as M
 from tidemark.operators.align import spread_by_key
-from tidemark.operators.regimes import HMM_FEATURES, N_STATES, scaled_name
+from tidemark.operators.regimes import HMM_FEATURES, N_STATES, RANKING_FEATURES, scaled_name
 
 # Python workers need not have this package installed: ship the kernels and the
 # grouped functions inside the task by pickling these modules by value.
@@ -99,6 +99,61 @@ def infer_fixed(sequences: DataFrame, model=FIXED_MODEL) -> DataFrame:
     return spread_by_key(sequences.select(*cols), ["panel"]).groupBy("panel").applyInPandas(run, INFER_SCHEMA)
 
 
+def _model(row: pd.Series) -> dict:
+    """Model arrays of one parameter row."""
+    return {k: np.array([np.asarray(v, dtype=float) for v in row[k]]) if k != "start_prob" else np.asarray(row[k], dtype=float)
+            for k in ("start_prob", "transmat", "means", "variances")}
+
+
+def filter_with(sequences: DataFrame, params: DataFrame) -> DataFrame:
+    """State probabilities of every row given its panel's rows up to it, with one parameter row per panel."""
+    schema = "panel string, date timestamp, p0 double, p1 double, p2 double"
+
+    def run(pdf: pd.DataFrame, prm: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or prm.empty:
+            return pd.DataFrame(columns=["panel", "date", "p0", "p1", "p2"])
+        pdf, X = _sequence(pdf)
+        start, trans, means, variances = _arrays(_model(prm.iloc[0]))
+        p = M.filtered(M.diag_log_emissions(X, means, variances), start, trans)
+        return pd.DataFrame({"panel": pdf["panel"], "date": pdf["date"], "p0": p[:, 0], "p1": p[:, 1], "p2": p[:, 2]})
+
+    seq = spread_by_key(sequences.select("panel", "date", *SCALED), ["panel"])
+    return seq.groupBy("panel").cogroup(params.groupBy("panel")).applyInPandas(run, schema)
+
+
+def restart_agreement(sequences: DataFrame, fits: DataFrame, eps: float = TRANSITION_EPS) -> DataFrame:
+    """How far the regimes of each panel's restarts agree: panel, n_rows, n_fits, mean_agreement, min_agreement.
+
+    Every usable fit labels the panel's rows by its best path, with states ranked into regimes as
+    in ``state_order``.  Two fits agree on the share of rows that both give the same regime; the
+    mean and the least share over all pairs of fits are returned, NULL with fewer than two fits.
+    """
+    schema = "panel string, n_rows long, n_fits int, mean_agreement double, min_agreement double"
+
+    def regimes_of(X: np.ndarray, ranking: np.ndarray, fit: pd.Series) -> np.ndarray:
+        start, trans, means, variances = _arrays(_model(fit))
+        path = M.viterbi(M.diag_log_emissions(X, means, variances), start, M.smooth_rows(trans, eps))
+        score = [ranking[path == s].mean(axis=0).sum() if (path == s).any() else -np.inf for s in range(N_STATES)]
+        return np.argsort(np.argsort(-np.array(score), kind="stable"))[path]
+
+    def run(pdf: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame(columns=["panel", "n_rows", "n_fits", "mean_agreement", "min_agreement"])
+        pdf, X = _sequence(pdf)
+        ranking = pdf[list(RANKING_FEATURES)].to_numpy(dtype=float)
+        labels = np.array([regimes_of(X, ranking, fit) for _, fit in own.iterrows()])
+        shares = [None, None]
+        if len(labels) > 1:
+            one_hot = (labels[:, :, None] == np.arange(N_STATES)).reshape(len(labels), -1).astype(float)
+            agreement = (one_hot @ one_hot.T)[np.triu_indices(len(labels), 1)] / len(X)
+            shares = [float(agreement.mean()), float(agreement.min())]
+        return pd.DataFrame([[pdf["panel"].iloc[0], len(X), len(labels), *shares]], columns=["panel", "n_rows", "n_fits", "mean_agreement", "min_agreement"])
+
+    seq = spread_by_key(sequences.select("panel", "date", *SCALED, *RANKING_FEATURES), ["panel"])
+    usable = fits.filter("status = 'ok'").select("panel", "start_prob", "transmat", "means", "variances")
+    return seq.groupBy("panel").cogroup(usable.groupBy("panel")).applyInPandas(run, schema)
+
+
 def infer_with(sequences: DataFrame, params: DataFrame) -> DataFrame:
     """As ``infer_fixed`` with one parameter row per panel (start_prob, transmat, means, variances)."""
     cols = ["panel", "date", *SCALED, *HMM_FEATURES]
@@ -106,10 +161,7 @@ def infer_with(sequences: DataFrame, params: DataFrame) -> DataFrame:
     def run(pdf: pd.DataFrame, prm: pd.DataFrame) -> pd.DataFrame:
         if pdf.empty or prm.empty:
             return pd.DataFrame(columns=["panel", "date", "state", "p0", "p1", "p2", "log_likelihood", *HMM_FEATURES])
-        row = prm.iloc[0]
-        model = {k: np.array([np.asarray(v, dtype=float) for v in row[k]]) if k != "start_prob" else np.asarray(row[k], dtype=float)
-                 for k in ("start_prob", "transmat", "means", "variances")}
-        return _infer_frame(pdf, model)
+        return _infer_frame(pdf, _model(prm.iloc[0]))
 
     p = params.select("panel", "start_prob", "transmat", "means", "variances")
     seq = spread_by_key(sequences.select(*cols), ["panel"])

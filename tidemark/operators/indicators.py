@@ -142,18 +142,8 @@ def liquidity_features(net: DataFrame, cba: DataFrame) -> DataFrame:
     return _features_on_joined(joined)
 
 
-def _features_on_joined(joined: DataFrame) -> DataFrame:
-    """Percentage changes and trailing-frame statistics over the joined (panel, date) grid."""
-    win = timeline()
-    netliq = F.col("net_liquidity_usa_millions")
-    gcb = F.col("global_cb_assets_usd_millions")
-    changes = joined.select(
-        "panel", "date", *FEATURE_COLUMNS,
-        pct_change(netliq, DAY_LAG, win).alias("netliq_d1_pct"),
-        pct_change(netliq, WEEK_LAG, win).alias("netliq_w1_pct"),
-        pct_change(gcb, DAY_LAG, win).alias("gcb_d1_pct"),
-        pct_change(gcb, WEEK_LAG, win).alias("gcb_w1_pct"),
-    )
+def frame_stats_wanted() -> list[FrameStat]:
+    """The twelve trailing-frame statistics of the feature table, in column order."""
     specs = []
     for w in WINDOWS:
         specs += [
@@ -167,17 +157,38 @@ def _features_on_joined(joined: DataFrame) -> DataFrame:
             FrameStat(f"netliq_pct{w}", "net_liquidity_usa_millions", w, "pct"),
             FrameStat(f"gcb_pct{w}", "global_cb_assets_usd_millions", w, "pct"),
         ]
-    return add_frame_stats(changes, ["panel"], specs, prepartitioned=True)
+    return specs
+
+
+def percentage_changes(win: Window) -> list[F.Column]:
+    """Changes of both indicators over one and seven rows of ``win``, in column order."""
+    columns = {"netliq": F.col("net_liquidity_usa_millions"), "gcb": F.col("global_cb_assets_usd_millions")}
+    return [pct_change(c, lag, win).alias(f"{name}_{suffix}_pct") for name, c in columns.items() for suffix, lag in (("d1", DAY_LAG), ("w1", WEEK_LAG))]
+
+
+def global_assets() -> F.Column:
+    """Assets of the three central banks in USD millions, from aligned columns named by series."""
+    return (
+        F.col("WALCL")
+        + convert_currency(F.col("ECBASSETSW"), F.col("DEXUSEU"), True)
+        + convert_currency(F.col("JPNASSETS"), F.col("DEXJPUS"), False, JPY_REPORTING_UNIT)
+    )
 
 
-def _lag_on_grid(value: F.Column, position: str, n: int) -> F.Column:
+def _features_on_joined(joined: DataFrame) -> DataFrame:
+    """Percentage changes and trailing-frame statistics over the joined (panel, date) grid."""
+    changes = joined.select("panel", "date", *FEATURE_COLUMNS, *percentage_changes(timeline()))
+    return add_frame_stats(changes, ["panel"], frame_stats_wanted(), prepartitioned=True)
+
+
+def lag_on_grid(value: F.Column, position: str, n: int, key: str = "panel") -> F.Column:
     """``value`` n rows earlier on a sub-grid, read through a running count of its rows.
 
     ``position`` counts the sub-grid rows up to each date, so the sub-grid row n rows
     earlier is the one whose count is n smaller; a RANGE frame on the count finds it and
     ``value`` (NULL off the sub-grid) is taken from that row only.
     """
-    frame = Window.partitionBy("panel").orderBy(position).rangeBetween(-n, -n)
+    frame = Window.partitionBy(key).orderBy(position).rangeBetween(-n, -n)
     return F.first(value, ignorenulls=True).over(frame)
 
 
@@ -212,18 +223,13 @@ def liquidity_features_single_pass(current: DataFrame, multipliers: DataFrame) -
     present = lambda cols: F.lit(True) if not cols else (F.col(cols[0]).isNotNull() & present(cols[1:]))
     in_net = F.col("_net_obs") & present(list(NET_LIQUIDITY_INPUTS))
     in_cba = F.col("_cba_obs") & present(list(CENTRAL_BANK_INPUTS))
-    total = (
-        F.col("WALCL")
-        + convert_currency(F.col("ECBASSETSW"), F.col("DEXUSEU"), True)
-        + convert_currency(F.col("JPNASSETS"), F.col("DEXJPUS"), False, JPY_REPORTING_UNIT)
-    )
     valued = filled.join(factors, "panel", "left").select(
         "panel",
         "date",
         in_net.alias("_in_net"),
         in_cba.alias("_in_cba"),
         F.when(in_net, scaled["WALCL"] - scaled["RRPONTSYD"] - scaled["WTREGEN"]).alias("net_liquidity_usa_millions"),
-        F.when(in_cba, total).alias("global_cb_assets_usd_millions"),
+        F.when(in_cba, global_assets()).alias("global_cb_assets_usd_millions"),
         F.col("DEXUSEU").alias("usd_per_eur"),
         F.col("DEXJPUS").alias("jpy_per_usd"),
     )
@@ -236,10 +242,10 @@ def liquidity_features_single_pass(current: DataFrame, multipliers: DataFrame) -
     gcb = F.col("global_cb_assets_usd_millions")
     differenced = counted.select(
         "*",
-        (net - _lag_on_grid(net, "_net_pos", DAY_LAG)).alias("net_liquidity_usa_millions_d1"),
-        (net - _lag_on_grid(net, "_net_pos", WEEK_LAG)).alias("net_liquidity_usa_millions_w1"),
-        (gcb - _lag_on_grid(gcb, "_cba_pos", DAY_LAG)).alias("global_cb_assets_usd_d1"),
-        (gcb - _lag_on_grid(gcb, "_cba_pos", WEEK_LAG)).alias("global_cb_assets_usd_w1"),
+        (net - lag_on_grid(net, "_net_pos", DAY_LAG)).alias("net_liquidity_usa_millions_d1"),
+        (net - lag_on_grid(net, "_net_pos", WEEK_LAG)).alias("net_liquidity_usa_millions_w1"),
+        (gcb - lag_on_grid(gcb, "_cba_pos", DAY_LAG)).alias("global_cb_assets_usd_d1"),
+        (gcb - lag_on_grid(gcb, "_cba_pos", WEEK_LAG)).alias("global_cb_assets_usd_w1"),
     )
     joined = differenced.filter(F.col("_in_net") & F.col("_in_cba")).select("panel", "date", *FEATURE_COLUMNS)
     return _features_on_joined(joined)

@@ -146,11 +146,10 @@ def _normalise_rows(a: np.ndarray) -> np.ndarray:
     return a / np.where(s > 0, s, 1.0)
 
 
-def forward_backward(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndarray):
-    """Posteriors and pair statistics of a sequence.
+def _forward(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndarray):
+    """(log_likelihood, alpha (T, K), scaled emissions, scaled steps) of a sequence.
 
-    Returns (log_likelihood, gamma (T, K), xi_sum (K, K)) where gamma are per-row state
-    posteriors and xi_sum the expected transition counts.
+    Row t of alpha holds the state probabilities given the rows up to t.
     """
     T, K = log_b.shape
     m = log_b.max(axis=1)
@@ -159,21 +158,35 @@ def forward_backward(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndar
     a0_sum = a0.sum()
     alpha0 = a0 / a0_sum if a0_sum > 0 else a0
     loglik = float(m.sum() + np.log(a0_sum))
-    if T == 1:
-        return loglik, _normalise_rows(alpha0[None, :]), np.zeros((K, K))
-
     steps = transmat[None, :, :] * b[1:, None, :]          # M_t = A diag(b_t), t = 1..T-1
+    if T == 1:
+        return loglik, _normalise_rows(alpha0[None, :]), b, steps
     s = steps.reshape(T - 1, K * K).max(axis=1)
     s = np.where(s > 0, s, 1.0)
     steps = steps / s[:, None, None]
     loglik += float(np.log(s).sum())
 
     fwd, fwd_logs = _prefix_products(steps, newest_left=False)
-    alpha_rest = alpha0[None, :] @ fwd                       # (T-1, 1, K)
-    alpha_rest = alpha_rest[:, 0, :]
-    last = alpha_rest[-1].sum()
-    loglik += float(fwd_logs[-1] + np.log(last))
-    alpha = np.vstack([alpha0[None, :], _normalise_rows(alpha_rest)])
+    alpha_rest = (alpha0[None, :] @ fwd)[:, 0, :]            # (T-1, K)
+    loglik += float(fwd_logs[-1] + np.log(alpha_rest[-1].sum()))
+    return loglik, np.vstack([alpha0[None, :], _normalise_rows(alpha_rest)]), b, steps
+
+
+def filtered(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndarray) -> np.ndarray:
+    """State probabilities of every row given the rows up to it, none later."""
+    return _forward(log_b, startprob, transmat)[1]
+
+
+def forward_backward(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndarray):
+    """Posteriors and pair statistics of a sequence.
+
+    Returns (log_likelihood, gamma (T, K), xi_sum (K, K)) where gamma are per-row state
+    posteriors and xi_sum the expected transition counts.
+    """
+    T, K = log_b.shape
+    loglik, alpha, b, steps = _forward(log_b, startprob, transmat)
+    if T == 1:
+        return loglik, alpha, np.zeros((K, K))
 
     bwd, _ = _prefix_products(steps[::-1], newest_left=True)
     beta_head = _normalise_rows(bwd.sum(axis=2))[::-1]       # beta_t for t = 0..T-2
@@ -188,25 +201,43 @@ def forward_backward(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndar
 
 
 def log_likelihood(X, startprob, transmat, means, variances) -> float:
-    return forward_backward(diag_log_emissions(X, means, variances), startprob, transmat)[0]
+    return _forward(diag_log_emissions(X, means, variances), startprob, transmat)[0]
+
+
+def _best_scores(first: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Score of the best path to every state of every row: (n + 1, K) from (K,) and n steps (n, K, K).
+
+    Steps combine by maximum and sum.  Running combinations are built inside blocks of about
+    sqrt(n) steps, all blocks together, and scores are then carried from block to block.
+    """
+    n, k, _ = steps.shape
+    size = max(1, int(np.sqrt(n)))
+    blocks = -(-n // size)
+    grid = np.full((blocks * size, k, k), -np.inf)
+    grid[:, range(k), range(k)] = 0.0                       # steps that change nothing fill the last block
+    grid[:n] = steps
+    grid = grid.reshape(blocks, size, k, k)
+    for j in range(1, size):
+        grid[:, j] = (grid[:, j - 1, :, :, None] + grid[:, j, None, :, :]).max(axis=2)
+    carried = np.empty((blocks + 1, k))
+    carried[0] = first
+    for i in range(blocks):
+        carried[i + 1] = (carried[i][:, None] + grid[i, -1]).max(axis=0)
+    scores = (carried[:-1, None, :, None] + grid).max(axis=2)
+    return np.vstack([first[None, :], scores.reshape(-1, k)[:n]])
 
 
 def viterbi(log_b: np.ndarray, startprob: np.ndarray, transmat: np.ndarray) -> np.ndarray:
     """Most probable state path (log space)."""
-    T, K = log_b.shape
     with np.errstate(divide="ignore"):
         log_a = np.log(transmat)
-        delta = np.log(startprob) + log_b[0]
-    back = np.zeros((T, K), dtype=np.int64)
-    for t in range(1, T):
-        cand = delta[:, None] + log_a
-        back[t] = cand.argmax(axis=0)
-        delta = cand.max(axis=0) + log_b[t]
-    path = np.empty(T, dtype=np.int64)
-    path[-1] = int(delta.argmax())
-    for t in range(T - 1, 0, -1):
-        path[t - 1] = back[t, path[t]]
-    return path
+        first = np.log(startprob) + log_b[0]
+    scores = _best_scores(first, log_a[None, :, :] + log_b[1:, None, :])
+    back = (scores[:-1, :, None] + log_a[None, :, :]).argmax(axis=1).tolist()
+    path = [int(scores[-1].argmax())]
+    for came_from in reversed(back):
+        path.append(came_from[path[-1]])
+    return np.array(path[::-1], dtype=np.int64)
 
 
 def baum_welch_step(X, params, stats, min_covar: float):

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import align, indicators, reports, store
-from tidemark.sources import metadata, tables
+from tidemark.operators import align, indicators, long_timeline, reports, store
+from tidemark.sources import metadata, sinks, tables
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -65,14 +65,22 @@ def year_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.year_month_matrix(season)
 
 
+def long_timeline_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table of the live readings, a single timeline spread over many tasks."""
+    return long_timeline.long_timeline_features(tables.intraday_readings(spark, tables_dir))
+
+
+def run_long_timeline(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the feature table of the live readings as Parquet and CSV."""
+    return sinks.write_table(long_timeline_features(spark, tables_dir), f"{out_dir.rstrip('/')}/long_timeline_features")
+
+
 def run_indicators(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """Write the indicator tables (Parquet and CSV, in date order) and the unit report.
 
     The feature table is built from the written net-liquidity and central-bank tables,
     which cuts the lineage back to the raw history.
     """
-    from tidemark.sources import sinks
-
     root = out_dir.rstrip("/")
     current, multipliers = _inputs(spark, tables_dir)
     sinks.write_table(metadata.unrecognised_units(multipliers), f"{root}/unrecognised_units")

@@ -67,11 +67,21 @@ CATALOG_ENTRIES = T.StructType(
     ]
 )
 
+INTRADAY_READINGS = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("series_id", T.StringType()),
+        T.StructField("read_at", T.TimestampType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "observations": OBSERVATIONS,
     "landed_payloads": LANDED_PAYLOADS,
     "series_meta": SERIES_META,
     "catalog_entries": CATALOG_ENTRIES,
+    "intraday_readings": INTRADAY_READINGS,
 }
 
 
@@ -116,6 +126,10 @@ def catalog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "catalog_entries")
 
 
+def intraday_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "intraday_readings")
+
+
 def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
     """Fail early, with the missing names, when a table lacks columns a job needs."""
     missing = [c for c in columns if c not in df.columns]
