@@ -80,6 +80,44 @@ def net_liquidity(current: DataFrame, multipliers: DataFrame) -> DataFrame:
     )
 
 
+def liquidity_vintages(newest: DataFrame, net: DataFrame, multipliers: DataFrame) -> DataFrame:
+    """The newest net liquidity that each batch left behind, beside today's value for that date.
+
+    ``newest`` is ``store.newest_by_batch`` over the inputs and ``net`` today's net liquidity.  The
+    newest date on the aligned grid is the latest of the inputs' newest dates, and there every
+    input is carried forward from its own.
+    """
+    factors = multipliers.filter(F.col("series_id").isin(*NET_LIQUIDITY_INPUTS)).groupBy("panel").agg(
+        *[F.max(F.when(F.col("series_id") == s, F.col("multiplier"))).alias(f"_m_{s}") for s in NET_LIQUIDITY_INPUTS]
+    )
+    scaled = newest.join(factors, "panel", "left").select(
+        "panel", "batch_id", "loaded_at",
+        F.greatest(*[F.col(f"{s}.date") for s in NET_LIQUIDITY_INPUTS]).alias("date"),
+        *[(F.col(f"{s}.value") * F.coalesce(F.col(f"_m_{s}"), F.lit(1.0))).alias(s) for s in NET_LIQUIDITY_INPUTS],
+    )
+    then = scaled.dropna(subset=list(NET_LIQUIDITY_INPUTS)).withColumn("then_value", combine_series(NET_LIQUIDITY_INPUTS, (1, -1, -1)))
+    now = net.select("panel", "date", F.col("net_liquidity_usa_millions").alias("now_value"))
+    return then.join(now, ["panel", "date"], "left").select(
+        "panel", "batch_id", "loaded_at", "date", "then_value", "now_value", (F.col("now_value") - F.col("then_value")).alias("revision")
+    )
+
+
+def changed_columns(old: DataFrame, new: DataFrame, columns, tolerance: float = 1e-6) -> DataFrame:
+    """For each (panel, date) of both tables, ``changed_features``: the columns whose values differ.
+
+    A column differs if it is NULL in only one table or by more than ``tolerance`` times the
+    larger of both magnitudes and 1.
+    """
+    def differs(c: str) -> F.Column:
+        a, b = F.col(f"old.{c}"), F.col(f"new.{c}")
+        far = F.abs(a - b) > tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        return (a.isNull() != b.isNull()) | F.coalesce(far, F.lit(False))
+
+    pack = lambda df, name: df.select("panel", "date", F.struct(*columns).alias(name))
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in columns]))
+    return join_panels(pack(old, "old"), pack(new, "new")).select("panel", "date", changed.alias("changed_features"))
+
+
 def convert_currency(amount: F.Column, rate: F.Column, per_foreign_unit: bool, scale: float = 1.0) -> F.Column:
     """Convert at an aligned rate quoted either as USD per foreign unit or foreign units per USD."""
     if per_foreign_unit:

@@ -132,6 +132,30 @@ def revision_report(obs: DataFrame) -> DataFrame:
     )
 
 
+def newest_by_batch(obs: DataFrame, series_ids) -> DataFrame:
+    """Newest date and its value of each series as every batch of its panel left them.
+
+    One row per (panel, batch_id) with ``loaded_at`` and, per series, a struct (date, value), NULL
+    where the series had no current row then.  Later batches change no earlier row.
+
+    The history is reduced to one row per series and batch before anything is ordered.  A full
+    load starts a series anew, so running maxima over (date, arrival) restart there.
+    """
+    arrived = F.struct("date", *ARRIVAL, "value")
+    usable = F.col("date").isNotNull() & is_finite(F.col("value"))
+    batches = obs.groupBy("panel", "batch_id").agg(F.max("loaded_at").alias("loaded_at"))
+    own = obs.filter(F.col("series_id").isin(*series_ids)).groupBy(*SERIES, "batch_id").agg(
+        F.max(F.when(usable, arrived)).alias("newest"), F.max(F.when(F.col("is_snapshot"), F.col("batch_id"))).alias("full_load")
+    )
+    upto = lambda *keys: Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    own = own.withColumn("full_load", F.max("full_load").over(upto(*SERIES)))
+    own = own.withColumn("newest", F.max("newest").over(upto(*SERIES, "full_load")))
+    state = F.struct(F.col("newest.date").alias("date"), F.col("newest.value").alias("value"))
+    wide = own.groupBy("panel", "batch_id").agg(*[F.max(F.when(F.col("series_id") == s, state)).alias(s) for s in series_ids])
+    joined = batches.join(wide, ["panel", "batch_id"], "left")
+    return joined.select("panel", "batch_id", "loaded_at", *[F.last(s, ignorenulls=True).over(upto("panel")).alias(s) for s in series_ids])
+
+
 def series_coverage(current: DataFrame) -> DataFrame:
     """First and last date, row count and largest calendar gap of each current series."""
     by_date = Window.partitionBy(*SERIES).orderBy("date")

@@ -65,6 +65,13 @@ def year_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.year_month_matrix(season)
 
 
+def liquidity_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest net liquidity as each load run left it, and how it was revised since."""
+    _, multipliers = _inputs(spark, tables_dir)
+    newest = store.newest_by_batch(tables.observations(spark, tables_dir), indicators.NET_LIQUIDITY_INPUTS)
+    return indicators.liquidity_vintages(newest, net_liquidity(spark, tables_dir), multipliers)
+
+
 def long_timeline_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table of the live readings, a single timeline spread over many tasks."""
     return long_timeline.long_timeline_features(tables.intraday_readings(spark, tables_dir))

@@ -10,6 +10,8 @@ from tidemark.sources.payloads import FRED_SOURCES, IMF_SOURCES, SDMX_SOURCES, p
 
 STATISTICAL_SOURCES = SDMX_SOURCES + IMF_SOURCES
 
+CATALOG_COLUMNS = ["entry_id", "panel", "source", "series_id", "name", "start_date", "end_date", "reject_reason"]
+
 
 def validate_catalog(entries: DataFrame) -> DataFrame:
     """One row per configured entry with its normalised fields and a rejection reason.
@@ -17,7 +19,8 @@ def validate_catalog(entries: DataFrame) -> DataFrame:
     ``reject_reason`` is the first of: ``unsupported_source``, ``missing_id``,
     ``bad_date`` (a bound that is neither YYYY-MM-DD, YYYY-MM nor YYYY) and
     ``superseded`` (a later valid entry names the same panel, source and series).
-    NULL means accepted.
+    NULL means accepted.  ``dataset`` and ``series_key`` name the replies that the entry asks
+    for: the FRED id and NULL, or the statistical flow and key.
     """
     src = provider(F.col("source"))
     is_fred = src.isin(*FRED_SOURCES)
@@ -39,6 +42,8 @@ def validate_catalog(entries: DataFrame) -> DataFrame:
         "panel",
         src.alias("source"),
         series_id.alias("series_id"),
+        F.when(is_stat, F.col("flow")).otherwise(series_id).alias("dataset"),
+        F.when(is_stat, F.col("series_key")).alias("series_key"),
         F.coalesce(F.col("name"), default_name).alias("name"),
         start_date.alias("start_date"),
         end_date.alias("end_date"),
@@ -49,9 +54,7 @@ def validate_catalog(entries: DataFrame) -> DataFrame:
     reason = F.coalesce(
         F.col("early_reason"), F.when(latest_valid > F.col("entry_id"), F.lit("superseded"))
     )
-    return checked.select(
-        "entry_id", "panel", "source", "series_id", "name", "start_date", "end_date", reason.alias("reject_reason")
-    )
+    return checked.select(*CATALOG_COLUMNS[:-1], reason.alias("reject_reason"), "dataset", "series_key")
 
 
 def accepted_entries(validated: DataFrame) -> DataFrame:
@@ -59,4 +62,4 @@ def accepted_entries(validated: DataFrame) -> DataFrame:
 
 
 def rejected_entries(validated: DataFrame) -> DataFrame:
-    return validated.filter(F.col("reject_reason").isNotNull())
+    return validated.filter(F.col("reject_reason").isNotNull()).select(*CATALOG_COLUMNS)

@@ -82,13 +82,8 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str, store_dir: str, chec
         touched = decoded.select("panel", "series_id").distinct()
         history = base_current.unionByName(appended).join(touched, ["panel", "series_id"], "left_semi")
         merged = store.keep_last(store.clean_observations(history), store.SERIES_DATE, ["value"])
-        entries = accepted.join(
-            decoded.select("panel", "source", ingest.entry_series(F.col("source"), F.col("dataset"), F.col("series_key")).alias("series_id")).distinct(),
-            ["panel", "source", "series_id"], "left_semi",
-        )
-        log = ingest.manifest(entries, decoded, merged, F.lit(None).cast("timestamp"), bronze_path).withColumn(
-            "ts_utc", F.current_timestamp()
-        )
+        log = ingest.manifest(accepted, decoded, merged, F.lit(None).cast("timestamp"), bronze_path)
+        log = log.filter("rows_new > 0").withColumn("ts_utc", F.current_timestamp())
         log.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{manifest_path}/epoch={epoch_id}")
         decoded.unpersist()
 
