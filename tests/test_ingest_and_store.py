@@ -136,3 +136,28 @@ def test_stream_keeps_replies_that_landed_at_once(spark, sf0001, tmp_path):
         os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"in/{name}.parquet")
     bronze = streams.run_ingest_stream(spark, str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "progress"), max_files_per_trigger=1)
     assert sorted(r.date.day for r in spark.read.parquet(bronze).collect()) == [1, 2]
+
+
+def test_an_update_rewrites_only_the_groups_it_touches(spark, tmp_path):
+    at = lambda day: dt.datetime(2024, 1, day, tzinfo=UTC)
+    row = lambda n, series, day, value, batch: (n, "p", "FRED", series, at(day), value, batch, n, False, at(28))
+    made_up = lambda rows: spark.createDataFrame(rows, tables.OBSERVATIONS)
+    groups = streams.SeriesGroups(spark, str(tmp_path / "state"), made_up([row(i, f"S{i}", 1, 1.0, 1) for i in range(40)]))
+    before = dict(groups.versions)
+    touched = groups.upsert(made_up([row(90, "S3", 1, 9.0, 2), row(91, "S3", 2, 5.0, 2)]), "epoch-0")
+    found = {(r.series_id, r.date.day): r.value for r in touched.collect()}
+    assert found[("S3", 1)] == 9.0 and found[("S3", 2)] == 5.0 and len(found) < 10
+    assert sum(before[g] != groups.versions[g] for g in before) == 1
+    again = groups.upsert(made_up([row(90, "S3", 1, 9.0, 2), row(91, "S3", 2, 5.0, 2)]), "epoch-1")
+    assert {(r.series_id, r.date.day): r.value for r in again.collect()} == found
+    new = groups.upsert(made_up([row(92, "NEW", 1, 2.0, 3)]), "epoch-2").filter("series_id = 'NEW'")
+    assert new.count() == 1 and groups.upsert(made_up([]), "epoch-3").count() == 0
+
+
+def test_marks_count_a_doubled_row_once_over_micro_batches(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    for ids in ((1, 2, 63, 64), (2, 64, 65, -1)):  # made-up rows; two of them come twice
+        rows = [(i, "p", "FRED", "S", at + dt.timedelta(days=i), 1.0, 1, i, False, at) for i in ids]
+        spark.createDataFrame(rows, tables.OBSERVATIONS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    out = streams.run_stream_high_water_mark(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "progress"), max_files_per_trigger=1)
+    assert spark.read.parquet(out).first()[1:] == ("S", (at + dt.timedelta(days=65)).replace(tzinfo=None), 6)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,34 +59,19 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str, store_dir: str, chec
     batch_base, obs_base = _scalar_bases(stored)
     accepted = catalog.accepted_entries(catalog.validate_catalog(tables.catalog_entries(spark, tables_dir)))
     bronze_path, manifest_path, quarantine_path = f"{root}/bronze", f"{root}/manifest", f"{root}/quarantine"
-    # The stored history reduced once to its current rows (a reliable checkpoint in the
-    # shared folder); micro-batches combine this smaller table with the streamed batches
-    # instead of re-reading the raw history.  Every streamed batch id is larger than every
-    # stored one, so ordering by (batch_id, position) stays correct.
-    base_current = cut_lineage(
-        store.current_observations(stored).select(
-            "panel", "source", "series_id", "date", "value", "batch_id",
-            F.lit(0).cast("long").alias("position"), F.lit(False).alias("is_snapshot"),
-        )
-    )
-
     stream = f"stream-{zlib.crc32(checkpoint_dir.rstrip('/').encode()):08x}"
+    state = SeriesGroups(spark, f"{root}/state/{uuid4().hex}", _with_streamed(spark, stored, bronze_path))
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        decoded = payloads.decode_all(batch).persist()
-        bronze = ingest.bronze_batches(decoded, batch_base, obs_base, snapshot=False)
+        landed = cut_lineage(batch)
+        decoded = cut_lineage(payloads.decode_all(landed))
+        bronze = cut_lineage(ingest.bronze_batches(decoded, batch_base, obs_base, snapshot=False))
         sinks.write_load(bronze, bronze_path, f"{stream}-{epoch_id}")
-        payloads.payload_rejects(batch).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
-        appended = spark.read.schema(tables.OBSERVATIONS).parquet(bronze_path).select(
-            "panel", "source", "series_id", "date", "value", "batch_id", "position", "is_snapshot"
-        )
-        touched = decoded.select("panel", "series_id").distinct()
-        history = base_current.unionByName(appended).join(touched, ["panel", "series_id"], "left_semi")
-        merged = store.keep_last(store.clean_observations(history), store.SERIES_DATE, ["value"])
+        payloads.payload_rejects(landed).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
+        merged = state.upsert(bronze, f"epoch-{epoch_id}")
         log = ingest.manifest(accepted, decoded, merged, F.lit(None).cast("timestamp"), bronze_path)
         log = log.filter("rows_new > 0").withColumn("ts_utc", F.current_timestamp())
         log.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{manifest_path}/epoch={epoch_id}")
-        decoded.unpersist()
 
     source = stream_source(spark, tables.table_path(tables_dir, "landed_payloads"), tables.LANDED_PAYLOADS, max_files_per_trigger)
     query = (
@@ -98,30 +84,80 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str, store_dir: str, chec
     return bronze_path
 
 
-def stream_store_state(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
-    """Current rows of the given history plus the streamed bronze batches."""
-    stored = tables.observations(spark, tables_dir)
-    bronze_path = f"{store_dir.rstrip('/')}/bronze"
+def _with_streamed(spark: SparkSession, stored: DataFrame, bronze_path: str) -> DataFrame:
+    """The given history and the batches streamed so far."""
     try:
         appended = spark.read.schema(tables.OBSERVATIONS).parquet(bronze_path).select(*tables.OBSERVATIONS.fieldNames())
-        stored = store.union_by_name(stored, appended)
     except AnalysisException:  # nothing streamed yet
-        pass
-    return store.current_observations(stored).select(*ingest.STORE_COLUMNS)
+        return stored
+    return store.union_by_name(stored, appended)
+
+
+class SeriesGroups:
+    """Current rows of all series, stored in groups of series so that an update reads only those it touches.
+
+    The history is reduced once, when a stream starts.  An update writes new versions of the
+    groups it touches into a folder of its own and leaves the older ones, so a micro-batch that is
+    replayed after a restart starts from whole tables again.
+    """
+
+    COLUMNS = ["panel", "source", "series_id", "date", "value", "batch_id", "position"]
+
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame, n_groups: int = 64):
+        self.spark, self.root, self.n_groups = spark, root, n_groups
+        self.versions: dict[int, str] = {}
+        self._write(store.current_observations(history).withColumn("position", F.lit(-1).cast("long")), "start")
+
+    def _group(self) -> F.Column:
+        return F.pmod(F.xxhash64(*store.SERIES), F.lit(self.n_groups)).cast("int")
+
+    def _write(self, rows: DataFrame, version: str) -> None:
+        grouped = rows.select(*self.COLUMNS, self._group().alias("group")).repartition("group")
+        grouped.write.mode("overwrite").partitionBy("group").parquet(f"{self.root}/{version}")
+        written = self.spark.read.parquet(f"{self.root}/{version}") if not grouped.isEmpty() else None
+        for r in written.select("group").distinct().collect() if written else []:
+            self.versions[r.group] = f"{self.root}/{version}/group={r.group}"
+
+    def upsert(self, rows: DataFrame, version: str) -> DataFrame:
+        """Merge stored rows into their groups; returns the current rows of the touched groups."""
+        touched = [r[0] for r in rows.select(self._group()).distinct().collect()]
+        old = [self.versions[g] for g in touched if g in self.versions]
+        merged = rows.select(*self.COLUMNS)
+        if old:
+            merged = self.spark.read.parquet(*old).select(*self.COLUMNS).unionByName(merged)
+        self._write(store.keep_last(merged, store.SERIES_DATE, ["source", "value", "batch_id", "position"]), version)
+        if not touched:
+            return merged
+        return self.spark.read.parquet(*[self.versions[g] for g in touched])
+
+
+def stream_store_state(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
+    """Current rows of the given history plus the streamed bronze batches."""
+    history = _with_streamed(spark, tables.observations(spark, tables_dir), f"{store_dir.rstrip('/')}/bronze")
+    return store.current_observations(history).select(*ingest.STORE_COLUMNS)
 
 
 def run_stream_high_water_mark(spark: SparkSession, observations_path: str, out_path: str, checkpoint_dir: str,
                                max_files_per_trigger: int | None = None) -> str:
     """Running latest valid date and distinct valid row count per series; the table at
-    ``out_path`` is rewritten whole at every micro-batch from the checkpointed state."""
+    ``out_path`` is rewritten whole at every micro-batch from the checkpointed state.
+
+    The state remembers row ids as bits, 64 neighbouring ids in one entry, so a row that was
+    written twice counts once and a series delivered in runs of ids needs few entries.
+    """
     rows = stream_source(spark, observations_path, tables.OBSERVATIONS, max_files_per_trigger)
-    valid = store.clean_observations(rows).dropDuplicates(["obs_id"])
-    running = valid.groupBy("panel", "series_id").agg(
-        F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_valid")
+    bit = F.expr("shiftleft(1L, cast(obs_id & 63 as int))")
+    seen = store.clean_observations(rows).groupBy("panel", "series_id", F.shiftright("obs_id", 6).alias("ids")).agg(
+        F.max("date").alias("last_date"), F.bit_or(bit).alias("bits")
     )
+
+    def write(df: DataFrame, epoch_id: int) -> None:
+        marks = df.groupBy("panel", "series_id").agg(F.max("last_date").alias("last_date"), F.sum(F.bit_count("bits")).alias("n_valid"))
+        marks.write.mode("overwrite").parquet(out_path)
+
     query = (
-        running.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, epoch: df.write.mode("overwrite").parquet(out_path))
+        seen.writeStream.outputMode("complete")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
