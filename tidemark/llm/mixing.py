@@ -125,12 +125,14 @@ def taken_words(docs: DataFrame, **columns) -> DataFrame:
 
 
 def _cut(names: list[str], text_col: str):
+    """Keep the words of the spans in each text of (row, _size, _spans); a row has the columns ``names``."""
+    text_at = names.index(text_col)
     words = re.compile(r"[^\x20\x09-\x0D]+")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, size, spans in zip(*(batch.column(c).to_pylist() for c in (text_col, "_size", "_spans"))):
+            texts, columns = [], batch.column("row").flatten()
+            for text, size, spans in zip(*(c.to_pylist() for c in (columns[text_at], batch.column("_size"), batch.column("_spans")))):
                 if sum(s["words"] for s in spans) < size:
                     at = [m.span() for m in words.finditer(text)]
                     runs: list[list[int]] = []
@@ -141,7 +143,7 @@ def _cut(names: list[str], text_col: str):
                             runs.append([s["first"], s["first"] + s["words"]])
                     text = "\n".join(text[at[first][0] : at[last - 1][1]] for first, last in runs)
                 texts.append(text)
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_col else batch.column(c) for c in names], names)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if i == text_at else c for i, c in enumerate(columns)], names)
 
     return run
 
@@ -155,4 +157,5 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     mixed, placed = mix(docs, id_col, text_col, source_col)
     spans = mixed.groupBy("id", "source_no", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_spans"))
     spans = spans.join(placed.select("id", F.col("size").alias("_size")), "id").select(F.col("id").alias("_id"), "_size", "_spans")
-    return docs.join(spans, docs[id_col] == spans["_id"]).drop("_id").mapInArrow(_cut(docs.columns, text_col), docs.schema)
+    joined = docs.join(spans, docs[id_col] == spans["_id"]).select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), spans["_size"], spans["_spans"])
+    return joined.mapInArrow(_cut(docs.columns, text_col), docs.schema)

@@ -96,6 +96,7 @@ def pieces(docs: DataFrame, tokenizers: str | None = None, id_col: str = "doc_id
                 rows += [(i, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             at, *columns = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *map(pa.array, columns)], ["id", "piece", "start", "length", "ids_crc32"])
+        token_ids.cache_clear()  # later tasks of other steps run in the same worker
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(run, "id long, piece long, start long, length long, ids_crc32 long")
 

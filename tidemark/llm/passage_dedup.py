@@ -261,11 +261,22 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return texts.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(_keep, "id long, n_bytes long, removed array<struct<from:bigint,to:bigint>>, kept binary")
 
 
+def _whole_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is left of each text as characters, without the bytes of characters that were cut in two."""
+    for batch in batches:
+        left = [x.as_buffer().to_pybytes().decode("utf-8", "ignore") for x in batch.column("kept")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(left, pa.string())], ["id", "left"])
+
+
 def with_first_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of the texts; characters cut in two go whole.
 
-    Rows of which nothing but white space is left are dropped, rows that had nothing to cut stay.
+    Rows of which nothing but white space is left are dropped.  Rows that had nothing to cut, or
+    have no id, stay exactly as they are, null texts too.
     """
-    found = without_repeats(docs, id_col, text_col).select(F.col("id").alias("_id"), (F.size("removed") > 0).alias("_cut"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_kept"))
-    joined = docs.drop(text_col).join(found, docs[id_col] == found["_id"]).filter(~F.col("_cut") | (F.trim(F.regexp_replace("_kept", r"\s+", " ")) != ""))
-    return joined.select(*(F.col("_kept").alias(c) if c == text_col else docs[c] for c in docs.columns))
+    cut = without_repeats(docs, id_col, text_col).filter(F.size("removed") > 0).select("id", "kept")
+    cut = cut.mapInArrow(_whole_characters, "id long, left string")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(cut, F.col(f"row.`{id_col}`") == F.col("id"), "left")
+    joined = joined.filter(F.col("left").isNull() | (F.trim(F.regexp_replace("left", r"\s+", " ")) != ""))
+    return joined.select(*(F.coalesce("left", f"row.`{c}`").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns))

@@ -147,7 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         return None
     parts = [known.filter(F.col("toxic") == y).orderBy(F.xxhash64("_id"), "_id").limit(n) for y, n in sample.items()]
     chosen = F.broadcast(parts[0].unionAll(parts[1]))  # bounded by the sample's size
-    texts = docs.join(chosen, docs[id_col] == chosen["_id"]).select(F.coalesce(docs[text_col], F.lit("")).alias("text"), "toxic")
+    texts = docs.join(chosen, docs[id_col] == chosen["_id"]).select(F.coalesce(docs[text_col], F.lit("")).alias("text"), chosen["toxic"])
     total = sum(counts.values())
     model = texts.repartition(1).mapInArrow(_fit({y: c / total for y, c in counts.items()}), "patterns array<bigint>, weights array<double>, bias double")
     return model.first()
