@@ -11,8 +11,10 @@ then sizes do not match, and dealing them anew would not help.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
+import sys
 import zlib
 from base64 import b64decode
 from collections.abc import Iterator
@@ -32,7 +34,7 @@ SET_PIECES = 4096
 ISLANDS, EPOCHS, POPULATION, CROSSOVERS = 2, 2, 4, 12
 LOOSE = 8  # free tokens from which a sequence is packed again in the next level
 SHRINK = 0.75  # a level that leaves a larger share of its pieces loose is the last
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_GAP = re.compile(r" (?=\S)")
 DOUBLE_GAP = re.compile(r" (?:\s|\Z)")
@@ -78,6 +80,19 @@ def token_ids(folder: str) -> TokenIds:
     return TokenIds(folder)
 
 
+def give_memory_back() -> None:
+    """Return the vocabulary and whatever else is free in this worker to the system.
+
+    Workers are used again by later tasks, also those of other steps, and what they keep adds up.
+    """
+    token_ids.cache_clear()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
 def pieces(docs: DataFrame, tokenizers: str | None = None, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Cut each text's ids and the end id into pieces: id, piece, start, length, ids_crc32.
 
@@ -86,6 +101,7 @@ def pieces(docs: DataFrame, tokenizers: str | None = None, id_col: str = "doc_id
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_memory_back()
         ids_of = token_ids(tokenizers or os.environ["TOKENIZER_DIR"])
         for batch in batches:
             rows = []
@@ -96,7 +112,7 @@ def pieces(docs: DataFrame, tokenizers: str | None = None, id_col: str = "doc_id
                 rows += [(i, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             at, *columns = np.array(rows, np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *map(pa.array, columns)], ["id", "piece", "start", "length", "ids_crc32"])
-        token_ids.cache_clear()  # later tasks of other steps run in the same worker
+        give_memory_back()
 
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(run, "id long, piece long, start long, length long, ids_crc32 long")
 
