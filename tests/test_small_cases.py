@@ -120,7 +120,7 @@ def test_upsert_manifest_and_next_range(spark):
     )
     merged = ingest.upsert(current, decoded)
     assert [r.value for r in merged.orderBy("date").collect()] == [1.0, 20.0, 3.0]
-    accepted = spark.createDataFrame([("p", "FRED", "S", None, None)], "panel string, source string, series_id string, start_date timestamp, end_date timestamp")
+    accepted = spark.createDataFrame([("p", "FRED", "S", "S", None, None, None)], "panel string, source string, series_id string, dataset string, series_key string, start_date timestamp, end_date timestamp")
     log = ingest.manifest(accepted, decoded, merged, d(1, 4), "/store").collect()[0]
     assert (log.rows_new, log.rows_total) == (2, 3)
     nxt = ingest.incremental_ranges(accepted, store.high_water_mark(merged)).collect()[0]
