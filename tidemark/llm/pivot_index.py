@@ -34,8 +34,9 @@ class Block:
     """Inverted files of one block of rows."""
 
     def __init__(self, ids: np.ndarray, unit: np.ndarray, pivots: np.ndarray, nearest: int):
-        self.ids, self.unit, self.pivots, self.nearest = ids, unit, pivots, nearest
-        orders = pivot_orders(unit, pivots, nearest)
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.unit, self.pivots, self.nearest = ids[order], unit[order], pivots, nearest
+        orders = pivot_orders(self.unit, pivots, nearest)
         by_pivot = np.argsort(orders.ravel(), kind="stable")
         self.rows = (by_pivot // orders.shape[1]).astype(np.int32)
         self.places = (by_pivot % orders.shape[1]).astype(np.int32)
@@ -54,7 +55,8 @@ class Block:
         """For each query its k best rows of the block, itself left out, and their cosines."""
         most = min(len(self.ids), max(LEAST_CANDIDATES, k + 1, int(np.ceil(share * len(self.ids)))))
         for query, vector, order in zip(ids, unit, pivot_orders(unit, self.pivots, self.nearest)):
-            near = np.argpartition(self.footrule(order), most - 1)[:most]
+            # rows are in the order of their ids, so of equally distant ones the smaller ids are candidates
+            near = np.argpartition(self.footrule(order).astype(np.int64) * len(self.ids) + np.arange(len(self.ids)), most - 1)[:most]
             near = near[self.ids[near] != query]
             cosine = self.unit[near] @ vector
             best = np.lexsort((self.ids[near], -cosine))[:k]
