@@ -1,7 +1,8 @@
 """Mix sources of texts to target weights.
 
-Each source is one stream of words, cut into blocks of fixed length.  Its target gives the
-number of block slots it fills in the mix.  The slots of all sources are dealt to output
+Each source is one stream of words, cut into blocks of a fixed length (or a word less, so that
+none is left over).  Its target gives the number of block slots it fills in the mix; the last
+slot takes only the words that are still missing.  The slots of all sources are dealt to output
 shards by one pseudorandom permutation, so the source counts of a shard are a multinomial
 draw without replacement: random in each shard, exact over the whole mix.  Slot after slot
 of a source walks through a permutation of its blocks, a new one for each pass, and blocks
@@ -10,6 +11,7 @@ join the slots by index.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -64,7 +66,7 @@ def permuted(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarra
     return out.astype(np.int64)
 
 
-def _slots(quotas: np.ndarray, blocks: np.ndarray, seed: int):
+def _slots(quotas: np.ndarray, blocks: np.ndarray, rest: np.ndarray, seed: int):
     starts = np.concatenate([[0], np.cumsum(quotas)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +76,9 @@ def _slots(quotas: np.ndarray, blocks: np.ndarray, seed: int):
             source = np.searchsorted(starts, dealt, "right") - 1
             turn, index = np.divmod(dealt - starts[source], blocks[source])
             block = permuted(index, blocks[source], (seed + 1 + source) * 1_000_003 + turn)
-            columns = [place // SHARD_BLOCKS, place % SHARD_BLOCKS, source, turn, block]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["shard", "slot", "source_no", "turn", "block"])
+            most = np.where(dealt == starts[source + 1] - 1, rest[source], np.iinfo(np.int64).max)
+            columns = [place // SHARD_BLOCKS, place % SHARD_BLOCKS, source, turn, block, most]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["shard", "slot", "source_no", "turn", "block", "most"])
 
     return run
 
@@ -102,18 +105,24 @@ def mix(
     sizes = [r["size"] for r in totals]
     wanted = targets(sizes, weights, repeats)
     blocks = np.array([max(1, -(-s // block_words)) for s in sizes] or [1], np.int64)
-    quotas = np.array([round(t * b / s) if s else 0 for t, b, s in zip(wanted, blocks, sizes)] or [0], np.int64)
+    quotas = np.array([math.ceil(t * b / s) if s else 0 for t, b, s in zip(wanted, blocks, sizes)] or [0], np.int64)
+    rest = np.array([math.ceil(t - (q - 1) * s / b) for t, q, b, s in zip(wanted, quotas.tolist(), blocks.tolist(), sizes)] or [0], np.int64)
 
-    known = spark.createDataFrame([(i, r["source"], r["size"], t) for i, (r, t) in enumerate(zip(totals, wanted))], "source_no long, name string, source_size long, target double")
-    placed = sized.join(known, sized["source"].eqNullSafe(known["name"])).select("id", "size", "source_size", "target", "source_no")
+    known = spark.createDataFrame([(i, r["source"], r["size"], t, b) for i, (r, t, b) in enumerate(zip(totals, wanted, blocks.tolist()))], "source_no long, name string, source_size long, target double, blocks long")
+    placed = sized.join(known, sized["source"].eqNullSafe(known["name"])).select("id", "size", "source_size", "target", "source_no", "blocks")
     placed = cut_lineage(running_start(placed, ["source_no"], "id", F.col("size"), "start"))
 
     end = F.col("start") + F.col("size")
-    parts = placed.filter("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
-    low, high = F.greatest("start", F.col("block") * block_words), F.least(end, (F.col("block") + 1) * block_words)
-    parts = parts.select("id", "source_no", "start", "block", (low - F.col("start")).alias("first"), (high - low).alias("words"))
-    slots = spark.range(int(quotas.sum())).mapInArrow(_slots(quotas, blocks, seed), "shard long, slot long, source_no long, turn long, block long")
-    return slots.join(parts, ["source_no", "block"]).select("shard", "slot", "source_no", "start", "turn", "id", "first", "words"), placed
+    # the first "longer" blocks of a source have one word more than the others
+    parts = placed.filter("size > 0").withColumn("least", F.expr("source_size div blocks")).withColumn("longer", F.expr("source_size % blocks"))
+    block_of = "if({0} < longer * (least + 1), {0} div (least + 1), longer + ({0} - longer * (least + 1)) div greatest(least, 1))"
+    parts = parts.withColumn("block", F.explode(F.sequence(F.expr(block_of.format("start")), F.expr(block_of.format("(start + size - 1)")))))
+    begin = F.col("block") * F.col("least") + F.least("block", "longer")
+    low, high = F.greatest("start", begin), F.least(end, begin + F.col("least") + (F.col("block") < F.col("longer")).cast("long"))
+    parts = parts.select("id", "source_no", "start", "block", (low - begin).alias("before"), (low - F.col("start")).alias("first"), (high - low).alias("words"))
+    slots = spark.range(int(quotas.sum())).mapInArrow(_slots(quotas, blocks, rest, seed), "shard long, slot long, source_no long, turn long, block long, most long")
+    mixed = slots.join(parts, ["source_no", "block"]).filter("before < most")
+    return mixed.select("shard", "slot", "source_no", "start", "turn", "id", "first", F.least("words", F.col("most") - F.col("before")).alias("words")), placed.drop("blocks")
 
 
 def taken_words(docs: DataFrame, **columns) -> DataFrame:
