@@ -131,6 +131,14 @@ def test_nearest_vectors_recall(vectors):
     assert all(abs(r.score - near[r.query_id, r.vec_id]) < 1e-12 for r in found)
 
 
+def test_nearest_of_many_copies_have_the_smallest_ids(spark):
+    x = np.random.default_rng(6).standard_normal((600, 16))
+    x[100:400] = x[100]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = pivot_index.nearest_vectors(df, df.filter("vec_id in (102, 350)"), k=5).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found] == [100, 101, 103, 104, 105, 100, 101, 102, 103, 104]
+
+
 def test_language_model_counts_and_probabilities(docs, texts, none):
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
     found = {r.id: r for r in seating_lm.score_texts(docs, docs["doc_id"] % 5 != 1).collect()}
@@ -197,12 +205,31 @@ def test_shards_are_even_and_keep_copies_together(docs, none):
 
 
 def test_shards_hold_all_rows_of_frequent_and_rare_texts(spark):
-    # 600 copies fit in half a shard, 2500 do not
-    copy = "CASE WHEN id < 600 THEN 'often' WHEN id < 3100 THEN 'most' ELSE concat('text ', id) END"
+    # 600 copies fit in a shard, 3500 do not
+    copy = "CASE WHEN id < 600 THEN 'often' WHEN id < 4100 THEN 'most' ELSE concat('text ', id) END"
     rows = sharding.shards(spark.range(7000).selectExpr("id doc_id", f"{copy} text", "'en' lang", "'a' source"), n=4).collect()
     sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(4)]
     assert sorted(r.id for r in rows) == list(range(7000)) and max(sizes) < 1.05 * min(sizes)
-    assert len({r.shard for r in rows if r.id < 600}) == 1 < len({r.shard for r in rows if 600 <= r.id < 3100})
+    assert len({r.shard for r in rows if r.id < 600}) == 1 < len({r.shard for r in rows if 600 <= r.id < 4100})
+
+
+def test_copies_that_fit_into_a_shard_share_one(spark):
+    # of four shards with about 25,000 bytes each, two texts fill 0.7 of one and a third fills 0.6
+    copy = "CASE WHEN id < 1750 THEN 'text one.' WHEN id < 3500 THEN 'text two.' WHEN id < 5000 THEN 'text six.' ELSE lpad(id, 9, ' ') END"
+    rows = sharding.shards(spark.range(10000).selectExpr("id doc_id", f"{copy} text", "'en' lang", "'a' source"), n=4).collect()
+    sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(4)]
+    homes = [{r.shard for r in rows if low <= r.id < high} for low, high in ((0, 1750), (1750, 3500), (3500, 5000))]
+    assert [len(h) for h in homes] == [1, 1, 1] and len(set.union(*homes)) == 3
+    assert sorted(r.id for r in rows) == list(range(10000)) and max(sizes) < 1.05 * min(sizes)
+
+
+def test_small_sources_meet_their_targets(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(20)), "abcdef"[i // 3]) for i in range(18)]
+    found = mixing.taken_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in range(6):
+        own = [r for r in found if r.id // 3 == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+    assert len(found) == 18 and min(r.target for r in found) == 22.5
 
 
 def test_mix_meets_targets(docs, none):

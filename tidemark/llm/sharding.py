@@ -53,8 +53,10 @@ def shards(
     """Columns id, size, text_crc32, shard and slot (gapless from 0 in its shard) for every row.
 
     Give the number of shards, or the bytes that a leaf may hold.  Size is the text's UTF-8
-    bytes and one more.  Copies of a text stay in one shard, unless they outweigh half a
-    shard; then their rows are dealt out as if they were several texts.  A null text is
+    bytes and one more.  Copies of a text stay in one shard, unless they outweigh a whole
+    shard; then their rows are dealt out as if they were several texts.  Copies that fill over
+    half a shard get one of their own, and the tree fills up what they leave of it.  (If more
+    texts than shards are so heavy, the lightest of them are dealt out too.)  A null text is
     empty; nulls in the metadata are one value.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -70,7 +72,13 @@ def shards(
     copies = rows.groupBy("hash", "text_crc32").agg(F.sum("size").alias("all"), F.count("*").alias("n"))
     # texts that hold so much are at most 2 n + MOST_COPIED, so they and their parts are broadcast
     heavy = F.col("all") > leaf / 2
+    alone = copies.filter(heavy & (F.col("all") <= leaf)).orderBy(F.desc("all"), "hash", "text_crc32").limit(n).collect()
+    # the fullest shards come last, as the tree hands out the heaviest texts first
+    room = [leaf] * (n - len(alone)) + [leaf - r["all"] for r in reversed(alone)]
+    homes = docs.sparkSession.createDataFrame([(r["hash"], r["text_crc32"], n - 1 - i) for i, r in enumerate(alone)], "hash long, text_crc32 long, shard int")
     frequent = copies.filter(heavy | (F.col("n") > count / MOST_COPIED)).select("hash", "text_crc32", F.when(heavy, F.ceil(F.col("all") / leaf * 64)).otherwise(1).alias("parts"))
+    rows = rows.join(F.broadcast(homes), ["hash", "text_crc32"], "left")
+    at_home, rows = rows.filter("shard is not null").select("id", "size", "text_crc32", "shard"), rows.filter("shard is null").drop("shard")
     rows = rows.join(F.broadcast(frequent), ["hash", "text_crc32"], "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
     rows = rows.withColumn("frequent", F.col("parts").isNotNull())
     key = ["hash", "text_crc32", "part"]
@@ -82,7 +90,7 @@ def shards(
     while any(k > 1 for _, k in leaves.values()):
         spread = [F.max(d) - F.min(d) for d in DIMENSIONS]
         seen = {r["cell"]: r for r in points.groupBy("cell").agg(F.sum("weight").alias("weight"), F.array(*spread).alias("spread")).collect()}
-        cells = {c: {"weight": seen[c]["weight"], "goal": seen[c]["weight"] * (k // 2) / k, "widest": max(range(len(DIMENSIONS)), key=seen[c]["spread"].__getitem__)} for c, (_, k) in leaves.items() if k > 1 and c in seen}
+        cells = {c: {"weight": seen[c]["weight"], "goal": seen[c]["weight"] * sum(room[first : first + k // 2]) / max(1e-9, sum(room[first : first + k])), "widest": max(range(len(DIMENSIONS)), key=seen[c]["spread"].__getitem__)} for c, (first, k) in leaves.items() if k > 1 and c in seen}
         if not cells:
             break
         widest = spark.createDataFrame([(c, x["widest"]) for c, x in cells.items()], "cell long, widest int")
@@ -102,5 +110,5 @@ def shards(
     places = points.join(F.broadcast(numbers), "cell").select(*key, "shard", "frequent")
     few = rows.filter("not frequent").join(places.filter("not frequent").drop("frequent"), key)
     many = rows.filter("frequent").join(F.broadcast(places.filter("frequent").drop("frequent")), key)
-    dealt = cut_lineage(few.unionByName(many).select("id", "size", "text_crc32", "shard"))
+    dealt = cut_lineage(few.unionByName(many).select("id", "size", "text_crc32", "shard").unionByName(at_home))
     return running_start(dealt, ["shard"], "id", F.lit(1), "slot")
