@@ -139,6 +139,21 @@ def test_nearest_of_many_copies_have_the_smallest_ids(spark):
     assert [r.vec_id for r in found] == [100, 101, 103, 104, 105, 100, 101, 102, 103, 104]
 
 
+@pytest.mark.parametrize("customers, chance, others", [(2, 0.05, 10), (50, 0.05, 10), (1000, 0.05, 10), (1000, 0.05, 1000), (6, 0.9, 400)])
+def test_tables_are_drawn_with_their_exact_chances(customers, chance, others):
+    # ways[t]: weight of all seatings at t tables, built customer by customer; a new table weighs more the more there are
+    ways, t = np.array([0.0, 1.0] + [0.0] * customers), np.arange(customers + 2)
+    for n in range(1, customers):
+        ways = np.append(0, ways[:-1] * (seating_lm.STRENGTH + seating_lm.DISCOUNT * (others + t[:-1])) * chance) + np.maximum(n - seating_lm.DISCOUNT * t, 0) * ways
+        ways /= ways.sum()
+    rng, copies = np.random.default_rng(8), 40_000
+    tables = np.ones(copies, np.int64)
+    for _ in range(30):
+        tables = seating_lm.draw_tables(np.full(copies, customers), seating_lm.room_pull(others + tables, rng) * chance, rng)
+    exact = ways @ t
+    assert abs(tables.mean() - exact) < 5 * np.sqrt((ways @ t**2 - exact**2) / copies) + 1e-9
+
+
 def test_language_model_counts_and_probabilities(docs, texts, none):
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
     found = {r.id: r for r in seating_lm.score_texts(docs, docs["doc_id"] % 5 != 1).collect()}

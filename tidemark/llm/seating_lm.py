@@ -8,7 +8,9 @@ Pairs and words are kept as distributed tables.  The pairs of a very frequent co
 split by word into parts that are seated apart, each given the tables of the others.  A pair
 that was seen once has one table, so only the others are seated.
 
-Seats are sampled by Gibbs sweeps.  Probabilities are averaged over the later sweeps.
+Seats are sampled by Gibbs sweeps, in turn for the contexts and for their parent.  Probabilities are
+averaged over the later sweeps: given the parent they are linear in the numbers of tables, so the
+average numbers of tables give them.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from tidemark.llm.words import LOWER, prefix_sums, span_hashes, text_chunks, wor
 from tidemark.session import cut_lineage, work_root
 
 PART_TOKENS = 1 << 18
-DISCOUNT, STRENGTH = 0.7, 1.0
-SWEEPS, KEPT_SWEEPS, ROUNDS = 8, 4, 3
+DISCOUNT, STRENGTH = 0.5, 1.0  # draw_tables holds for this discount only
+SWEEPS, KEPT_SWEEPS, PARENT_SWEEPS, ROUNDS = 8, 4, 3, 3
+LOG_FACTORIALS = np.cumsum(np.log(np.maximum(np.arange(256), 1)))
 BLOCK_TOKENS = 4_000_000
 END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text
 
@@ -128,29 +131,58 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*columns, pa.array(n), pa.array(alone)], ["context", "part", "word", "n", "alone"])
 
 
-def seat(room: np.ndarray, customers: np.ndarray, base: np.ndarray, rng: np.random.Generator, outside: np.ndarray | int = 0, alike: np.ndarray | int = 1) -> np.ndarray:
-    """Average number of tables of each dish over the kept sweeps.
+def log_factorial(n: np.ndarray) -> np.ndarray:
+    """Natural logarithm of n! (Stirling's series; exact sums below 256)."""
+    x = np.maximum(n, 255) + 1.0
+    series = 0.5 * np.log(2 * np.pi) + (x - 0.5) * np.log(x) - x + 1 / (12 * x)
+    return np.where(n < 256, LOG_FACTORIALS[np.minimum(n, 255)], series)
 
-    ``room`` numbers the restaurant of each dish, which has ``outside`` more tables of dishes
-    that are not given; each given dish stands for ``alike`` dishes.  In a sweep the customers of a dish leave
-    and take seats again one after another, given the tables that all other dishes had after
-    the last sweep: at a table of the dish by its size less the discount, or at a new one by
-    the parent's probability of the dish.  Customers come in groups that double in size.
+
+def draw_tables(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables t at which the customers of each dish sit, with its exact chances.
+
+    With a discount of 1/2, n customers can sit at t tables in ways that weigh
+    (2n-t-1)! / ((t-1)! (n-t)! 4^(n-t)), and each table has weight ``pull``.  From one t to the next
+    that falls faster than a Poisson law for t-1, so draws from the law that meets it at its peak
+    are kept by the ratio of the two.
+    """
+    tables = np.minimum(customers, 1)
+    todo = np.flatnonzero(customers > 1)
+    n, pull = customers[todo], np.maximum(4 * pull[todo], 1e-300)
+    middle = 2 * n - 1 + pull
+    mean = np.maximum(2 * pull * n / (middle + np.sqrt(np.maximum(middle**2 - 4 * pull * n, 0))), 1e-300)
+    step = np.log(pull) - np.log(mean)
+    height = lambda n, t, step: log_factorial(2 * n - t - 1) - log_factorial(n - t) + t * step
+    peak = np.clip(mean.astype(np.int64), 1, n - 1)
+    top = np.maximum(height(n, peak, step), height(n, peak + 1, step))
+    while len(todo):
+        t = 1 + rng.poisson(mean)
+        kept = np.log1p(-rng.random(len(t))) <= height(n, np.minimum(t, n), step) - top
+        kept &= t <= n
+        tables[todo[kept]] = t[kept]
+        todo, n, step, mean, top = (x[~kept] for x in (todo, n, step, mean, top))
+    return tables
+
+
+def room_pull(tables: np.ndarray | float, rng: np.random.Generator) -> np.ndarray | float:
+    """Weight of a new table in rooms with so many tables; given it, the dishes of a room don't depend on each other."""
+    return DISCOUNT * rng.gamma(STRENGTH / DISCOUNT + tables)
+
+
+def seat(room: np.ndarray, customers: np.ndarray, base: np.ndarray, rng: np.random.Generator, outside: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Gibbs sweeps over restaurants: each dish's average number of tables in the kept sweeps, and its last one.
+
+    ``room`` numbers the restaurant of each dish, from 0; each restaurant has ``outside`` more tables
+    of dishes that are not given; ``base`` is the parent's probability of the dish.  A sweep draws each
+    restaurant's pull given all its tables, then the tables of all dishes given the pull.
     """
-    tables, total = np.minimum(customers, 1).astype(np.float64), np.zeros(len(customers))
+    tables, total = np.minimum(customers, 1), np.zeros(len(customers))
     for sweep in range(SWEEPS):
-        others = outside + np.bincount(room, alike * tables)[room] - tables
-        seated, tables = np.minimum(customers, 1), np.minimum(customers, 1).astype(np.float64)
-        todo = np.flatnonzero(seated < customers)
-        while len(todo):
-            more = np.minimum(seated[todo], customers[todo] - seated[todo])
-            new = (STRENGTH + DISCOUNT * (others[todo] + tables[todo])) * base[todo]
-            tables[todo] += rng.binomial(more, new / (new + seated[todo] - DISCOUNT * tables[todo]))
-            seated[todo] += more
-            todo = todo[seated[todo] < customers[todo]]
+        pull = room_pull(np.bincount(room, tables) + outside, rng)
+        tables = draw_tables(customers, pull[room] * base, rng)
         if sweep >= SWEEPS - KEPT_SWEEPS:
             total += tables
-    return total / KEPT_SWEEPS
+    return total / KEPT_SWEEPS, tables
 
 
 def _seat_contexts(elsewhere: dict[tuple[int, int], float], turn: int):
@@ -163,8 +195,8 @@ def _seat_contexts(elsewhere: dict[tuple[int, int], float], turn: int):
             keys = zip(*(table.column(c).to_numpy()[first].tolist() for c in ("context", "part")))
             others = np.array([elsewhere.get(k, 0) if k[1] >= 0 else 0 for k in keys])
             seed = [turn, *(int(table.column(c)[0].as_py()) % (1 << 64) for c in ("context", "part"))]
-            tables = seat(room, n, base, np.random.default_rng(seed), alone + others[room])
-            yield pa.RecordBatch.from_arrays([*(table.column(c).combine_chunks() for c in ("context", "part", "word", "n", "alone")), pa.array(tables)], ["context", "part", "word", "n", "alone", "tables"])
+            tables, last = seat(room, n, base, np.random.default_rng(seed), alone[first] + others)
+            yield pa.RecordBatch.from_arrays([*(table.column(c).combine_chunks() for c in ("context", "part", "word", "n", "alone")), pa.array(tables), pa.array(last)], ["context", "part", "word", "n", "alone", "tables", "last"])
 
     return run
 
@@ -178,23 +210,30 @@ def _elsewhere(seated: DataFrame) -> dict[tuple[int, int], float]:
     return {k: total[k[0]] - tables for k, tables in own.items()}
 
 
-def _parent(served: DataFrame, words: int) -> tuple[DataFrame, float]:
-    """Probability of every word (word, p) in the parent restaurant, and that of the unknown word.
+def _seat_words(pull: float, seed: int):
+    """Draw the tables of words in the parent restaurant."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, customers = (batch.column(c).to_numpy() for c in ("word", "customers"))
+            rng = np.random.default_rng([seed, int(word[0]) % (1 << 64)] if len(word) else seed)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(draw_tables(customers, np.full(len(word), pull), rng))], ["word", "customers", "tables"])
+
+    return run
+
+
+def _parent(served: DataFrame, words: int, tables: int, turn: int) -> tuple[DataFrame, float, int]:
+    """Probability of every word (word, p) in the parent restaurant, that of the unknown word, and all tables there.
 
-    ``served`` has tables of words in contexts.  Words with equally many are alike there, so
-    up to 16 of them are seated and their mean holds for all.
+    ``served`` has tables of words in contexts; the parent had ``tables`` before.
     """
-    dishes = cut_lineage(served.groupBy("word").agg(F.round(F.sum("tables")).cast("long").alias("customers")))
-    found = sorted((r["customers"], r["count"]) for r in dishes.groupBy("customers").count().collect())  # fewer rows than the root of twice the tokens
-    customers, alike = np.array(found, np.int64).reshape(-1, 2).T
-    taken, base = np.minimum(alike, 16), 1 / (words + 1)
-    each = np.repeat(np.arange(len(found)), taken)
-    tables = seat(np.zeros(len(each), np.int64), customers[each], np.full(len(each), base), np.random.default_rng(1), alike=(alike / taken)[each])
-    tables = np.bincount(each, tables, len(found)) / taken
-    below, back = STRENGTH + float(customers @ alike), (STRENGTH + DISCOUNT * float(tables @ alike)) * base
-    p = (customers - DISCOUNT * tables + back) / below
-    chances = dishes.sparkSession.createDataFrame(list(zip(customers.tolist(), p.tolist())), "customers long, p double")
-    return dishes.join(F.broadcast(chances), "customers").select("word", "p"), back / below
+    dishes = cut_lineage(served.groupBy("word").agg(F.sum("tables").cast("long").alias("customers")))
+    rng, base = np.random.default_rng([1, turn]), 1 / (words + 1)
+    for sweep in range(PARENT_SWEEPS):
+        seated = dishes.mapInArrow(_seat_words(float(room_pull(tables, rng)) * base, turn * PARENT_SWEEPS + sweep), "word long, customers long, tables long")
+        tables, customers = seated.agg(F.coalesce(F.sum("tables"), F.lit(0)), F.coalesce(F.sum("customers"), F.lit(0))).first()
+    below, back = STRENGTH + customers, (STRENGTH + DISCOUNT * tables) * base
+    return seated.select("word", ((F.col("customers") - DISCOUNT * F.col("tables") + back) / below).alias("p")), back / below, tables
 
 
 def fit(texts: DataFrame, text_col: str = "text") -> tuple[dict, DataFrame, DataFrame]:
@@ -221,12 +260,13 @@ def fit(texts: DataFrame, text_col: str = "text") -> tuple[dict, DataFrame, Data
     once, seated = pairs.filter("n = 1"), pairs.filter("n > 1")
     once_served = cut_lineage(once.groupBy("word").agg(F.sum("tables").alias("tables")))
     parent = words.select("word", ((F.col("n") + 0.5) / (tokens + 0.5 * (n_words + 1))).alias("p"))
+    at_parent = n_words
     for turn in range(ROUNDS):
-        elsewhere = _elsewhere(once.unionByName(seated)) if len(often) else {}
-        rooms = seated.drop("tables").join(parent, "word").repartition(slots, "context", "part").sortWithinPartitions("context", "part", "word")
-        seated = cut_lineage(rooms.mapInArrow(_seat_contexts(elsewhere, turn), "context long, part int, word long, n long, alone long, tables double"))
-        parent, unknown = _parent(once_served.unionByName(seated.select("word", "tables")), n_words)
-    pairs = once.unionByName(seated).select("context", "word", "n", "tables")
+        elsewhere = _elsewhere(once.select("context", "part", "tables").unionByName(seated.select("context", "part", "tables"))) if len(often) else {}
+        rooms = seated.drop("tables", "last").join(parent, "word").repartition(slots, "context", "part").sortWithinPartitions("context", "part", "word")
+        seated = cut_lineage(rooms.mapInArrow(_seat_contexts(elsewhere, turn), "context long, part int, word long, n long, alone long, tables double, last long"))
+        parent, unknown, at_parent = _parent(once_served.unionByName(seated.select("word", F.col("last").alias("tables"))), n_words, at_parent, turn)
+    pairs = once.unionByName(seated.drop("last")).select("context", "word", "n", "tables")
     backs = pairs.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
     back = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
     words = words.join(parent, "word").join(backs, "word").select("word", "n", "p", back.alias("back"))
