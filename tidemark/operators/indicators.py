@@ -153,6 +153,31 @@ def central_bank_assets(current: DataFrame) -> DataFrame:
     )
 
 
+def central_bank_asset_drivers(current: DataFrame) -> DataFrame:
+    """Monthly change of the three banks' assets in USD millions, split into balance-sheet growth and exchange rates.
+
+    Between two dates of the grid, a product of assets and rate changes by the assets' change at the
+    mean rate plus the rate's change at the mean assets; nothing is left over.  A step belongs to
+    the month (UTC) of its later date.  A month with a yen rate of 0 has no yen parts and no total.
+    """
+    aligned = align_asof(current, CENTRAL_BANK_INPUTS)
+    yen = F.try_divide(F.lit(JPY_REPORTING_UNIT), F.col("DEXJPUS"))
+    now = F.struct("date", F.col("WALCL").alias("fed"), F.col("ECBASSETSW").alias("ecb"), F.col("DEXUSEU").alias("eur"), F.col("JPNASSETS").alias("boj"), yen.alias("jpy"))
+    steps = aligned.select("panel", now.alias("now")).withColumn("was", F.lag("now").over(Window.partitionBy("panel").orderBy("now.date"))).filter("was is not null")
+    change = lambda c: F.col(f"now.{c}") - F.col(f"was.{c}")
+    mean = lambda c: (F.col(f"now.{c}") + F.col(f"was.{c}")) / 2
+    parts = {
+        "fed_growth": change("fed"),
+        "ecb_growth": change("ecb") * mean("eur"), "ecb_currency": change("eur") * mean("ecb"),
+        "boj_growth": change("boj") * mean("jpy"), "boj_currency": change("jpy") * mean("boj"),
+    }
+    total = lambda at: F.col(f"{at}.fed") + F.col(f"{at}.ecb") * F.col(f"{at}.eur") + F.col(f"{at}.boj") * F.col(f"{at}.jpy")
+    parts["total_change"] = total("now") - total("was")
+    day = F.to_date("now.date")
+    sums = [F.when(F.count(part) == F.count(F.lit(1)), F.sum(part)).alias(name) for name, part in parts.items()]
+    return steps.groupBy("panel", F.year(day).alias("year"), F.month(day).alias("month")).agg(*sums)
+
+
 FEATURE_COLUMNS = (
     "net_liquidity_usa_millions", "net_liquidity_usa_millions_d1", "net_liquidity_usa_millions_w1",
     "global_cb_assets_usd_millions", "global_cb_assets_usd_d1", "global_cb_assets_usd_w1",

@@ -196,3 +196,23 @@ def spell_drivers(spells: DataFrame, net: DataFrame) -> DataFrame:
     end = levels.select("panel", F.col("date").alias("spell_end"), F.col("level").alias("last"))
     moved = spells.withColumn("base_date", F.coalesce(before, "spell_start")).join(base, ["panel", "base_date"]).join(end, ["panel", "spell_end"])
     return moved.select("panel", "spell_start", "spell_end", "regime", *[(F.col(f"last.{c}") - F.col(f"base.{c}")).alias(c) for c in parts])
+
+
+def backtest(labelled: DataFrame) -> DataFrame:
+    """Value of one dollar kept in euros while the regime is expansive, and in euros all the time.
+
+    ``labelled`` has panel, date, regime and ``usd_per_eur``.  A label acts from the panel's next row
+    on.  A step between rates that are not both positive changes nothing.  ``drawdown`` is the loss
+    since the strategy's highest value so far.
+    """
+    rows = Window.partitionBy("panel").orderBy("date")
+    upto, rate = rows.rowsBetween(Window.unboundedPreceding, 0), F.col("usd_per_eur")
+    before = F.lag(rate).over(rows)
+    growth = F.coalesce(F.when((rate > 0) & (before > 0), F.try_divide(rate, before)), F.lit(1.0))
+    steps = labelled.select("panel", "date", "regime", "usd_per_eur", growth.alias("growth"), F.lag("regime").over(rows).alias("held"))
+    values = steps.select(
+        "panel", "date", "regime", "usd_per_eur",
+        F.product(F.when(F.col("held") == 0, F.col("growth")).otherwise(1.0)).over(upto).alias("strategy_value"),
+        F.product("growth").over(upto).alias("hold_value"),
+    )
+    return values.withColumn("drawdown", 1 - F.col("strategy_value") / F.max("strategy_value").over(upto))

@@ -80,6 +80,23 @@ def observations_as_of(obs: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return current_observations(obs.filter(F.col("loaded_at") <= F.lit(as_of)))
 
 
+def current_rows(obs: DataFrame) -> DataFrame:
+    """The stored rows behind the current state, whole; of rows that arrived as one, the larger ``obs_id``."""
+    carried = [c for c in obs.columns if c not in SERIES_DATE]
+    won = keep_last(clean_observations(obs), SERIES_DATE, carried, [*ARRIVAL, "obs_id"]).join(snapshot_marks(obs), SERIES, "left")
+    return won.filter(F.col("snapshot_batch").isNull() | (F.col("batch_id") >= F.col("snapshot_batch"))).select(*obs.columns)
+
+
+def compact_history(obs: DataFrame, retention: _dt.datetime) -> DataFrame:
+    """The stored rows that a report as of ``retention`` or later can see, each once and unchanged.
+
+    Of the rows loaded until then only those of the state at that moment stay.  Later rows all stay,
+    unusable ones too: their full loads still replace what came before.
+    """
+    until = F.col("loaded_at") <= F.lit(retention)
+    return current_rows(obs.filter(until)).unionByName(obs.filter(~until).dropDuplicates(["obs_id"]))
+
+
 def high_water_mark(current: DataFrame) -> DataFrame:
     """Latest stored date and row count per series of the current state."""
     return current.groupBy(*SERIES).agg(F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_rows"))

@@ -7,8 +7,9 @@ same logic runs over a merged (refreshed) history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import align, indicators, long_timeline, reports, store
+from tidemark.operators import align, indicators, lead_lag, long_timeline, reports, store
 from tidemark.sources import metadata, sinks, tables
 
 
@@ -47,6 +48,18 @@ def central_bank_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.central_bank_assets(current)
 
 
+def central_bank_asset_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved central-bank assets each month: the growth of each bank's balance sheet, or exchange rates."""
+    return indicators.central_bank_asset_drivers(store.current_observations(tables.observations(spark, tables_dir)))
+
+
+def liquidity_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether weekly changes of net liquidity come before or after those of every other stored series."""
+    current, multipliers = _inputs(spark, tables_dir)
+    others = current.filter(~F.col("series_id").isin(*indicators.NET_LIQUIDITY_INPUTS))
+    return lead_lag.lead_lag(indicators.net_liquidity(current, multipliers), "net_liquidity_usa_millions_w1", others)
+
+
 def liquidity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     current, multipliers = _inputs(spark, tables_dir)
     return features_from(current, multipliers)

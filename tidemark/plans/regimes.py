@@ -248,3 +248,10 @@ def walk_forward_from(features: DataFrame, min_rows: int = 252) -> DataFrame:
 def regimes_walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regime labels for backtests: no label depends on later observations."""
     return walk_forward_from(liquidity_features(spark, tables_dir))
+
+
+def regime_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euros while liquidity is expansive and dollars otherwise, by labels without hindsight, against always euros."""
+    features = cut_lineage(liquidity_features(spark, tables_dir).select("panel", "date", "usd_per_eur", *HMM_FEATURES))
+    labels = walk_forward_from(features).select("panel", "date", "regime")
+    return regimes.backtest(labels.join(features.select("panel", "date", "usd_per_eur"), ["panel", "date"]))

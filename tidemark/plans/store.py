@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as _dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import series_stats, store
-from tidemark.sources import tables
+from tidemark.sources import sinks, tables
 from tidemark.sources.catalog import accepted_entries, validate_catalog
 
 # Moment used to reproduce the store as it stood in the past.
 DEFAULT_AS_OF = _dt.datetime(2020, 1, 1, tzinfo=_dt.timezone.utc)
+# Reports as of earlier moments need not be reproduced from a compacted history.
+DEFAULT_RETENTION = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +38,27 @@ def observations_as_of(spark: SparkSession, tables_dir: str, as_of: _dt.datetime
     return store.observations_as_of(tables.observations(spark, tables_dir), as_of)
 
 
+def compact_history(spark: SparkSession, tables_dir: str, retention: _dt.datetime = DEFAULT_RETENTION) -> DataFrame:
+    return store.compact_history(tables.observations(spark, tables_dir), retention)
+
+
+def run_compact_history(spark: SparkSession, tables_dir: str, store_dir: str, retention: _dt.datetime = DEFAULT_RETENTION) -> str:
+    """Write the compacted history to a folder of its own and, if it gives the same current state, put it to use.
+
+    ``history_in_use`` names the table that readers take.  It changes last, so a run that fails
+    leaves the table before it in use; no stored table is altered or removed.
+    """
+    root = store_dir.rstrip("/")
+    path = f"{root}/history-{uuid4().hex}"
+    whole = tables.observations(spark, tables_dir)
+    store.compact_history(whole, retention).write.parquet(path)
+    mark = lambda obs: store.current_rows(obs).agg(F.count(F.lit(1)), F.sum(F.xxhash64(*whole.columns).cast("decimal(38, 0)"))).first()
+    if mark(spark.read.parquet(path)) != mark(whole):
+        raise RuntimeError(f"{path} gives another current state than the history it was made from")
+    sinks.append_rows(spark.range(1).select(F.current_timestamp().alias("since"), F.lit(path).alias("path")), f"{root}/history_in_use")
+    return path
+
+
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.high_water_mark(current(spark, tables_dir))
 
