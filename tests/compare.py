@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("observations", "landed_payloads", "series_meta", "catalog_entries")
+TABLES = ("observations", "landed_payloads", "series_meta", "catalog_entries", "intraday_readings")
 
 
 def data_dir(scale: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import work_root
 from tidemark.sources import tables
 from tidemark.streaming import ingest as streams
+from tidemark.streaming import live
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
@@ -36,3 +37,9 @@ def stream_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables.table_path(tables_dir, "landed_payloads"), f"{run}/table", f"{run}/checkpoint"
     )
     return spark.read.parquet(out).select("panel", "source", "dataset", "n_payloads", "n_ok", "n_rows", "last_landed_at")
+
+
+def live_net_liquidity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing net liquidity of every hour, from the stream of live readings."""
+    feed = live.run_live_net_liquidity(spark, tables.table_path(tables_dir, "intraday_readings"), _run_dir(spark, "live_net_liquidity"))
+    return live.hourly_net_liquidity(spark, feed)
