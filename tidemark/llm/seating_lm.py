@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.links import key_runs
 from tidemark.llm.words import LOWER, prefix_sums, span_hashes, text_chunks, word_spans
-from tidemark.session import cut_lineage, work_root
+from tidemark.session import work_root
 
 PART_TOKENS = 1 << 18
 DISCOUNT, STRENGTH = 0.5, 1.0  # draw_tables holds for this discount only
@@ -35,6 +35,13 @@ BLOCK_TOKENS = 4_000_000
 END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The table, written compressed to the shared work folder and read back."""
+    folder = f"{work_root(df.sparkSession)}/model-{uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def token_hashes(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For chunks of rows: first row, row after the last, all tokens' hashes in order, and each one's row."""
     for first, last, data, offsets in text_chunks(column):
@@ -92,7 +99,10 @@ def pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(often: np.ndarray, parts: np.ndarray):
-    """Count pairs; those of the contexts ``often`` (sorted) are split by word, all others have part -1."""
+    """Count pairs; those of the contexts ``often`` (sorted) are split by word, all others have part -1.
+
+    Pairs of a context leave together, as rows that share a context take less room when they are sent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,6 +114,8 @@ def _count_pairs(often: np.ndarray, parts: np.ndarray):
                 word = np.concatenate(held)
                 held, context = [], contexts_of(word)
                 _, at, n = np.unique(pair_hashes(context, word), return_index=True, return_counts=True)
+                order = np.argsort(context[at])
+                at, n = at[order], n[order]
                 context, word, part = context[at], word[at], np.full(len(at), -1, np.int64)
                 if len(often):
                     near = np.minimum(np.searchsorted(often, context), len(often) - 1)
@@ -227,7 +239,7 @@ def _parent(served: DataFrame, words: int, tables: int, turn: int) -> tuple[Data
 
     ``served`` has tables of words in contexts; the parent had ``tables`` before.
     """
-    dishes = cut_lineage(served.groupBy("word").agg(F.sum("tables").cast("long").alias("customers")))
+    dishes = stored(served.groupBy("word").agg(F.sum("tables").cast("long").alias("customers")))
     rng, base = np.random.default_rng([1, turn]), 1 / (words + 1)
     for sweep in range(PARENT_SWEEPS):
         seated = dishes.mapInArrow(_seat_words(float(room_pull(tables, rng)) * base, turn * PARENT_SWEEPS + sweep), "word long, customers long, tables long")
@@ -245,7 +257,7 @@ def fit(texts: DataFrame, text_col: str = "text") -> tuple[dict, DataFrame, Data
     spark = texts.sparkSession
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.select(F.coalesce(text_col, F.lit("")).alias("text"))
-    words = cut_lineage(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    words = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.filter(F.col("n") > PART_TOKENS).collect()
     often, n = (np.array([r[c] for r in frequent], np.int64) for c in ("word", "n"))
@@ -254,23 +266,21 @@ def fit(texts: DataFrame, text_col: str = "text") -> tuple[dict, DataFrame, Data
 
     counted = texts.mapInArrow(_count_pairs(often.view(np.uint64)[order], parts[order]), "context long, part int, word long, n long")
     counted = counted.repartition(slots, "context", "part").sortWithinPartitions("context", "part", "word")
-    folder = f"{work_root(spark)}/pairs-{uuid4().hex}"
-    counted.mapInArrow(_add_up, "context long, part int, word long, n long, alone long").write.parquet(folder)
-    pairs = spark.read.parquet(folder).withColumn("tables", F.lit(1.0))
+    pairs = stored(counted.mapInArrow(_add_up, "context long, part int, word long, n long, alone long")).withColumn("tables", F.lit(1.0))
     once, seated = pairs.filter("n = 1"), pairs.filter("n > 1")
-    once_served = cut_lineage(once.groupBy("word").agg(F.sum("tables").alias("tables")))
+    once_served = stored(once.groupBy("word").agg(F.sum("tables").alias("tables")))
     parent = words.select("word", ((F.col("n") + 0.5) / (tokens + 0.5 * (n_words + 1))).alias("p"))
     at_parent = n_words
     for turn in range(ROUNDS):
         elsewhere = _elsewhere(once.select("context", "part", "tables").unionByName(seated.select("context", "part", "tables"))) if len(often) else {}
         rooms = seated.drop("tables", "last").join(parent, "word").repartition(slots, "context", "part").sortWithinPartitions("context", "part", "word")
-        seated = cut_lineage(rooms.mapInArrow(_seat_contexts(elsewhere, turn), "context long, part int, word long, n long, alone long, tables double, last long"))
+        seated = stored(rooms.mapInArrow(_seat_contexts(elsewhere, turn), "context long, part int, word long, n long, alone long, tables double, last long"))
         parent, unknown, at_parent = _parent(once_served.unionByName(seated.select("word", F.col("last").alias("tables"))), n_words, at_parent, turn)
     pairs = once.unionByName(seated.drop("last")).select("context", "word", "n", "tables")
     backs = pairs.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
     back = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
     words = words.join(parent, "word").join(backs, "word").select("word", "n", "p", back.alias("back"))
-    return {"tokens": tokens, "words": n_words, "unknown": unknown}, cut_lineage(words), pairs
+    return {"tokens": tokens, "words": n_words, "unknown": unknown}, stored(words), pairs
 
 
 def _distinct(texts: pa.Table, keys) -> np.ndarray:
@@ -292,6 +302,13 @@ def _ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block, np.int32)), pa.array(part)], ["block", "word"])
 
 
+def _in_buckets(pairs: np.ndarray, bits: int) -> tuple[np.ndarray, list[slice]]:
+    """Buckets of sorted pairs, by their first bits, and where the pairs of each one are."""
+    cuts = np.searchsorted(pairs >> np.uint64(64 - bits), np.arange((1 << bits) + 1).astype(np.uint64))
+    full = np.flatnonzero(np.diff(cuts))
+    return full.astype(np.int32), [slice(cuts[b], cuts[b + 1]) for b in full]
+
+
 def _ask_pairs(bits: int):
     """Post the distinct pairs of a block to their buckets, in order."""
 
@@ -299,27 +316,41 @@ def _ask_pairs(bits: int):
         for table in key_runs(batches, ["block"]):
             for block in np.unique(table.column("block").to_numpy()):
                 pairs = _distinct(table.filter(pa.compute.equal(table.column("block"), block)), _text_pairs)
-                cuts = np.searchsorted(pairs >> np.uint64(64 - bits), np.arange((1 << bits) + 1).astype(np.uint64))
-                full = np.flatnonzero(np.diff(cuts))
-                values = [pairs[cuts[b] : cuts[b + 1]].tobytes() for b in full]
-                yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(np.full(len(full), block, np.int32)), pa.array(values, pa.binary())], ["bucket", "block", "pairs"])
+                full, places = _in_buckets(pairs, bits)
+                values = [pairs[at].tobytes() for at in places]
+                yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(np.full(len(full), block, np.int32)), pa.array(values, pa.binary())], ["bucket", "block", "pairs"])
 
     return run
 
 
 def _pair_weights(bits: int):
+    """Customers less discounts of all pairs, packed by bucket."""
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        context, word, n, tables = (pa.Table.from_batches(held).column(c).to_numpy() for c in ("context", "word", "n", "tables"))
+        pairs = pair_hashes(context.view(np.uint64), word.view(np.uint64))
+        order = np.argsort(pairs)
+        pairs, weights = pairs[order], (n - DISCOUNT * tables).astype(np.float32)[order]
+        full, places = _in_buckets(pairs, bits)
+        columns = [pa.array([x[at].tobytes() for at in places], pa.binary()) for x in (pairs, weights)]
+        return pa.RecordBatch.from_arrays([pa.array(full), *columns], ["bucket", "pairs", "weights"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            context, word, n, tables = (batch.column(c).to_numpy() for c in ("context", "word", "n", "tables"))
-            pairs = pair_hashes(context.view(np.uint64), word.view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array((pairs >> np.uint64(64 - bits)).astype(np.int32)), pa.array(pairs.view(np.int64)), pa.array((n - DISCOUNT * tables).astype(np.float32))], ["bucket", "pair", "weight"])
+            held.append(batch)
+            if sum(x.num_rows for x in held) > 1_000_000:
+                yield packed(held)
+                held = []
+        if held:
+            yield packed(held)
 
     return run
 
 
 def _answer_pairs(asked: pa.Table, known: pa.Table) -> pa.Table:
     """Customers less discounts of every pair that a block asks for, in the order asked; 0 for a new pair."""
-    pairs, weights = known.column("pair").to_numpy().view(np.uint64), known.column("weight").to_numpy()
+    pairs, weights = (np.frombuffer(b"".join(known.column(c).to_pylist()), kind) for c, kind in (("pairs", np.uint64), ("weights", np.float32)))
     order = np.argsort(pairs)
     pairs, weights = np.append(pairs[order], np.uint64(0)), np.append(weights[order], np.float32(0))
     out = []
@@ -382,7 +413,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     ordered = dealt.sortWithinPartitions("block")
     asked = ordered.mapInArrow(_ask_words, "block int, word long").join(words, "word", "left")
     asked = asked.select("block", "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("p", F.lit(model["unknown"])).alias("p"), F.coalesce("back", F.lit(1.0)).alias("back"))
-    weights = pairs.mapInArrow(_pair_weights(bits), "bucket int, pair long, weight float")
+    weights = pairs.mapInArrow(_pair_weights(bits), "bucket int, pairs binary, weights binary")
     answers = ordered.mapInArrow(_ask_pairs(bits), "bucket int, block int, pairs binary").groupBy("bucket").cogroup(weights.groupBy("bucket")).applyInArrow(_answer_pairs, "block int, bucket int, weights binary")
     known = asked.unionByName(answers, allowMissingColumns=True)
     scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score(model), "id long, n_tokens long, n_known long, base_score double, score double")
