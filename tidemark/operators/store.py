@@ -136,12 +136,12 @@ def late_arrivals(obs: DataFrame) -> DataFrame:
 
 def revision_report(obs: DataFrame) -> DataFrame:
     """For each series date delivered by two or more batches: how often and how much it moved."""
-    valid = clean_observations(obs)
-    summary = valid.groupBy(*SERIES_DATE).agg(
+    delivered = clean_observations(obs).groupBy(*SERIES_DATE, "batch_id", "value").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    summary = delivered.groupBy(*SERIES_DATE).agg(
         F.countDistinct("batch_id").alias("n_batches"),
         F.countDistinct("value").alias("n_values"),
-        F.min_by("value", F.struct(*ARRIVAL)).alias("first_value"),
-        F.max_by("value", F.struct(*ARRIVAL)).alias("last_value"),
+        F.min_by("value", F.struct("batch_id", "first")).alias("first_value"),
+        F.max_by("value", F.struct("batch_id", "last")).alias("last_value"),
     )
     return summary.filter(F.col("n_batches") >= 2).select(
         *SERIES_DATE, "n_batches", "n_values", "first_value", "last_value",
