@@ -6,7 +6,7 @@ import itertools
 import numpy as np
 import pytest
 
-from tidemark.operators import gmm, hmm, model_math as M, regimes
+from tidemark.operators import baum_welch, gmm, hmm, model_math as M, regimes
 
 UTC = dt.timezone.utc
 FIXED = {k: np.asarray(v, dtype=float) for k, v in hmm.FIXED_MODEL.items()}
@@ -73,6 +73,18 @@ def test_fit_recovers_planted_regimes_and_obeys_laws():
     assert (regime == states).mean() >= 0.95
 
 
+def test_fits_that_advance_together_equal_single_fits(monkeypatch):
+    monkeypatch.setattr(baum_welch, "WIDTH", 5)             # fewer than pairs: places are taken over by waiting ones
+    timelines = {n: _planted(n, n)[1] for n in (3, 64, 65, 200, 130)}
+    found = {(key, seed): fit for key, seed, *fit in baum_welch.fit_timelines(timelines.items(), (42, 43), 3, 500, 1e-4, 1e-2)}
+    assert len(found) == 10
+    for (key, seed), (model, ll, steps) in found.items():
+        single, single_ll, single_steps = M.hmm_fit(timelines[key], seed)
+        assert steps == single_steps and ll == pytest.approx(single_ll, rel=1e-9)
+        for a, b in zip(model, single):
+            np.testing.assert_allclose(a, b, atol=1e-9)
+
+
 def test_gmm_fit_laws():
     rng = np.random.default_rng(4)
     X = np.vstack([rng.normal(m, 0.5, (300, 6)) for m in (2.0, 0.0, -2.0)])
