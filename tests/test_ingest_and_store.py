@@ -161,3 +161,12 @@ def test_marks_count_a_doubled_row_once_over_micro_batches(spark, tmp_path):
         spark.createDataFrame(rows, tables.OBSERVATIONS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
     out = streams.run_stream_high_water_mark(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "progress"), max_files_per_trigger=1)
     assert spark.read.parquet(out).first()[1:] == ("S", (at + dt.timedelta(days=65)).replace(tzinfo=None), 6)
+
+
+def test_revisions_deal_out_the_history_once(spark):
+    t = lambda day: dt.datetime(2024, 1, day, tzinfo=UTC)
+    delivered = [(1, 1, 1.0), (2, 2, 3.0), (3, 3, 1.0), (3, 3, 1.0), (4, 4, -0.5)]
+    obs = spark.createDataFrame([(i, "p", "FRED", "S", t(1), v, b, 0, False, t(9)) for i, b, v in delivered], tables.OBSERVATIONS)
+    report = store.revision_report(obs)
+    assert [tuple(r)[3:] for r in report.collect()] == [(4, 3, 1.0, -0.5, -1.5)]
+    assert store.revision_report(obs)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
