@@ -170,3 +170,12 @@ def test_revisions_deal_out_the_history_once(spark):
     report = store.revision_report(obs)
     assert [tuple(r)[3:] for r in report.collect()] == [(4, 3, 1.0, -0.5, -1.5)]
     assert store.revision_report(obs)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_replies_with_large_ids_are_stored(spark):
+    t = lambda day: dt.datetime(2024, 1, day, tzinfo=UTC)
+    schema = "payload_id long, panel string, source string, series_id string, date timestamp, landed_at timestamp, value double, row_in_payload long"
+    rows = [(reply, "p", "FRED", "S", t(day), t(9), float(reply), day) for reply in (7, 10**12, 2**62) for day in (1, 2)]
+    stored = ingest.bronze_batches(spark.createDataFrame(rows, schema), 1, 1, snapshot=False)
+    assert stored.select("obs_id").distinct().count() == 6
+    assert {r.value for r in store.current_observations(stored).collect()} == {float(2**62)}
