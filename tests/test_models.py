@@ -85,6 +85,23 @@ def test_fits_that_advance_together_equal_single_fits(monkeypatch):
             np.testing.assert_allclose(a, b, atol=1e-9)
 
 
+def test_seeds_with_one_start_share_a_fit_and_keep_their_own_numbering(monkeypatch):
+    advanced, one_pass = [], baum_welch._statistics
+    monkeypatch.setattr(baum_welch, "_statistics", lambda spans, *rest: advanced.append(spans[-1][1].stop) or one_pass(spans, *rest))
+    X, seeds = _planted(600, 8)[1], range(42, 52)
+    starts = {tuple(np.sort(M.kmeans(X, 3, seed)[0][:, 0]).round(9)) for seed in seeds}
+    found = {seed: fit for _, seed, *fit in baum_welch.fit_timelines([("a", X)], seeds, 3, 500, 1e-4, 1e-2, 1e-3)}
+    assert max(advanced) == len(starts) < len(found) == 10
+    assert len({tuple(np.argsort(model[2][:, 0])) for model, *_ in found.values()}) > 1
+    for seed, (model, ll, steps, score) in found.items():
+        single, single_ll, single_steps = M.hmm_fit(X, seed)
+        assert steps == single_steps and ll == pytest.approx(single_ll, rel=1e-9)
+        for a, b in zip(model, single):
+            np.testing.assert_allclose(a, b, atol=1e-9)
+        start, trans, means, variances = single
+        assert score == pytest.approx(M.log_likelihood(X, start, M.smooth_rows(trans, 1e-3), means, variances), rel=1e-9)
+
+
 def test_gmm_fit_laws():
     rng = np.random.default_rng(4)
     X = np.vstack([rng.normal(m, 0.5, (300, 6)) for m in (2.0, 0.0, -2.0)])

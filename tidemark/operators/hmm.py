@@ -188,20 +188,12 @@ def _finished(timelines, seeds, max_iter: int, tol: float, min_covar: float, eps
     Fits are ordered by seed: (seed, model, log-likelihood, steps, score), the score being the
     log-likelihood with smoothed transitions; NaN for a fit that failed.
     """
-    held, ended = {}, {}
-
-    def remembered():
-        for key, X in timelines:
-            held[key], ended[key] = X, []
-            yield key, X
-
-    for key, *fit in baum_welch.fit_timelines(remembered(), seeds, N_STATES, max_iter, tol, min_covar):
-        ended[key].append(fit)
-        if len(ended[key]) == len(seeds):
-            X, fits = held.pop(key), sorted(ended.pop(key), key=lambda f: f[0])
-            smoothed = [(start, M.smooth_rows(trans, eps), means, variances) for _, (start, trans, means, variances), _, _ in fits]
-            scores = baum_welch.log_likelihoods(X, smoothed)
-            yield key, [(*fit, float(score) if np.isfinite(fit[2]) else np.nan) for fit, score in zip(fits, scores)]
+    ended = {}
+    for key, seed, model, loglik, steps, score in baum_welch.fit_timelines(timelines, seeds, N_STATES, max_iter, tol, min_covar, eps):
+        fits = ended.setdefault(key, [])
+        fits.append((seed, model, loglik, steps, score if np.isfinite(loglik) else np.nan))
+        if len(fits) == len(seeds):
+            yield key, sorted(ended.pop(key), key=lambda fit: fit[0])
 
 
 def fit_restarts(sequences: DataFrame, seeds=SEEDS, max_iter: int = MAX_ITER, tol: float = TOL,
