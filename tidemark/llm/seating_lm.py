@@ -20,7 +20,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.links import key_runs
@@ -37,9 +37,26 @@ END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text
 
 def stored(df: DataFrame) -> DataFrame:
     """The table, written compressed to the shared work folder and read back."""
+    return stored_in(df)[0]
+
+
+def stored_in(df: DataFrame) -> tuple[DataFrame, str]:
+    """As ``stored``, with the new folder, for tables that are given up before the end."""
     folder = f"{work_root(df.sparkSession)}/model-{uuid4().hex}"
     df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
+
+
+def give_up(spark: SparkSession, folder: str | None) -> None:
+    """Free the disk of a table from ``stored_in`` that is no longer read, and that of ended shuffles.
+
+    Spark removes the files of a shuffle once the driver's JVM has collected its plan.
+    """
+    jvm = spark.sparkContext._jvm
+    if folder:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    jvm.System.gc()
 
 
 def token_hashes(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -270,11 +287,14 @@ def fit(texts: DataFrame, text_col: str = "text") -> tuple[dict, DataFrame, Data
     once, seated = pairs.filter("n = 1"), pairs.filter("n > 1")
     once_served = stored(once.groupBy("word").agg(F.sum("tables").alias("tables")))
     parent = words.select("word", ((F.col("n") + 0.5) / (tokens + 0.5 * (n_words + 1))).alias("p"))
-    at_parent = n_words
+    at_parent, folder = n_words, None
+    give_up(spark, folder)
     for turn in range(ROUNDS):
         elsewhere = _elsewhere(once.select("context", "part", "tables").unionByName(seated.select("context", "part", "tables"))) if len(often) else {}
         rooms = seated.drop("tables", "last").join(parent, "word").repartition(slots, "context", "part").sortWithinPartitions("context", "part", "word")
-        seated = stored(rooms.mapInArrow(_seat_contexts(elsewhere, turn), "context long, part int, word long, n long, alone long, tables double, last long"))
+        earlier = folder
+        seated, folder = stored_in(rooms.mapInArrow(_seat_contexts(elsewhere, turn), "context long, part int, word long, n long, alone long, tables double, last long"))
+        give_up(spark, earlier)
         parent, unknown, at_parent = _parent(once_served.unionByName(seated.select("word", F.col("last").alias("tables"))), n_words, at_parent, turn)
     pairs = once.unionByName(seated.drop("last")).select("context", "word", "n", "tables")
     backs = pairs.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
