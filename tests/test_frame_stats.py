@@ -1,13 +1,14 @@
 """The vectorised trailing-frame statistics equal Spark's window-expression forms."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import frames_match
-from tidemark.operators.frame_stats import FrameStat, add_frame_stats
+from tidemark.operators.frame_stats import FrameStat, add_frame_stats, trailing
 from tidemark.operators.rolling import rolling_mean, rolling_pct_rank, rolling_std, rolling_zscore
 
 UTC = dt.timezone.utc
@@ -48,3 +49,20 @@ def test_row_blocks_equal_whole_timelines(spark):
     whole = add_frame_stats(df, ["k"], specs).toPandas()
     blocked = add_frame_stats(df, ["k"], specs, block_rows=25, bucket="month").toPandas()
     assert not frames_match(blocked, whole, keys=["k", "date"], rel=1e-12, abs_=1e-12)
+
+
+def test_frames_are_not_copied():
+    x = np.random.default_rng(13).normal(size=4_000)
+    for stat in ("mean", "std", "z", "pct"):
+        tracemalloc.start()
+        found = trailing(x, 252, stat)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert np.isfinite(found[251:]).all() and peak < 3_000_000       # all frames as numbers: 7.6 MB
+
+
+def test_small_moves_on_a_high_level_keep_their_digits():
+    moves = np.random.default_rng(14).integers(-4, 5, 300) / 8.0
+    for stat in ("std", "z", "pct"):
+        np.testing.assert_allclose(trailing(moves + 2.0**40, 90, stat), trailing(moves, 90, stat), rtol=1e-3, atol=1e-3)
+    assert np.isnan(trailing(np.full(100, 0.1), 90, "z")).all()

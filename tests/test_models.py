@@ -102,6 +102,19 @@ def test_seeds_with_one_start_share_a_fit_and_keep_their_own_numbering(monkeypat
         assert score == pytest.approx(M.log_likelihood(X, start, M.smooth_rows(trans, 1e-3), means, variances), rel=1e-9)
 
 
+def test_starts_of_all_seeds_are_found_together(monkeypatch):
+    X, seeds = _planted(700, 9)[1], list(range(42, 52))
+    single = np.array([M.kmeans(X, 3, seed)[0] for seed in seeds])
+    rounds, one = [], M._lloyd
+    monkeypatch.setattr(M, "_lloyd", lambda X, starts, *rest: rounds.append(len(starts)) or one(X, starts, *rest))
+    np.testing.assert_allclose(M.kmeans_centres(X, 3, seeds), single, atol=1e-12)
+    assert rounds == [10]
+    for centres in single:                                  # each is the mean of the rows nearest to it
+        nearest = ((X[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        np.testing.assert_allclose(centres, [X[nearest == c].mean(axis=0) for c in range(3)], atol=1e-9)
+    assert np.isnan(M.kmeans_centres(X * 1e200, 3, seeds)).all()
+
+
 def test_gmm_fit_laws():
     rng = np.random.default_rng(4)
     X = np.vstack([rng.normal(m, 0.5, (300, 6)) for m in (2.0, 0.0, -2.0)])

@@ -175,15 +175,13 @@ def terms_of(X: np.ndarray) -> np.ndarray:
 def _starts(key, X: np.ndarray, seeds, n_states: int, min_covar: float) -> Iterator[_Fit]:
     """The different starts of a timeline's seeds."""
     terms, found = terms_of(X), {}
-    for seed in seeds:
-        try:
-            model = M.hmm_init(X, n_states, seed, min_covar)
-        except ValueError:                                       # distances too large to draw a start from
-            blank = np.full((n_states, X.shape[1]), np.nan)
-            model = blank[:, 0], np.full((n_states, n_states), np.nan), blank, blank
-        centres = np.round(model[2], 10)
+    for seed, means in zip(seeds, M.kmeans_centres(X, n_states, seeds)):
+        centres = np.round(means, 10)
         order = np.lexsort(centres.T)
-        first, fit = found.setdefault(centres[order].tobytes(), (order, _Fit(key, terms, model, {})))
+        start = centres[order].tobytes()
+        if start not in found:
+            found[start] = order, _Fit(key, terms, M.hmm_start(X, means, min_covar), {})
+        first, fit = found[start]
         fit.seeds[seed] = first[np.argsort(order)]
     for _, fit in found.values():
         yield fit
