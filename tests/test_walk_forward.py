@@ -1,5 +1,6 @@
 """Labels without hindsight, agreement of restarts and the blocked best path."""
 
+import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import hmm
 from tidemark.operators import model_math as M
 from tidemark.operators.regimes import HMM_FEATURES, standardize
-from tidemark.plans import regimes
+from tidemark.plans import refresh, regimes
 
 
 def plain_best_path(log_b, start, trans):
@@ -79,3 +80,19 @@ def test_agreement_ignores_the_numbering_of_states(spark, features):
     assert same.min_agreement == same.mean_agreement == 1.0
     assert found["a"].min_agreement < found["a"].mean_agreement < 1.0
     assert hmm.restart_agreement(seq, spark.createDataFrame([], schema)).filter("n_fits = 0 and mean_agreement is null").count() == 2
+
+
+def test_two_refreshes_are_fitted_together_and_kept_apart(spark, monkeypatch):
+    def features(sign):
+        values = np.random.default_rng(5).normal(size=(120, 4)) * 0.3 + np.repeat([2.0, 0.0, -2.0], 40)[:, None] * sign
+        rows = [(panel, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=i), *map(float, x)) for panel in ("n1", "o1") for i, x in enumerate(values)]
+        return lambda *_: spark.createDataFrame(rows, "panel string, date timestamp, " + ", ".join(f"{c} double" for c in HMM_FEATURES))
+
+    fits, fit = [], hmm.fit_restarts
+    monkeypatch.setattr(refresh, "liquidity_features", features(1))
+    monkeypatch.setattr(refresh, "weekly_refresh", features(-1))
+    monkeypatch.setattr(hmm, "fit_restarts", lambda rows: fits.append(rows) or fit(rows))
+    found = refresh._both_refreshes(spark, "").orderBy("panel", "date").collect()
+    assert len(fits) == 1 and [r.panel for r in found] == ["n1"] * 120 + ["o1"] * 120
+    for r in (found[10], found[130]):
+        assert (r.old_regime, r.new_regime) == (0, 2)
