@@ -73,7 +73,22 @@ def test_fit_recovers_planted_regimes_and_obeys_laws():
     assert (regime == states).mean() >= 0.95
 
 
-def test_fits_that_advance_together_equal_single_fits(monkeypatch):
+@pytest.fixture(params=[0, baum_welch.FEW], ids=["together", "last ones alone"])
+def few(request, monkeypatch):
+    """Fits step through the rows together to the end, or the last few go alone."""
+    monkeypatch.setattr(baum_welch, "FEW", request.param)
+
+
+@pytest.mark.parametrize("n, goes_alone", [(1, True), (baum_welch.FEW - 1, True), (baum_welch.FEW, False)])
+def test_the_last_few_fits_go_alone(monkeypatch, n, goes_alone):
+    first, alone = [], baum_welch._statistics_alone
+    monkeypatch.setattr(baum_welch, "_statistics_alone", lambda spans, model: first.append(len(model[0])) or alone(spans, model))
+    timelines = [(i, _planted(300, i)[1]) for i in range(n)]
+    assert len(list(baum_welch.fit_timelines(timelines, (42,), 3, 500, 1e-4, 1e-2))) == n
+    assert (first[:1] == [n]) == goes_alone
+
+
+def test_fits_that_advance_together_equal_single_fits(monkeypatch, few):
     monkeypatch.setattr(baum_welch, "WIDTH", 5)             # fewer than pairs: places are taken over by waiting ones
     timelines = {n: _planted(n, n)[1] for n in (3, 64, 65, 200, 130)}
     found = {(key, seed): fit for key, seed, *fit in baum_welch.fit_timelines(timelines.items(), (42, 43), 3, 500, 1e-4, 1e-2)}
@@ -85,7 +100,7 @@ def test_fits_that_advance_together_equal_single_fits(monkeypatch):
             np.testing.assert_allclose(a, b, atol=1e-9)
 
 
-def test_seeds_with_one_start_share_a_fit_and_keep_their_own_numbering(monkeypatch):
+def test_seeds_with_one_start_share_a_fit_and_keep_their_own_numbering(monkeypatch, few):
     advanced, one_pass = [], baum_welch._statistics
     monkeypatch.setattr(baum_welch, "_statistics", lambda spans, *rest: advanced.append(spans[-1][1].stop) or one_pass(spans, *rest))
     X, seeds = _planted(600, 8)[1], range(42, 52)

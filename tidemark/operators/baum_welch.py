@@ -21,6 +21,7 @@ from tidemark.operators import model_math as M
 WIDTH = 2000       # fits that advance together
 CELLS = 5_000_000  # rows of all fits held at once; longer timelines advance in smaller groups
 BLOCK = 256        # rows between two looks at which timelines have ended
+FEW = 6            # with fewer fits of full length left, each one is passed over alone
 TILE = 64          # fits whose rows are turned together, few enough for the processor's cache
 
 
@@ -112,8 +113,24 @@ def _forward(blocks, model, memory: _Memory) -> np.ndarray:
     return loglik
 
 
+def _statistics_alone(spans, model):
+    """As ``_statistics``, by running products over the rows of one fit after another."""
+    found = []
+    for terms, cols in spans:
+        X = terms[:, 1:model[2].shape[2] + 1]
+        for i in range(cols.start, cols.stop):
+            loglik, gamma, moves = M.hmm_e_step(X, [part[i] for part in model])
+            found.append((loglik, gamma[0], moves, gamma.T @ terms))
+    return _stack(found)
+
+
 def _statistics(spans, model, memory: _Memory):
-    """(log-likelihoods, first-row posteriors, expected transitions, weighted sums of the terms per state)."""
+    """(log-likelihoods, first-row posteriors, expected transitions, weighted sums of the terms per state).
+
+    Stepping through the rows takes about as long for one fit as for a hundred, so the last few go alone.
+    """
+    if sum(len(terms) * (cols.stop - cols.start) for terms, cols in spans) < FEW * len(spans[0][0]):
+        return _statistics_alone(spans, model)
     trans = model[1]
     n, k, _ = trans.shape
     blocks = _blocks(spans, k, memory)
