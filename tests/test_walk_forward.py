@@ -82,6 +82,14 @@ def test_agreement_ignores_the_numbering_of_states(spark, features):
     assert hmm.restart_agreement(seq, spark.createDataFrame([], schema)).filter("n_fits = 0 and mean_agreement is null").count() == 2
 
 
+def test_models_are_told_apart_but_for_the_numbering_of_states():
+    rng, order = np.random.default_rng(6), [2, 0, 1]
+    start, trans, means, variances = rng.random(3), rng.random((3, 3)), rng.random((3, 4)), rng.random((3, 4))
+    renumbered = start[order], trans[np.ix_(order, order)], means[order], variances[order]
+    assert hmm._unnumbered(*renumbered) == hmm._unnumbered(start, trans, means, variances)
+    assert hmm._unnumbered(start, trans[order], means, variances) != hmm._unnumbered(start, trans, means, variances)
+
+
 def test_two_refreshes_are_fitted_together_and_kept_apart(spark, monkeypatch):
     def features(sign):
         values = np.random.default_rng(5).normal(size=(120, 4)) * 0.3 + np.repeat([2.0, 0.0, -2.0], 40)[:, None] * sign

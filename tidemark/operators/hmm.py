@@ -113,17 +113,24 @@ def _state_order(path: np.ndarray, ranking: np.ndarray) -> np.ndarray:
     return np.argsort(-np.array(score), kind="stable")
 
 
+def _unnumbered(start, trans, means, variances) -> bytes:
+    """The same for models that differ only in the numbering of their states."""
+    order = np.lexsort(means.T)
+    return b"".join(part.tobytes() for part in (start[order], trans[np.ix_(order, order)], means[order], variances[order]))
+
+
 def restart_agreement(sequences: DataFrame, fits: DataFrame, eps: float = TRANSITION_EPS) -> DataFrame:
     """How far the regimes of each panel's restarts agree: panel, n_rows, n_fits, mean_agreement, min_agreement.
 
     Every usable fit labels the panel's rows by its best path, with states ranked into regimes as
     in ``state_order``.  Two fits agree on the share of rows that both give the same regime; the
     mean and the least share over all pairs of fits are returned, NULL with fewer than two fits.
+    Fits that differ only in the numbering of their states are labelled once.
     """
     schema = "panel string, n_rows long, n_fits int, mean_agreement double, min_agreement double"
 
-    def regimes_of(X: np.ndarray, ranking: np.ndarray, fit: pd.Series) -> np.ndarray:
-        start, trans, means, variances = _arrays(_model(fit))
+    def regimes_of(X: np.ndarray, ranking: np.ndarray, model) -> np.ndarray:
+        start, trans, means, variances = model
         path = M.viterbi(M.diag_log_emissions(X, means, variances), start, M.smooth_rows(trans, eps))
         return np.argsort(_state_order(path, ranking))[path]
 
@@ -132,7 +139,10 @@ def restart_agreement(sequences: DataFrame, fits: DataFrame, eps: float = TRANSI
             return pd.DataFrame(columns=["panel", "n_rows", "n_fits", "mean_agreement", "min_agreement"])
         pdf, X = _sequence(pdf)
         ranking = pdf[list(RANKING_FEATURES)].to_numpy(dtype=float)
-        labels = np.array([regimes_of(X, ranking, fit) for _, fit in own.iterrows()])
+        models = [_arrays(_model(fit)) for _, fit in own.iterrows()]
+        kinds = [_unnumbered(*model) for model in models]
+        regimes = {kind: regimes_of(X, ranking, model) for kind, model in dict(zip(kinds, models)).items()}
+        labels = np.array([regimes[kind] for kind in kinds])
         shares = [None, None]
         if len(labels) > 1:
             one_hot = (labels[:, :, None] == np.arange(N_STATES)).reshape(len(labels), -1).astype(float)
